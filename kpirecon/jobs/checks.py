@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from kpirecon.functions.months import check_period
-from kpirecon.operators.captures import capture_scores
+from kpirecon.operators.captures import materialized_scores
 from kpirecon.operators.compare import verdicts
 from kpirecon.plans import validation as V
 from kpirecon.session import work_path
@@ -34,7 +34,7 @@ def _validate_one(spark: SparkSession, base_dir: str, kpis: list[str], period: s
     check_period(period)
     inputs = _inputs(spark, base_dir)
     checks = V.forced_checks(spark, inputs.specs, kpis, [period])
-    scores = capture_scores(inputs.captures)
+    scores = materialized_scores(inputs.captures)
     comparison, source = V.reconcile(inputs, checks, scores)
     if with_drift:
         drift_rows = V.drift(checks.filter(F.col("expected").isNotNull()), V.reported_scores(scores, checks), source)
@@ -81,7 +81,7 @@ def category_drift(spark: SparkSession, base_dir: str, period: str = "202410") -
     check_period(period)
     inputs = _inputs(spark, base_dir)
     checks = V.enabled_checks(inputs.specs, [period], flat_only=True)
-    scores = capture_scores(inputs.captures)
+    scores = materialized_scores(inputs.captures)
     reported = V.reported_scores(scores, checks)
     needed = [k for k in V.needed_kpis(checks) if V.KPI_SOURCES.get(k)]
     source = V.source_scores(inputs, checks, reported, needed)
@@ -109,7 +109,7 @@ def report_table_sink(spark: SparkSession, base_dir: str, period: str = "202410"
     check_period(period)
     inputs = _inputs(spark, base_dir)
     checks = V.enabled_checks(inputs.specs, [period])
-    scores = capture_scores(inputs.captures)
+    scores = materialized_scores(inputs.captures)
     comparison, source = V.reconcile(inputs, checks, scores)
     flat = checks.join(inputs.specs.filter(F.col("nested_by").isNull()).select("kpi", "period"),
                        on=["kpi", "period"], how="left_semi")
@@ -143,7 +143,7 @@ def kpi_validation_backfill(spark: SparkSession, base_dir: str, out_dir: str | N
     periods = sorted(r["period"] for r in inputs.specs.select("period").distinct().collect())
     done = _written_periods(spark, path)
     todo = [p for p in periods if p not in done]
-    scores = capture_scores(inputs.captures)
+    scores = materialized_scores(inputs.captures)
     for i in range(0, len(todo), chunk_months):
         chunk = todo[i:i + chunk_months]
         checks = V.enabled_checks(inputs.specs, chunk)

@@ -181,6 +181,20 @@ def flatten_payloads(latest: DataFrame) -> DataFrame:
     return _horizon_rows(keyed, "entries")
 
 
+def materialized_scores(captures: DataFrame) -> DataFrame:
+    """``capture_scores`` written once to the shared checkpoint folder.
+
+    Jobs that read the score rows in several branches (reported side,
+    safety labels, drift) reuse the stored rows instead of re-parsing every
+    widget per branch, and a lost executor re-reads them rather than
+    recomputing the parse.
+    """
+    from kpirecon.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(captures.sparkSession)
+    return capture_scores(captures).checkpoint()
+
+
 def capture_scores(captures: DataFrame) -> DataFrame:
     """Canonical long score rows from every widget kind.
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from kpirecon.functions.months import periods_frame, with_period_columns
 from kpirecon.functions.numbers import plain_number_text
-from kpirecon.operators.captures import capture_scores
+from kpirecon.operators.captures import materialized_scores
 from kpirecon.operators.compare import align, category_drift, compare_with_tolerance
 from kpirecon.plans import safety, supply
 from kpirecon.session import bounded_broadcast
@@ -169,7 +169,7 @@ def needed_kpis(checks: DataFrame) -> list[str]:
 
 def reconcile(inputs: KpiInputs, checks: DataFrame, scores: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Comparison rows for ``checks``, plus the recomputed source rows."""
-    scores = scores if scores is not None else capture_scores(inputs.captures)
+    scores = scores if scores is not None else materialized_scores(inputs.captures)
     reported = reported_scores(scores, checks)
     needed = [k for k in needed_kpis(checks) if KPI_SOURCES.get(k)]
     source = source_scores(inputs, checks, reported, needed)

@@ -77,10 +77,17 @@ def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     The count scans only that small table; above the limit the plain
     DataFrame is returned and Spark (with AQE) picks the join at runtime.
     """
-    n = df.count()
+    key = (id(df.sparkSession), df.semanticHash())
+    n = _REFERENCE_ROWS.get(key)
+    if n is None:
+        n = _REFERENCE_ROWS[key] = df.count()
     return F.broadcast(df) if n <= limit else df
 
 
+# Row counts of reference tables already checked in this process, by plan.
+_REFERENCE_ROWS: dict[tuple[int, int], int] = {}
+
+
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a frame whose size is bounded by construction rather than
     by the data: reporting periods (months), hash buckets, scorecard labels
