@@ -11,7 +11,10 @@ from pyspark.errors import AnalysisException
 from kpirecon.functions.months import check_period
 from kpirecon.operators.captures import materialized_scores
 from kpirecon.operators.compare import verdicts
+from kpirecon.plans import launches as L
 from kpirecon.plans import validation as V
+from kpirecon.functions.months import period_start
+from kpirecon.sources.tables import Extracts
 from kpirecon.session import work_path
 from kpirecon.sources.sinks import read_partitioned, write_partitions
 
@@ -152,3 +155,33 @@ def kpi_validation_backfill(spark: SparkSession, base_dir: str, out_dir: str | N
             [], "kpi string, period string, category string, drift string")), path, ["kpi", "period"])
     stored = read_partitioned(spark, path, V.REPORT_SCHEMA).filter(F.col("record_type") == "comparison")
     return stored.select(*V.COMPARISON_COLUMNS)
+
+
+def validate_on_time_launch(spark: SparkSession, base_dir: str, period: str = "202410", metric: str = "OTL-DC",
+                            out_dir: str | None = None) -> DataFrame:
+    """The scorecard's on-time launch card (category ``LM & SM``) against the
+    worldwide OTL rate recomputed from the launch export: YTD is the year's
+    rate through the period, the month is the period's rate, both rendered
+    with one decimal. ``metric`` picks OTL-DC or OTL-G15."""
+    check_period(period)
+    inputs = _inputs(spark, base_dir)
+    start = period_start(period)
+    as_of = start.replace(year=start.year + 1, month=1) if start.month == 12 else start.replace(month=start.month + 1)
+    rows = L.metric_rows(L.live_launches(Extracts(spark, base_dir)("launches")), as_of)
+    name = f"{metric}-WW"
+    ytd = L.worldwide_ytd(rows, as_of).filter(F.col("metric") == name).select(
+        F.lit("YTD").alias("horizon"), F.col("rate").cast("string").alias("raw"))
+    mtd = L.worldwide_monthly(rows, as_of).filter(
+        (F.col("metric") == name) & (F.col("fiscal_month") == period)
+    ).select(F.lit("MTD").alias("horizon"), F.col("rate").cast("string").alias("raw"))
+    source = ytd.unionByName(mtd).select(
+        F.lit("on_time_launch").alias("kpi"), F.lit(period).alias("period"), F.lit("").alias("scope"),
+        F.lit("LM & SM").alias("category"), "horizon", "raw",
+    )
+    checks = V.forced_checks(spark, inputs.specs, ["on_time_launch"], [period])
+    scores = materialized_scores(inputs.captures)
+    comparison, all_source = V.reconcile(inputs, checks, scores, extra_source=source)
+    drift_rows = V.drift(checks.filter(F.col("expected").isNotNull()), V.reported_scores(scores, checks), all_source)
+    path = out_dir or work_path(spark, "kpi_report", base_dir)
+    write_partitions(V.report_rows(comparison, drift_rows), path, ["kpi", "period"])
+    return comparison

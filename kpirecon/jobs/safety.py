@@ -9,6 +9,7 @@ from kpirecon.functions.months import check_period, with_period_columns
 from kpirecon.operators import captures as C
 from kpirecon.operators import scoping
 from kpirecon.plans import safety
+from kpirecon.plans.stored_queries import safety_incidents_bound
 from kpirecon.sources.tables import Extracts
 
 DEFAULT_REGIONS = ["NA", "EMEA", "APAC", "LATAM"]
@@ -93,3 +94,31 @@ def safety_reporting_ratio(spark: SparkSession, base_dir: str, period: str = "20
 def safe_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     """Controlled-to-reported quotient and percentage per safety site."""
     return safety.site_ratios(Extracts(spark, base_dir)("safety_facts", "site_id", "controlled", "reported"))
+
+
+def period_query(spark: SparkSession, base_dir: str, period: str = "202410", label: str = "WW") -> DataFrame:
+    """Run the stored severe-incident query for each period the KPI specs
+    hold a safety-incident check for (``period`` only, by default), with the
+    period's dates and the label's site and property lists bound as
+    parameters. The lists come from the site master, so they are bounded."""
+    check_period(period)
+    ex = Extracts(spark, base_dir)
+    periods = [
+        r["period"] for r in ex("kpi_specs").filter(
+            (F.col("kpi") == "sif_incidents") & (F.col("period") == period)
+        ).select("period").distinct().collect()
+    ]
+    scope = scoping.scope_sites(spark.createDataFrame([(label,)], "label string"), ex("sites")).first()
+    facts = ex("safety_facts")
+    parts = [
+        safety_incidents_bound(spark, facts, p, scope["site_ids"], scope["property_codes"]).select(
+            F.lit(label).alias("label"), F.lit(p).alias("period"), "horizon", F.col("value").cast("long").alias("value")
+        )
+        for p in periods
+    ]
+    if not parts:
+        return spark.createDataFrame([], "label string, period string, horizon string, value bigint")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -167,12 +167,16 @@ def needed_kpis(checks: DataFrame) -> list[str]:
     return sorted(r["kpi"] for r in checks.select("kpi").distinct().collect())
 
 
-def reconcile(inputs: KpiInputs, checks: DataFrame, scores: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Comparison rows for ``checks``, plus the recomputed source rows."""
+def reconcile(inputs: KpiInputs, checks: DataFrame, scores: DataFrame | None = None,
+              extra_source: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Comparison rows for ``checks``, plus the recomputed source rows.
+    ``extra_source`` adds score rows recomputed elsewhere (same columns)."""
     scores = scores if scores is not None else materialized_scores(inputs.captures)
     reported = reported_scores(scores, checks)
     needed = [k for k in needed_kpis(checks) if KPI_SOURCES.get(k)]
     source = source_scores(inputs, checks, reported, needed)
+    if extra_source is not None:
+        source = source.unionByName(extra_source.select(*KEY, "raw"))
     aligned = align(reported, source, KEY)
     no_data = F.col("kpi").isin(*SAFETY_KPIS) & (F.col("reported_raw") == NO_DATA)
     aligned = aligned.withColumn("source_raw", F.when(no_data, F.lit(NO_DATA)).otherwise(F.col("source_raw"))).withColumn(
