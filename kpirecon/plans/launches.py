@@ -281,19 +281,28 @@ def country_ytd(rows: DataFrame, as_of) -> DataFrame:
 
 # ---------------------------------------------------------------- data quality
 
+# Checks a current launch record must pass to enter the OTL measures: the
+# columns each check needs to be present.
 QUARANTINE_CHECKS = {
-    "null_flag": F.col("on_hold").isNull() | F.col("plan_cancelled").isNull(),
-    "null_original": F.col("original_record").isNull(),
-    "null_dc_plan": F.col("dc_plan_date").isNull(),
-    "null_sales_plan": F.col("sales_plan_date").isNull(),
-    "null_status": F.col("dc_status").isNull() | F.col("launch_status").isNull(),
+    "null_flag": ["on_hold", "plan_cancelled"],
+    "null_original": ["original_record"],
+    "null_dc_plan": ["dc_plan_date"],
+    "null_sales_plan": ["sales_plan_date"],
+    "null_status": ["dc_status", "launch_status"],
 }
 
 
 def quarantine(current: DataFrame) -> DataFrame:
     """One row per current record and failed check, so data owners can see
     what the OTL measures silently drop."""
-    checks = F.array(*[F.when(cond, F.lit(name)) for name, cond in QUARANTINE_CHECKS.items()])
+
+    def failed(cols: list[str]) -> Column:
+        cond = F.col(cols[0]).isNull()
+        for c in cols[1:]:
+            cond = cond | F.col(c).isNull()
+        return cond
+
+    checks = F.array(*[F.when(failed(cols), F.lit(name)) for name, cols in QUARANTINE_CHECKS.items()])
     return current.select(
         "launch_id", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("check"), "modified_at"
     )
