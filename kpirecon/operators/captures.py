@@ -68,42 +68,31 @@ def extract_marker_cards(latest: DataFrame) -> DataFrame:
     either are dropped, and a repeated category keeps its later entry. A card
     showing ``No scorecard data available`` gives ``No Data`` for both.
     """
-    cards = latest.filter(F.col("widget") == "marker_card").withColumn(
-        "lines", F.expr("filter(split(content, '\\n'), x -> x != '' AND x != '\\t')")
-    ).withColumn("n", F.size("lines")).withColumn(
-        "idx", F.expr("filter(sequence(0, greatest(n - 1, 0)), i -> i < n)")
-    ).withColumn(
-        "sixes", F.expr("filter(idx, i -> lines[i] = '6MT')")
-    ).withColumn(
-        "bounds",
-        F.expr(
-            """transform(filter(sixes, s -> s > 0), s -> named_struct(
-                 'pos', s,
-                 'category', lines[s - 1],
-                 'stop', coalesce(array_min(filter(sixes, t -> t > s)), n)))"""
-        ),
-    ).withColumn(
-        "found",
-        F.expr(
-            """transform(bounds, b -> named_struct(
-                 'pos', b.pos,
-                 'category', b.category,
-                 'ytd', get(lines, array_min(filter(idx, j -> j > b.pos AND j < b.stop AND lines[j] = 'YTD')) + 1),
-                 'mtd', get(lines, array_min(filter(idx, j -> j > b.pos AND j < b.stop AND lines[j] = 'CMonth')) + 1)))"""
-        ),
-    ).withColumn(
-        "complete", F.expr("filter(found, e -> e.ytd IS NOT NULL AND e.mtd IS NOT NULL)")
-    ).withColumn(
-        "entries",
-        F.expr(
-            f"""CASE WHEN array_contains(lines, '{NO_DATA_LINE}')
-                 THEN array(named_struct('category', '{NOT_AVAILABLE}', 'ytd', 'No Data', 'mtd', 'No Data'))
-                 ELSE transform(
-                   filter(complete, e -> NOT exists(complete, f -> f.category = e.category AND f.pos > e.pos)),
-                   e -> named_struct('category', e.category, 'ytd', e.ytd, 'mtd', e.mtd))
-               END"""
-        ),
-    ).withColumn("scope", F.lit(""))
+    # ``transform(array(x), v -> ...)[0]`` binds x once per row as v, so the
+    # split lines and the 6MT positions are computed once instead of being
+    # re-derived at every array access inside the lambdas.
+    entries = f"""transform(array(filter(split(content, '\\n'), x -> x != '' AND x != '\\t')), lines ->
+      CASE WHEN array_contains(lines, '{NO_DATA_LINE}')
+      THEN array(named_struct('category', '{NOT_AVAILABLE}', 'ytd', 'No Data', 'mtd', 'No Data'))
+      ELSE transform(array(filter(sequence(0, greatest(size(lines) - 1, 0)),
+                                  i -> i < size(lines) AND lines[i] = '6MT')), sixes ->
+        transform(array(filter(transform(filter(sixes, s -> s > 0), s ->
+            transform(array(slice(lines, s + 2,
+                                  greatest(coalesce(array_min(filter(sixes, t -> t > s)), size(lines)) - s - 1, 0))),
+                      seg -> named_struct(
+                        'pos', s,
+                        'category', lines[s - 1],
+                        'ytd', CASE WHEN array_position(seg, 'YTD') > 0
+                                    THEN get(lines, s + CAST(array_position(seg, 'YTD') AS INT) + 1) END,
+                        'mtd', CASE WHEN array_position(seg, 'CMonth') > 0
+                                    THEN get(lines, s + CAST(array_position(seg, 'CMonth') AS INT) + 1) END))[0]),
+          e -> e.ytd IS NOT NULL AND e.mtd IS NOT NULL)), complete ->
+          transform(filter(complete, e -> NOT exists(complete, f -> f.category = e.category AND f.pos > e.pos)),
+                    e -> named_struct('category', e.category, 'ytd', e.ytd, 'mtd', e.mtd)))[0])[0]
+      END)[0]"""
+    cards = latest.filter(F.col("widget") == "marker_card").withColumn("scope", F.lit("")).withColumn(
+        "entries", F.expr(entries)
+    )
     return _horizon_rows(cards, "entries")
 
 
@@ -189,10 +178,9 @@ def materialized_scores(captures: DataFrame) -> DataFrame:
     widget per branch, and a lost executor re-reads them rather than
     recomputing the parse.
     """
-    from kpirecon.session import ensure_checkpoint_dir
+    from kpirecon.session import reliable_checkpoint
 
-    ensure_checkpoint_dir(captures.sparkSession)
-    return capture_scores(captures).checkpoint()
+    return reliable_checkpoint(capture_scores(captures))
 
 
 def capture_scores(captures: DataFrame) -> DataFrame:

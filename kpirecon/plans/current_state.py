@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from kpirecon.operators.revisions import latest_per_key
-from kpirecon.session import bounded_broadcast, ensure_checkpoint_dir
+from kpirecon.session import bounded_broadcast, reliable_checkpoint
 from kpirecon.sources.sinks import write_partitions
 
 BUCKET = "bucket"
@@ -41,13 +41,12 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, path: str, key: str,
                  buckets: int = 64) -> None:
     """Merge ``incoming`` into the state table at ``path``, keeping per
     ``key`` the row that sorts first by ``order``."""
-    ensure_checkpoint_dir(spark)
     rows = incoming.withColumn(BUCKET, bucket_of(F.col(key), buckets))
     state = read_state(spark, path, incoming.schema)
     if state is not None:
         touched = bounded_broadcast(rows.select(BUCKET).distinct())  # at most `buckets` rows
         rows = state.join(touched, on=BUCKET, how="left_semi").unionByName(rows)
-    merged = latest_per_key(rows, [key], order).checkpoint()
+    merged = reliable_checkpoint(latest_per_key(rows, [key], order))
     write_partitions(merged, path, [BUCKET])
 
 

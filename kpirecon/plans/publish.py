@@ -18,7 +18,7 @@ from kpirecon.functions.months import as_date, month_index, period_before, yyyym
 from kpirecon.functions.numbers import pct_half_up
 from kpirecon.functions.text import live_row, on_time
 from kpirecon.plans import launches as L
-from kpirecon.session import bounded_broadcast, ensure_checkpoint_dir
+from kpirecon.session import bounded_broadcast, reliable_checkpoint
 from kpirecon.sources.sinks import replace_partition
 
 CLOSE_DAY_OFFSET = 10
@@ -80,8 +80,7 @@ def publish_run(spark: SparkSession, launches: DataFrame, calendar: DataFrame, a
     open_ = gate_is_open(calendar, day)
     results = []
     if open_:
-        ensure_checkpoint_dir(spark)
-        cube = L.launch_cube(L.metric_rows(L.live_launches(launches), day)).checkpoint()
+        cube = reliable_checkpoint(L.launch_cube(L.metric_rows(L.live_launches(launches), day)))
         targets = otl_targets(cube, day)
         for name in TARGETS:
             rows = targets[name].filter(F.col("fiscal_month") == period)
@@ -104,10 +103,9 @@ def replace_period_runs(spark: SparkSession, launches: DataFrame, run_dates: lis
     every earlier period) and checkpointed; each run then writes its period.
     """
     days = [as_date(d) for d in run_dates]
-    ensure_checkpoint_dir(spark)
     latest = max(days)
     monthly = L.worldwide_monthly(L.launch_cube(L.metric_rows(L.live_launches(launches), latest)), latest)
-    monthly = monthly.drop("snapshot_date").checkpoint()
+    monthly = reliable_checkpoint(monthly.drop("snapshot_date"))
     for day in days:
         period = period_before(day)
         rows = monthly.filter(F.col("fiscal_month") == period).withColumn("snapshot_date", F.lit(day))

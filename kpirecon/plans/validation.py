@@ -9,8 +9,6 @@ and verdicts are derived from the same rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,30 +43,32 @@ NO_DATA = "No Data"
 NOT_APPLICABLE = "N/A"
 
 
-@dataclass
 class KpiInputs:
-    """The source extracts a reconciliation reads."""
-
-    captures: DataFrame
-    specs: DataFrame
-    schedule: DataFrame
-    batches: DataFrame
-    issues: DataFrame
-    stockouts: DataFrame
-    deliveries: DataFrame
-    safety: DataFrame
-    sites: DataFrame
-    brand_lookup: DataFrame
+    """The source extracts a reconciliation reads, opened on first use so a
+    run touches only the tables its checks need."""
+
+    TABLES = {
+        "captures": "scorecard_captures", "specs": "kpi_specs", "schedule": "schedule_facts",
+        "batches": "batch_results", "issues": "quality_issues", "stockouts": "stockout_snapshots",
+        "deliveries": "supplier_deliveries", "safety": "safety_facts", "sites": "sites",
+        "brand_lookup": "brand_lookup",
+    }
+
+    def __init__(self, extracts: Extracts):
+        self._extracts = extracts
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        tables = type(self).TABLES
+        if name not in tables:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = self._extracts(tables[name])
+        return self._frames[name]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base_dir: str) -> "KpiInputs":
-        ex = Extracts(spark, base_dir)
-        return cls(
-            captures=ex("scorecard_captures"), specs=ex("kpi_specs"), schedule=ex("schedule_facts"),
-            batches=ex("batch_results"), issues=ex("quality_issues"), stockouts=ex("stockout_snapshots"),
-            deliveries=ex("supplier_deliveries"), safety=ex("safety_facts"), sites=ex("sites"),
-            brand_lookup=ex("brand_lookup"),
-        )
+        return cls(Extracts(spark, base_dir))
 
 
 def enabled_checks(specs: DataFrame, periods: list[str] | None = None, flat_only: bool = False) -> DataFrame:

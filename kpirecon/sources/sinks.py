@@ -15,9 +15,11 @@ from pyspark.sql import types as T
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace exactly the partitions ``df`` holds rows for; other partitions
-    of the table stay as they are (dynamic partition overwrite)."""
+    of the table stay as they are (dynamic partition overwrite). Rows are
+    clustered by the partition columns first, so each table partition is
+    written by one task instead of one file per task and partition."""
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
