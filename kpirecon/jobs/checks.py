@@ -114,12 +114,13 @@ def report_table_sink(spark: SparkSession, base_dir: str, period: str = "202410"
     checks = V.enabled_checks(inputs.specs, [period])
     scores = materialized_scores(inputs.captures)
     comparison, source = V.reconcile(inputs, checks, scores)
-    flat = checks.join(inputs.specs.filter(F.col("nested_by").isNull()).select("kpi", "period"),
-                       on=["kpi", "period"], how="left_semi")
+    flat = V.enabled_checks(inputs.specs, [period], flat_only=True)
     drift_rows = V.drift(flat, V.reported_scores(scores, flat), source)
-    path = out_dir or work_path(spark, "kpi_report", base_dir)
-    write_partitions(V.report_rows(comparison, drift_rows), path, ["kpi", "period"])
-    stored = read_partitioned(spark, path, V.REPORT_SCHEMA).filter(F.col("period") == period)
+    path = out_dir or work_path(spark, "kpi_report_table", base_dir)
+    rows = V.report_rows(comparison, drift_rows)
+    write_partitions(rows, path, ["kpi", "period"])
+    written = checks.select("kpi", "period").distinct()
+    stored = read_partitioned(spark, path, V.REPORT_SCHEMA).join(written, on=["kpi", "period"], how="left_semi")
     return stored.select(*V.REPORT_COLUMNS)
 
 
