@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from kpirecon.functions.months import as_date, month_index, period_before, yyyymm
 from kpirecon.functions.numbers import pct_half_up
 from kpirecon.functions.text import live_row, on_time
+from kpirecon.operators.revisions import latest_per_key
 from kpirecon.plans import launches as L
 from kpirecon.session import bounded_broadcast, reliable_checkpoint
 from kpirecon.sources.sinks import replace_partition
@@ -116,13 +117,16 @@ def backfill_worldwide_trend(launches: DataFrame, calendar: DataFrame, first_day
     """The worldwide trend each close day in [first_day, last_day] would have
     published, each seeing only revisions modified before that day.
 
-    Rather than rerunning the job per day, every revision is given the span
-    of days during which it was the current one ([its modified_at, the next
-    revision's modified_at)), and each metric row is routed to the close days
-    whose trend window (the period and five months before) holds its plan
-    month: at most six days per row, found by an equi-join on the period
-    against the broadcast close-day list. One aggregation and one window then
-    give every day's published rows.
+    Rather than rerunning the job per day, each revision is first tagged
+    with the first close day after its ``modified_at`` (its bucket), and only
+    the newest revision per launch and bucket is kept; that cut runs inside
+    each map task before the shuffle, so a launch with very many revisions
+    still sends at most one row per close day. The kept revision is current
+    from its bucket until the launch's next bucket. Each metric row is then
+    routed to the close days whose trend window (the period and the five
+    months before) holds its plan month, at most six, by an equi-join on the
+    period against the broadcast close-day list. One aggregation and one
+    window give every day's published rows.
     """
     days = close_days(calendar).filter(
         (F.col("calendar_date") >= F.lit(as_date(first_day))) & (F.col("calendar_date") <= F.lit(as_date(last_day)))
@@ -130,9 +134,15 @@ def backfill_worldwide_trend(launches: DataFrame, calendar: DataFrame, first_day
         F.col("calendar_date").alias("snapshot_date"),
         F.to_date(F.col("period"), "yyyyMM").alias("period_month"),
     )
-    revisions = launches.dropDuplicates(["launch_id", "modified_at"]).withColumn(
-        "next_modified_at",
-        F.lead("modified_at").over(Window.partitionBy("launch_id").orderBy("modified_at")),
+    # One close day per fiscal month: a bounded list, used as an array literal.
+    day_list = [r["snapshot_date"] for r in days.select("snapshot_date").orderBy("snapshot_date").collect()]
+    if not day_list:
+        return launches.sparkSession.createDataFrame([], TREND_SCHEMA).drop("period")
+    day_array = F.array(*[F.lit(d) for d in day_list])
+    bucket = F.array_min(F.filter(day_array, lambda d: d.cast("timestamp_ntz") > F.col("modified_at")))
+    tagged = launches.withColumn("bucket", bucket).filter(F.col("bucket").isNotNull())
+    revisions = latest_per_key(tagged, ["launch_id", "bucket"], [F.col("modified_at").desc()]).withColumn(
+        "next_bucket", F.lead("bucket").over(Window.partitionBy("launch_id").orderBy("bucket"))
     )
     live = revisions.filter(live_row(F.col("on_hold"), F.col("plan_cancelled")) & (F.col("original_record") == 1))
     metrics = F.array(
@@ -142,16 +152,16 @@ def backfill_worldwide_trend(launches: DataFrame, calendar: DataFrame, first_day
                  on_time(F.col("launch_status")).alias("hit"),
                  F.coalesce(F.col("g15") == "Yes", F.lit(False)).alias("counted")),
     )
-    rows = live.select("modified_at", "next_modified_at", F.inline(metrics)).filter(
+    rows = live.select("bucket", "next_bucket", F.inline(metrics)).filter(
         F.col("counted") & F.col("plan_month").isNotNull()
     ).select(
-        "modified_at", "next_modified_at", "metric", "plan_month", "hit",
+        "bucket", "next_bucket", "metric", "plan_month", "hit",
         F.explode(F.sequence(F.lit(0), F.lit(5))).alias("k"),
     ).withColumn("period_month", F.add_months("plan_month", F.col("k")))
     # The close-day list holds one day per fiscal month, so it is bounded.
     routed = rows.join(bounded_broadcast(days), on="period_month", how="inner").filter(
-        (F.col("modified_at") < F.col("snapshot_date").cast("timestamp_ntz"))
-        & (F.col("next_modified_at").isNull() | (F.col("next_modified_at") >= F.col("snapshot_date").cast("timestamp_ntz")))
+        (F.col("snapshot_date") >= F.col("bucket"))
+        & (F.col("next_bucket").isNull() | (F.col("snapshot_date") < F.col("next_bucket")))
     )
     counts = routed.groupBy("snapshot_date", "period_month", "metric", "plan_month").agg(
         F.count_if("hit").alias("hits"), F.count(F.lit(1)).alias("total")

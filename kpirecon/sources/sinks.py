@@ -15,11 +15,15 @@ from pyspark.sql import types as T
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace exactly the partitions ``df`` holds rows for; other partitions
-    of the table stay as they are (dynamic partition overwrite). Rows are
-    clustered by the partition columns first, so each table partition is
-    written by one task instead of one file per task and partition."""
+    of the table stay as they are (dynamic partition overwrite).
+
+    Rows are rebalanced by the partition columns first: small table
+    partitions are written by one task each instead of one file per task,
+    and adaptive execution splits a hot partition across several tasks
+    instead of sending it all to one.
+    """
     (
-        df.repartition(*partition_cols).write.mode("overwrite")
+        df.hint("rebalance", *partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)

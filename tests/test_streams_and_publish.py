@@ -94,3 +94,20 @@ def test_empty_result_clears_its_period_only(spark, small_dir, tmp_path):
     assert after.filter(F.col("period") == "202410").count() == 0
     assert after.filter(F.col("period") == "202409").count() > 0
     assert before == 2
+
+
+def test_backfill_equals_one_run_per_close_day(spark, small_dir):
+    launches = read_table(spark, small_dir, "launches")
+    calendar = read_table(spark, small_dir, "close_calendar")
+    hist = P.backfill_worldwide_trend(launches, calendar, dt.date(2021, 2, 1), dt.date(2024, 12, 31))
+    hist_rows = {(r["metric"], r["fiscal_month"]): r for r in hist.collect()}
+    days = [r["calendar_date"] for r in P.close_days(calendar).orderBy("calendar_date").collect()
+            if dt.date(2021, 2, 1) <= r["calendar_date"] <= dt.date(2024, 12, 31)]
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        known = launches.filter(F.col("modified_at") < F.lit(day).cast("timestamp_ntz"))
+        rows = L.metric_rows(L.live_launches(known), day)
+        trend = L.worldwide_trend(L.worldwide_monthly(rows, day), day)
+        period = f"{(day.replace(day=1) - dt.timedelta(days=1)):%Y%m}"
+        for r in trend.filter(F.col("fiscal_month") == period).collect():
+            got = hist_rows[(r["metric"], r["fiscal_month"])]
+            assert tuple(got) == tuple(r), (day, r)
