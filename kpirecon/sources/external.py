@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from kpirecon.sources.sinks import NO_TEXT_NULL
 from kpirecon.sources.tables import SCHEMAS
 
 
@@ -42,11 +43,13 @@ def jdbc_scan(spark: SparkSession, url: str, table_or_query: str, *, partition_c
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a mapping delivered as CSV with a header row under a declared
-    schema (the brand mapping by default). Empty fields read as NULL;
-    spaces and case are kept; a malformed line fails the read."""
+    schema (the brand mapping by default). Empty fields read as NULL, a
+    quoted ``""`` as the empty string; spaces and case are kept; a
+    malformed line fails the read."""
     return (
         spark.read.schema(schema or SCHEMAS["brand_lookup"])
         .option("header", True)
+        .option("nullValue", NO_TEXT_NULL)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)

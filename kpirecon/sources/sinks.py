@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Null marker for CSV reads: NUL never occurs in the text fields, so only an
+# unquoted empty field (which the reader maps to NULL itself) reads as NULL.
+NO_TEXT_NULL = "\u0000"
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace exactly the partitions ``df`` holds rows for; other partitions
     of the table stay as they are (dynamic partition overwrite).
@@ -57,10 +62,13 @@ def write_report_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType,
                     timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Read a CSV report folder back with its header and a declared schema."""
+    """Read a CSV report folder back with its header and a declared schema.
+    An unquoted empty field reads as NULL and a quoted ``""`` as the empty
+    string, so NULL and '' survive the round trip."""
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", NO_TEXT_NULL)
         .option("timestampFormat", timestamp_format)
         .option("enforceSchema", False)
         .csv(path)
