@@ -14,7 +14,7 @@ from kpirecon.operators.revisions import current_revisions
 from kpirecon.plans import launches as L
 from kpirecon.plans import publish as P
 from kpirecon.plans.current_state import current_state, merge_latest
-from kpirecon.session import work_path
+from kpirecon.session import reliable_checkpoint, work_path
 from kpirecon.sources.sinks import read_partitioned, replace_partition, write_partitions
 from kpirecon.sources.tables import SCHEMAS, Extracts
 
@@ -34,14 +34,19 @@ def _rows(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
 
 
 def _publish_if_open(spark: SparkSession, base_dir: str, target: str, rows: DataFrame, as_of,
-                     out_dir: str | None) -> None:
+                     out_dir: str | None) -> DataFrame:
     """Replace the period's rows of ``target`` when the close-day gate is
-    open; leave the table untouched when it is shut."""
+    open; leave the table untouched when it is shut. The rows (aggregates,
+    one per metric and month) are stored once in the checkpoint folder, so
+    publishing and returning them does not compute them twice."""
     day = as_date(as_of)
-    if P.gate_is_open(_calendar(spark, base_dir), day):
+    open_ = P.gate_is_open(_calendar(spark, base_dir), day)
+    stored = reliable_checkpoint(rows)
+    if open_:
         period = period_before(day)
         root = out_dir or work_path(spark, "otl", base_dir)
-        replace_partition(rows.filter(F.col("fiscal_month") == period), os.path.join(root, target), "period", period)
+        replace_partition(stored.filter(F.col("fiscal_month") == period), os.path.join(root, target), "period", period)
+    return stored
 
 
 # ---------------------------------------------------------------- row-level jobs
@@ -109,14 +114,12 @@ def otl_worldwide_trend(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     """Monthly worldwide rates with five trailing months; the period's rows
     are published behind the close-day gate."""
     trend = L.worldwide_trend(L.worldwide_monthly(_rows(spark, base_dir, as_of), as_of), as_of)
-    _publish_if_open(spark, base_dir, "worldwide_trend", trend, as_of, out_dir)
-    return trend
+    return _publish_if_open(spark, base_dir, "worldwide_trend", trend, as_of, out_dir)
 
 
 def otl_worldwide_ytd(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     ytd = L.worldwide_ytd(_rows(spark, base_dir, as_of), as_of)
-    _publish_if_open(spark, base_dir, "worldwide_ytd", ytd, as_of, out_dir)
-    return ytd
+    return _publish_if_open(spark, base_dir, "worldwide_ytd", ytd, as_of, out_dir)
 
 
 def otl_brand_monthly(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -133,20 +136,17 @@ def pool_fanout(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Data
 
 def otl_brand_trend(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     trend = L.brand_trend(L.brand_monthly(_rows(spark, base_dir, as_of)), as_of)
-    _publish_if_open(spark, base_dir, "brand_trend", trend, as_of, out_dir)
-    return trend
+    return _publish_if_open(spark, base_dir, "brand_trend", trend, as_of, out_dir)
 
 
 def otl_brand_ytd(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     ytd = L.brand_ytd(_rows(spark, base_dir, as_of), as_of)
-    _publish_if_open(spark, base_dir, "brand_ytd", ytd, as_of, out_dir)
-    return ytd
+    return _publish_if_open(spark, base_dir, "brand_ytd", ytd, as_of, out_dir)
 
 
 def otl_country_monthly(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     monthly = L.country_monthly(_rows(spark, base_dir, as_of))
-    _publish_if_open(spark, base_dir, "country_monthly", monthly, as_of, out_dir)
-    return monthly
+    return _publish_if_open(spark, base_dir, "country_monthly", monthly, as_of, out_dir)
 
 
 def otl_country_ytd(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -9,6 +9,7 @@ so a rerun leaves the tables unchanged.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,12 +84,18 @@ def publish_run(spark: SparkSession, launches: DataFrame, calendar: DataFrame, a
     if open_:
         cube = reliable_checkpoint(L.launch_cube(L.metric_rows(L.live_launches(launches), day)))
         targets = otl_targets(cube, day)
-        for name in TARGETS:
+
+        def publish(name: str) -> tuple:
             rows = targets[name].filter(F.col("fiscal_month") == period)
             path = os.path.join(out_root, name)
             replace_partition(rows, path, "period", period)
             written = spark.read.parquet(os.path.join(path, f"period={period}")).count()
-            results.append((name, period, True, written))
+            return (name, period, True, written)
+
+        # The five targets are independent once the cube is stored, so their
+        # writes run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
+            results = list(pool.map(publish, TARGETS))
     else:
         results = [(name, period, False, 0) for name in TARGETS]
     schema = "target string, period string, gate_open boolean, rows_written bigint"

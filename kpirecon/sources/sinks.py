@@ -18,18 +18,24 @@ from pyspark.sql import types as T
 NO_TEXT_NULL = "\u0000"
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
+                     max_records_per_file: int = 5_000_000) -> None:
     """Replace exactly the partitions ``df`` holds rows for; other partitions
     of the table stay as they are (dynamic partition overwrite).
 
-    Rows are rebalanced by the partition columns first: small table
-    partitions are written by one task each instead of one file per task,
-    and adaptive execution splits a hot partition across several tasks
-    instead of sending it all to one.
+    Rows are hash-partitioned by the partition columns into the session's
+    shuffle-partition count, so each table partition is written by one task
+    and the tasks write disjoint partitions in parallel (an adaptive
+    rebalance would coalesce small tables into a single writing task).
+    The tables written here have one partition per KPI and period or per
+    uniform hash bucket; a large partition is still cut into files of at
+    most ``max_records_per_file`` rows.
     """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.hint("rebalance", *partition_cols).write.mode("overwrite")
+        df.repartition(n, *partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*partition_cols)
         .parquet(path)
     )

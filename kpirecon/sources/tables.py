@@ -62,6 +62,10 @@ class Extracts:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def __call__(self, name: str, *columns: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name, list(columns) or None)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.base_dir, name)
+        df = self._tables[name]
+        return df.select(*columns) if columns else df
