@@ -15,7 +15,7 @@ from kpirecon.plans import launches as L
 from kpirecon.plans import validation as V
 from kpirecon.functions.months import period_start
 from kpirecon.sources.tables import Extracts
-from kpirecon.session import work_path
+from kpirecon.session import reliable_checkpoint, work_path
 from kpirecon.sources.sinks import read_partitioned, write_partitions
 
 
@@ -43,6 +43,7 @@ def _validate_one(spark: SparkSession, base_dir: str, kpis: list[str], period: s
         drift_rows = V.drift(checks.filter(F.col("expected").isNotNull()), V.reported_scores(scores, checks), source)
     else:
         drift_rows = spark.createDataFrame([], "kpi string, period string, category string, drift string")
+    comparison = reliable_checkpoint(comparison)
     path = out_dir or work_path(spark, "kpi_report", base_dir)
     write_partitions(V.report_rows(comparison, drift_rows), path, ["kpi", "period"])
     return comparison
@@ -183,6 +184,7 @@ def validate_on_time_launch(spark: SparkSession, base_dir: str, period: str = "2
     scores = materialized_scores(inputs.captures)
     comparison, all_source = V.reconcile(inputs, checks, scores, extra_source=source)
     drift_rows = V.drift(checks.filter(F.col("expected").isNotNull()), V.reported_scores(scores, checks), all_source)
+    comparison = reliable_checkpoint(comparison)
     path = out_dir or work_path(spark, "kpi_report", base_dir)
     write_partitions(V.report_rows(comparison, drift_rows), path, ["kpi", "period"])
     return comparison
