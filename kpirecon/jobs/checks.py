@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from kpirecon.functions.months import check_period
+from kpirecon.functions.months import check_period, period_start
 from kpirecon.operators.captures import materialized_scores
 from kpirecon.operators.compare import verdicts
 from kpirecon.plans import launches as L
 from kpirecon.plans import validation as V
-from kpirecon.functions.months import period_start
 from kpirecon.sources.tables import Extracts
 from kpirecon.session import reliable_checkpoint, work_path
 from kpirecon.sources.sinks import read_partitioned, write_partitions

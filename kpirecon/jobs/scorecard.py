@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpirecon.functions.months import check_period, yyyy_mon
+from kpirecon.functions.months import check_period
 from kpirecon.operators import captures as C
 from kpirecon.plans import scorecard as S
-from kpirecon.session import work_path
+from kpirecon.session import reliable_checkpoint, work_path
 from kpirecon.sources.sinks import read_partitioned, read_report_csv, write_partitions, write_report_csv
 from kpirecon.sources.tables import Extracts
 
@@ -119,7 +118,7 @@ def otif_dashboard_reconciliation(spark: SparkSession, base_dir: str, period: st
     """The period's OTIF card scores beside the dashboard tiles with a status
     per horizon; the report is also written as CSV with a run stamp."""
     check_period(period)
-    rows = S.otif_reconciliation(_scores(spark, base_dir), period, tolerance)
+    rows = reliable_checkpoint(S.otif_reconciliation(_scores(spark, base_dir), period, tolerance))
     path = out_dir or work_path(spark, "otif_reconciliation", base_dir, period)
     write_report_csv(rows.withColumn("RUN_TS", F.lit(run_ts).cast("timestamp")).orderBy("SCOPE", "CATEGORY"), path)
     return rows

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpirecon.functions.months import periods_frame, with_period_columns
+from kpirecon.functions.months import with_period_columns
 from kpirecon.functions.numbers import plain_number_text
 from kpirecon.operators.captures import materialized_scores
 from kpirecon.operators.compare import align, category_drift, compare_with_tolerance
@@ -225,7 +225,3 @@ def report_rows(comparison: DataFrame, drift_rows: DataFrame) -> DataFrame:
         F.lit(None).cast("decimal(18,6)").alias("delta"), F.lit(None).cast("string").alias("status"),
     )
     return comp.select(*REPORT_COLUMNS).unionByName(d.select(*REPORT_COLUMNS))
-
-
-def single_period_frame(spark: SparkSession, period: str) -> DataFrame:
-    return periods_frame(spark, [period])
