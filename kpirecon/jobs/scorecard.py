@@ -59,10 +59,17 @@ def flatten_scorecards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def capture_ingest_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Canonical long score rows from every widget, stored partitioned by kpi
-    and period (a rerun replaces the partitions it rewrites); returns the
-    stored table."""
+    and period (a rerun replaces the partitions it rewrites). The rows are
+    computed once into the checkpoint folder, the table is written from
+    them, and they are returned; ``read_scores`` reads the table back."""
     path = out_dir or work_path(spark, "scores", base_dir)
-    write_partitions(_scores(spark, base_dir), path, ["kpi", "period"])
+    rows = reliable_checkpoint(_scores(spark, base_dir))
+    write_partitions(rows, path, ["kpi", "period"])
+    return rows
+
+
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The stored score table with its partition columns as text."""
     return read_partitioned(spark, path, SCORES_SCHEMA).select(*C.SCORE_COLUMNS)
 
 

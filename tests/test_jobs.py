@@ -169,3 +169,10 @@ def test_delay_quantiles_within_one_percent_of_rank(spark, small_dir):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n) + 1
     assert os.path.isdir(small_dir)
+
+
+def test_stored_scores_equal_returned_rows(spark, small_dir, tmp_path):
+    returned = sorted(tuple(r) for r in scorecard.capture_ingest_scores(spark, small_dir, str(tmp_path)).collect())
+    again = sorted(tuple(r) for r in scorecard.capture_ingest_scores(spark, small_dir, str(tmp_path)).collect())
+    stored = sorted(tuple(r) for r in scorecard.read_scores(spark, str(tmp_path)).collect())
+    assert returned == stored == again
