@@ -4,11 +4,13 @@ Each ``sql/<job>.sql`` file is written for DuckDB over the extracts
 registered as views under their table names, with the jobs' default
 parameters (period 2024-10, run date 2024-11-14). The tests compare every job
 that has a file with its statement. Files starting with ``_`` are shared
-fragments, inserted where a statement names them in braces.
+fragments, inserted where a statement names them in braces; ``{job:name}``
+inserts another job's whole statement.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -28,6 +30,7 @@ def reference_sql(job: str) -> str:
     text = (SQL_DIR / f"{job}.sql").read_text()
     parts = {
         "{months}": lambda: _fragment("months"),
+        "{latest_captures}": lambda: _fragment("latest_captures"),
         "{launch_rows}": lambda: _fragment("launch_rows"),
         "{brand_rows_monthly}": lambda: _brand_rows("fm", "true"),
         "{brand_rows_ytd}": lambda: _brand_rows("'202410'", "plan_date >= DATE '2024-01-01'"),
@@ -35,6 +38,8 @@ def reference_sql(job: str) -> str:
     for key, make in parts.items():
         if key in text:
             text = text.replace(key, make())
+    for other in re.findall(r"\{job:([a-z_]+)\}", text):
+        text = text.replace("{job:" + other + "}", reference_sql(other))
     return text
 
 
