@@ -118,3 +118,13 @@ def period_labels(run_date: Column) -> list[Column]:
 def yyyy_mon(period: Column) -> Column:
     """``202410`` -> ``2024_Oct``."""
     return F.date_format(F.to_date(period, "yyyyMM"), "yyyy_MMM")
+
+
+def period_range(periods: DataFrame) -> tuple[_dt.date, _dt.date] | None:
+    """January 1 of the earliest period's year and the first day of the
+    latest period, from a periods frame (a few hundred rows at most), so the
+    range can be written as literal filters that reach the Parquet reader."""
+    row = periods.agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return None
+    return row["lo"].replace(month=1, day=1), row["hi"]

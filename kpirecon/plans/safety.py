@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpirecon.functions.months import period_range
 from kpirecon.functions.numbers import safe_percentage, safe_quotient
 from kpirecon.operators.scoping import scope_facts, scope_lists
 from kpirecon.session import bounded_broadcast
@@ -48,6 +49,12 @@ def safety_sums(facts: DataFrame, sites: DataFrame, label_periods: DataFrame, va
     label_sites, label_props = scope_lists(label_periods.select("label").distinct(), sites)
     lp = bounded_broadcast(label_periods.select(  # labels x months
         F.col("label").alias("_label"), "period", "period_start", "period_year"))
+    bounds = period_range(label_periods.select("period_start").distinct())
+    if bounds is not None:
+        # Literal date bounds reach the Parquet reader as pushed filters.
+        lo, hi = bounds
+        last = hi.replace(year=hi.year + 1, month=1) if hi.month == 12 else hi.replace(month=hi.month + 1)
+        facts = facts.filter((F.col("reporting_date") >= F.lit(lo)) & (F.col("reporting_date") < F.lit(last)))
     scoped = scope_facts(facts.select("site_id", "property_code", "reporting_date", *MEASURES),
                          label_sites, label_props)
     routed = scoped.join(

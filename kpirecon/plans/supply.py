@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpirecon.functions.months import month_from_label, month_from_name_and_year, yyyymm
+from kpirecon.functions.months import month_from_label, month_from_name_and_year, period_range, yyyymm
 from kpirecon.functions.numbers import pct_half_even, percent_text, ratio_half_up
 from kpirecon.functions.text import collapse_whitespace, upper_trim
 from kpirecon.operators.lookups import attach_brand_platform
@@ -126,7 +126,13 @@ def batch_rows(batches: DataFrame, brand_lookup: DataFrame, sites: DataFrame) ->
 
 def batch_performance(batches: DataFrame, brand_lookup: DataFrame, sites: DataFrame, periods: DataFrame) -> DataFrame:
     """Share of batches with status exactly ``Attained`` among non-NULL
-    statuses, per site display name, YTD and MTD; half-even to one decimal."""
+    statuses, per site display name, YTD and MTD; half-even to one decimal.
+    The reporting-month range is a literal filter on the bare column, so the
+    Parquet reader skips row groups outside the periods' years."""
+    bounds = period_range(periods)
+    if bounds is not None:
+        lo, hi = (int(d.strftime("%Y%m")) for d in bounds)
+        batches = batches.filter(F.col("reporting_month").between(lo, hi))
     rows = _year_filter(batch_rows(batches, brand_lookup, sites), "month", periods).dropDuplicates(["batch_id"])
     facts = attach_periods(rows, "month", periods)
     hit = F.col("status") == ATTAINED
@@ -223,8 +229,11 @@ def _stockout_counts(df: DataFrame, keys: list[str], in_month: Column, in_year:
 def stockout_count(snapshots: DataFrame, periods: DataFrame, categories: list[str] | None = None) -> DataFrame:
     """Qualifying stock-outs in each period's snapshot per region category
     and WW: MTD has the period's fiscal month, YTD the period's fiscal year
-    (any month). Categories without rows read 0."""
+    (any month). Categories without rows read 0. The snapshot months (one
+    per period) are a literal ``IN`` filter that reaches the Parquet reader."""
     categories = categories or STOCKOUT_CATEGORIES
+    months = [r["m"] for r in periods.select(F.date_format("period_start", "yyyy-MM").alias("m")).distinct().collect()]
+    snapshots = snapshots.filter(F.col("snapshot_month").isin(*months))
     p = bounded_broadcast(periods.select(  # months
         "period", F.date_format("period_start", "yyyy-MM").alias("snapshot_month"),
         F.col("period_year").cast("string").alias("year_text"),
