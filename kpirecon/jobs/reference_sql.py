@@ -33,6 +33,7 @@ def reference_sql(job: str) -> str:
         "{months}": lambda: _fragment("months"),
         "{latest_captures}": lambda: _fragment("latest_captures"),
         "{judge}": lambda: _fragment("judge"),
+        "{safety_values}": lambda: _fragment("safety_values"),
         "{launch_rows}": lambda: _fragment("launch_rows"),
         "{brand_rows_monthly}": lambda: _brand_rows("fm", "true"),
         "{brand_rows_ytd}": lambda: _brand_rows("'202410'", "plan_date >= DATE '2024-01-01'"),

@@ -20,5 +20,5 @@ SELECT kpi, period, scope, category, horizon, reported_raw, source_raw,
        WHEN rk = 'invalid' OR sk = 'invalid' THEN 'invalid'
        WHEN rk = 'sentinel' AND sk = 'sentinel' THEN CASE WHEN reported_raw = source_raw THEN 'match' ELSE 'mismatch' END
        WHEN rk = 'sentinel' OR sk = 'sentinel' THEN 'mismatch'
-       WHEN abs(rv - sv) <= (SELECT t FROM tol) THEN 'match' ELSE 'mismatch' END AS status
+       WHEN abs(rv - sv) <= (SELECT max(t) FROM tol WHERE tol.kpi = w.kpi) THEN 'match' ELSE 'mismatch' END AS status
 FROM w

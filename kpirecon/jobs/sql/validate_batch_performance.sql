@@ -3,5 +3,5 @@ r AS (SELECT kpi, period, scope, category, horizon, raw FROM s
       WHERE source = 'scorecard' AND kpi = 'batch_performance' AND period = '202410'),
 src AS ({job:batch_performance}),
 c AS (SELECT 'batch_performance' AS kpi, '202410' AS period, '' AS scope, category, horizon, raw AS raw FROM src),
-tol AS (SELECT coalesce((SELECT max(tolerance) FROM kpi_specs WHERE kpi = 'batch_performance' AND period = '202410'), 0.5) AS t),
+tol AS (SELECT 'batch_performance' AS kpi, coalesce((SELECT max(tolerance) FROM kpi_specs WHERE kpi = 'batch_performance' AND period = '202410'), 0.5) AS t),
 {judge}
