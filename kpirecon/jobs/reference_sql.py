@@ -34,6 +34,7 @@ def reference_sql(job: str) -> str:
         "{latest_captures}": lambda: _fragment("latest_captures"),
         "{judge}": lambda: _fragment("judge"),
         "{safety_values}": lambda: _fragment("safety_values"),
+        "{scoped_safety}": lambda: _fragment("scoped_safety"),
         "{launch_rows}": lambda: _fragment("launch_rows"),
         "{brand_rows_monthly}": lambda: _brand_rows("fm", "true"),
         "{brand_rows_ytd}": lambda: _brand_rows("'202410'", "plan_date >= DATE '2024-01-01'"),
