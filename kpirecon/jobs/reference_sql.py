@@ -36,6 +36,7 @@ def reference_sql(job: str) -> str:
         "{safety_values}": lambda: _fragment("safety_values"),
         "{scoped_safety}": lambda: _fragment("scoped_safety"),
         "{launch_rows}": lambda: _fragment("launch_rows"),
+        "{launch_rows_through_2024_11}": lambda: _fragment("launch_rows").replace("DATE '2024-11-01'", "DATE '2024-12-01'"),
         "{brand_rows_monthly}": lambda: _brand_rows("fm", "true"),
         "{brand_rows_ytd}": lambda: _brand_rows("'202410'", "plan_date >= DATE '2024-01-01'"),
     }
