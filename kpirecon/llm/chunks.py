@@ -20,6 +20,9 @@ CHUNK_BYTES = 8_000_000
 # A missing document id sorts after all others.
 NO_ID = 2**63 - 1
 
+_AS_SQL = {pa.int32(): "int", pa.int64(): "long", pa.float64(): "double", pa.bool_(): "boolean", pa.binary(): "binary",
+           pa.string(): "string", pa.list_(pa.string()): "array<string>"}
+
 
 def count_chunks(texts: DataFrame, text: str = "text", size: int = CHUNK_BYTES) -> int:
     """Chunks of about ``size`` bytes that the texts fill, one at least."""
@@ -48,11 +51,16 @@ def sizes(messages: pa.Table, name: str, width: int = 8) -> np.ndarray:
     return np.array([len(x or b"") // width for x in messages.column(name).to_pylist()], np.int64)
 
 
-def by_shard(shard: np.ndarray, n: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+def by_shard(shard: np.ndarray, n: int, keep_empty: bool = False) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """An order that puts the values of a shard side by side, and (shard, from, to) of each."""
     order = np.argsort(shard, kind="stable")
     ends = np.searchsorted(shard[order], np.arange(n + 1))
-    return order, [(k, a, b) for k, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())) if b > a]
+    return order, [(k, a, b) for k, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())) if b > a or keep_empty]
+
+
+def spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """start[0], start[0] + 1, ... for size[0] places, then from start[1] on, and so forth."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
 def look_up(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +71,11 @@ def look_up(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, known[at] == keys
 
 
+def ddl(schema: pa.Schema) -> str:
+    """The schema as Spark names it."""
+    return ", ".join(f"{f.name} {_AS_SQL[f.type]}" for f in schema)
+
+
 def table(schema: pa.Schema, rows: Iterable[tuple]) -> pa.Table:
     columns = list(zip(*rows)) or [[] for _ in schema]
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)

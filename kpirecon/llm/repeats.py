@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpirecon.llm.chunks import by_shard, chunk_of, count_chunks, ids_of, look_up, sizes, table, unpack
+from kpirecon.llm.chunks import by_shard, chunk_of, count_chunks, ddl, ids_of, look_up, sizes, spread, table, unpack
 from kpirecon.llm.fm_index import FMIndex
 from kpirecon.llm.words import Words, blocks, mix, split_words, windows
 from kpirecon.sources.tables import read_table
@@ -50,11 +50,6 @@ _PASSAGES = pa.schema([("shard", pa.int32()), ("chunk", pa.int32()), ("words", p
                        ("first", pa.binary()), ("shared", pa.binary())])
 _FOUND = pa.schema([("chunk", pa.int32()), ("windows", pa.binary()), ("first", pa.binary())])
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
-_AS_SQL = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary", pa.string(): "string"}
-
-
-def _ddl(schema: pa.Schema) -> str:
-    return ", ".join(f"{f.name} {_AS_SQL[f.type]}" for f in schema)
 
 
 def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +132,7 @@ def _send_passages(docs: pa.Table, answers: pa.Table, length: int, n: int) -> pa
         first = np.flatnonzero(new)
         size = np.diff(np.append(first, len(at))) + length - 1
         start, doc = at[first], ids_of(block.column("doc_id"))[words.doc[at[first]]]
-        flat = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+        flat = spread(start, size)
         content = _content(words.ids[flat], size)
         shard = np.where(single[first], content, mix(anchor[first])) % np.uint64(n)
         parts.append((words.ids[flat], size, doc, content, shard))
@@ -151,16 +146,11 @@ def _send_passages(docs: pa.Table, answers: pa.Table, length: int, n: int) -> pa
     rows = []
     for k, a, b in groups:
         own = kept[a:b]
-        rows.append((k, chunk, flat[_spread(begins[own], size[own])].tobytes(), size[own].astype(np.uint8).tobytes() if length + _MOST_WINDOWS < 256
+        rows.append((k, chunk, flat[spread(begins[own], size[own])].tobytes(), size[own].astype(np.uint8).tobytes() if length + _MOST_WINDOWS < 256
                      else size[own].astype(np.uint32).tobytes(), doc[own].tobytes(), shared[a:b].tobytes()))
     return table(_PASSAGES, rows)
 
 
-def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """start[0], start[0] + 1, ... for size[0] places, then from start[1] on, and so forth."""
-    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-
-
 def _content(flat: np.ndarray, size: np.ndarray) -> np.ndarray:
     """64-bit id of each passage's words."""
     if not len(size):
@@ -183,18 +173,18 @@ def _first_holders(messages: pa.Table, length: int) -> pa.Table:
     length_of = size[one]
     start = np.cumsum(length_of + 1) - length_of - 1
     text = np.zeros(int((length_of + 1).sum()), np.int64)
-    text[_spread(start, length_of)] = number[_spread(begins[one], length_of)]
+    text[spread(start, length_of)] = number[spread(begins[one], length_of)]
     index = FMIndex(text, length)
     found = index.stream(text, start, length_of, length)
 
     # Every window of every message, with the suffix that stands for its words.
     n_windows = size - length + 1
-    suffix = found[_spread(start[copy_of], n_windows)]
+    suffix = found[spread(start[copy_of], n_windows)]
     holder = np.repeat(doc, n_windows)
     first = np.full(len(text), np.iinfo(np.int64).max, np.int64)
     np.minimum.at(first, suffix, holder)
     wanted = (first[suffix] < holder) | np.repeat(shared, n_windows)
-    place = _spread(begins, n_windows)[wanted]
+    place = spread(begins, n_windows)[wanted]
     names = np.zeros(len(place), np.uint64)
     for k in range(length):
         names = names * np.uint64(0xD6E8FEB86659FD93) + flat[place + k]
@@ -243,7 +233,7 @@ def _join(words: Words, kept: np.ndarray, n_docs: int) -> pa.Array:
     last = np.ones(len(doc), bool)
     last[:-1] = doc[1:] != doc[:-1]
     size = size + ~last
-    data = np.append(words.data, np.uint8(0x20))[_spread(start, size)] if len(size) else np.zeros(0, np.uint8)
+    data = np.append(words.data, np.uint8(0x20))[spread(start, size)] if len(size) else np.zeros(0, np.uint8)
     data[(np.cumsum(size) - 1)[~last]] = 0x20
     offsets = np.concatenate([[0], np.cumsum(np.bincount(doc, size, n_docs).astype(np.int64))]).astype(np.int32)
     return pa.StringArray.from_buffers(n_docs, pa.py_buffer(offsets), pa.py_buffer(data))
@@ -259,14 +249,14 @@ def drop_repeated_passages(documents: DataFrame, length: int = 13) -> DataFrame:
     n = count_chunks(texts)
     docs = texts.select(chunk_of("doc_id", n).alias("chunk"), "doc_id", "text").groupBy("chunk")
     repeated = (
-        docs.applyInArrow(lambda t: _name_anchors(t, length, n), _ddl(_TO_SHARDS))
-        .groupBy("shard").applyInArrow(_repeated_anchors, _ddl(_TO_CHUNKS))
+        docs.applyInArrow(lambda t: _name_anchors(t, length, n), ddl(_TO_SHARDS))
+        .groupBy("shard").applyInArrow(_repeated_anchors, ddl(_TO_CHUNKS))
     )
     found = (
-        docs.cogroup(repeated.groupBy("chunk")).applyInArrow(lambda t, a: _send_passages(t, a, length, n), _ddl(_PASSAGES))
-        .groupBy("shard").applyInArrow(lambda m: _first_holders(m, length), _ddl(_FOUND))
+        docs.cogroup(repeated.groupBy("chunk")).applyInArrow(lambda t, a: _send_passages(t, a, length, n), ddl(_PASSAGES))
+        .groupBy("shard").applyInArrow(lambda m: _first_holders(m, length), ddl(_FOUND))
     )
-    return docs.cogroup(found.groupBy("chunk")).applyInArrow(lambda t, a: _keep_rest(t, a, length), _ddl(_KEPT))
+    return docs.cogroup(found.groupBy("chunk")).applyInArrow(lambda t, a: _keep_rest(t, a, length), ddl(_KEPT))
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
