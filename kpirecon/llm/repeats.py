@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from kpirecon.llm.chunks import by_shard, chunk_of, count_chunks, ddl, ids_of, look_up, sizes, spread, table, unpack
 from kpirecon.llm.fm_index import FMIndex
-from kpirecon.llm.words import Words, blocks, mix, split_words, windows
+from kpirecon.llm.words import Words, blocks, mix, sequence_ids, split_words, windows
 from kpirecon.sources.tables import read_table
 
 # Words in the runs that anchors are chosen from.
@@ -133,7 +133,7 @@ def _send_passages(docs: pa.Table, answers: pa.Table, length: int, n: int) -> pa
         size = np.diff(np.append(first, len(at))) + length - 1
         start, doc = at[first], ids_of(block.column("doc_id"))[words.doc[at[first]]]
         flat = spread(start, size)
-        content = _content(words.ids[flat], size)
+        content = sequence_ids(words.ids[flat], size)
         shard = np.where(single[first], content, mix(anchor[first])) % np.uint64(n)
         parts.append((words.ids[flat], size, doc, content, shard))
     if not parts:
@@ -151,15 +151,6 @@ def _send_passages(docs: pa.Table, answers: pa.Table, length: int, n: int) -> pa
     return table(_PASSAGES, rows)
 
 
-def _content(flat: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """64-bit id of each passage's words."""
-    if not len(size):
-        return np.zeros(0, np.uint64)
-    begins = np.cumsum(size) - size
-    place = np.arange(len(flat)) - np.repeat(begins, size)
-    return mix(np.add.reduceat(mix(flat + place.astype(np.uint64)), begins) + size.astype(np.uint64))
-
-
 def _first_holders(messages: pa.Table, length: int) -> pa.Table:
     """Index the passages of a shard, stream them through the index and tell
     each chunk the first document of its windows that another one holds."""
@@ -167,7 +158,7 @@ def _first_holders(messages: pa.Table, length: int) -> pa.Table:
     size = unpack(messages, "lengths", np.uint8 if length + _MOST_WINDOWS < 256 else np.uint32).astype(np.int64)
     shared = unpack(messages, "shared", bool)
     begins = np.cumsum(size) - size
-    _, one, copy_of = np.unique(_content(flat, size), return_index=True, return_inverse=True)
+    _, one, copy_of = np.unique(sequence_ids(flat, size), return_index=True, return_inverse=True)
     # The index holds each distinct passage once, with a separator after it.
     number = np.unique(flat, return_inverse=True)[1] + 1
     length_of = size[one]

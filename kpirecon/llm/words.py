@@ -17,6 +17,10 @@ import pyarrow as pa
 # Bytes of text worked on at once; bounds a task's memory at about 40 times this.
 BLOCK_BYTES = 2_000_000
 
+# Shingle hashes have 48 bits, so that a row number fits beside one.
+SHINGLE_BITS = 48
+_MOST_ROWS = 1 << (64 - SHINGLE_BITS)
+
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 # Words split at white space: [^\x20\x09-\x0D]+
@@ -107,3 +111,42 @@ def windows(ids: np.ndarray, length: int) -> np.ndarray:
     for k in range(length):
         out = out * np.uint64(0xD6E8FEB86659FD93) + ids[k : k + n]
     return mix(out)
+
+
+def sequence_ids(flat: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """64-bit id of each of the word sequences that stand in ``flat`` one after the other."""
+    if not len(size):
+        return np.zeros(0, np.uint64)
+    begins = np.cumsum(size) - size
+    place = np.arange(len(flat)) - np.repeat(begins, size)
+    return mix(np.add.reduceat(mix(flat + place.astype(np.uint64)), begins) + size.astype(np.uint64))
+
+
+def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of each text in ascending order, how many there
+    are, and a 64-bit id of each set."""
+    words = split_words(texts, lower=True)
+    count = np.diff(words.bounds)
+    n = max(0, len(words.ids) - length + 1)
+    inside = np.flatnonzero(words.doc[:n] == words.doc[length - 1 :]) if n else np.zeros(0, np.int64)
+    short = np.flatnonzero((count > 0) & (count < length))
+    whole = sequence_ids(words.ids[spread(words.bounds[short], count[short])], count[short])
+    doc = np.concatenate([words.doc[inside], short]).astype(np.uint64)
+    shingles = np.concatenate([windows(words.ids, length)[inside], whole])
+    rest = np.uint64(64 - SHINGLE_BITS)
+    keys = np.unique((doc << np.uint64(SHINGLE_BITS)) | (shingles >> rest))
+    size = np.bincount((keys >> np.uint64(SHINGLE_BITS)).astype(np.int64), minlength=len(texts))
+    shingles = keys & np.uint64((1 << SHINGLE_BITS) - 1)
+    ids = np.zeros(len(texts), np.uint64)
+    filled = np.flatnonzero(size)
+    if len(filled):
+        starts = (np.cumsum(size) - size)[filled]
+        ids[filled] = mix(np.add.reduceat(mix(shingles), starts) + size[filled].astype(np.uint64))
+    return shingles, size, ids
+
+
+def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of no more rows than ``shingle_sets`` takes."""
+    for block in blocks(batches):
+        for row in range(0, block.num_rows, _MOST_ROWS):
+            yield block.slice(row, _MOST_ROWS)
