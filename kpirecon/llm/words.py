@@ -14,6 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from kpirecon.llm.chunks import spread
+
 # Bytes of text worked on at once; bounds a task's memory at about 40 times this.
 BLOCK_BYTES = 2_000_000
 
