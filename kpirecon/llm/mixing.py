@@ -34,8 +34,10 @@ WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 _BLOCK_DOCUMENTS = 2000
 _SETTLED = 1e-9
-# One in so many documents of a source's first block is settled last.
+# One in so many documents of a source's first block is settled last; every
+# other one if there are few.
 _KEPT_BACK = 6
+_FEW = 100
 _BACK = -1
 
 _UNITS = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("size", pa.int64()), ("block", pa.int64()), ("share", pa.float64())])
@@ -109,6 +111,10 @@ def even_out(size: list[int], words: float) -> list[float]:
     for own in size:
         taken.append(1.0 if own <= words else 0.0)
         words -= own * taken[-1]
+    # One more, if that misses by less.
+    nearest = min((k for k, x in enumerate(taken) if not x), key=lambda k: abs(size[k] - words), default=None)
+    if nearest is not None and abs(size[nearest] - words) < words:
+        taken[nearest] = 1.0
     return taken
 
 
@@ -117,7 +123,7 @@ def _settle_block(units: pa.Table) -> pa.Table:
     units = units.sort_by([("size", "descending"), ("doc_id", "ascending")])
     size, share = units.column("size").to_pylist(), units.column("share").to_pylist()
     block = units.column("block")[0].as_py()
-    back = set(range(0, len(size), _KEPT_BACK)) if block == 0 else set()
+    back = set(range(0, len(size), _KEPT_BACK if len(size) > _FEW else 2)) if block == 0 else set()
     rest = [k for k in range(len(size)) if k not in back]
     settled = fly([size[k] for k in rest], [share[k] for k in rest], random.Random(f"{units.column('source')[0]} {block}"))
     for k, x in zip(rest, settled):
