@@ -123,6 +123,18 @@ def _sketch_words(shingles: np.ndarray, size: np.ndarray, parts: int, spare: int
     return np.concatenate(words), np.concatenate(owners)
 
 
+def _pack(shingles: np.ndarray) -> bytes:
+    """Shingle hashes without their two empty bytes."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : SHINGLE_BITS // 8].tobytes()
+
+
+def _unpack(messages: pa.Table, name: str) -> np.ndarray:
+    packed = unpack(messages, name, np.uint8).reshape(-1, SHINGLE_BITS // 8)
+    out = np.zeros((len(packed), 8), np.uint8)
+    out[:, : SHINGLE_BITS // 8] = packed
+    return out.view("<u8").ravel()
+
+
 def _share_words(docs: pa.Table, owned: pa.Table, length: int, bands: Bands, n: int) -> pa.Table:
     if not docs.num_rows or not owned.num_rows:
         return _SHARED.empty_table()
@@ -141,14 +153,17 @@ def _share_words(docs: pa.Table, owned: pa.Table, length: int, bands: Bands, n:
             levels.append(np.full(len(word), level, np.uint8))
     words, places, levels = map(np.concatenate, (words, places, levels))
     order, groups = by_shard((words >> np.uint64(32)) % np.uint64(n), n)
-    words, places, levels = words[order].astype(np.uint32), places[order].astype(np.uint32), levels[order]
+    # Few chunks hold more sets than two bytes can number.
+    kind = np.uint16 if len(ids) <= 1 << 16 else np.uint32
+    words, places, levels = words[order].astype(np.uint32), places[order].astype(kind), levels[order]
     return table(_SHARED, ((k, chunk, words[a:b].tobytes(), places[a:b].tobytes(), levels[a:b].tobytes()) for k, a, b in groups))
 
 
 def _name_homes(messages: pa.Table, bands: Bands) -> pa.Table:
     words, levels = unpack(messages, "words", np.uint32), unpack(messages, "levels", np.uint8)
-    chunk = np.repeat(messages.column("chunk").to_numpy(), [len(x) // 4 for x in messages.column("places").to_pylist()]).astype(np.uint64)
-    holder = (chunk << np.uint64(32)) | unpack(messages, "places", np.uint32)
+    places = [np.frombuffer(x, f"u{len(x) // len(y)}").astype(np.uint64) for x, y in zip(*(messages.column(c).to_pylist() for c in ("places", "levels")))]
+    chunk = np.repeat(messages.column("chunk").to_numpy(), [len(x) for x in places]).astype(np.uint64)
+    holder = (chunk << np.uint64(32)) | np.concatenate(places)
     order = np.argsort((words.astype(np.uint64) << np.uint64(8)) | levels, kind="stable")
     words, levels, holder = words[order], levels[order], holder[order]
     new = np.ones(len(words), bool)
@@ -183,7 +198,7 @@ def _send_sets(docs: pa.Table, answers: pa.Table, length: int, n: int) -> pa.Tab
     order, groups = by_shard(home % np.uint64(n), n)
     home, place = home[order], place[order]
     return table(_SENT, (
-        (k, home[a:b].tobytes(), ids[place[a:b]].tobytes(), size[place[a:b]].tobytes(), shingles[spread(start[place[a:b]], size[place[a:b]])].tobytes())
+        (k, home[a:b].tobytes(), ids[place[a:b]].tobytes(), size[place[a:b]].tobytes(), _pack(shingles[spread(start[place[a:b]], size[place[a:b]])]))
         for k, a, b in groups))
 
 
@@ -225,7 +240,8 @@ def linked_groups(shingles: np.ndarray, size: np.ndarray, percent: int) -> np.nd
 
 
 def _link_sets(sent: pa.Table, percent: int) -> pa.Table:
-    homes, ids, size, shingles = (unpack(sent, c, k) for c, k in (("homes", np.uint64), ("sets", np.int64), ("sizes", np.int64), ("shingles", np.uint64)))
+    homes, ids, size = (unpack(sent, c, k) for c, k in (("homes", np.uint64), ("sets", np.int64), ("sizes", np.int64)))
+    shingles = _unpack(sent, "shingles")
     start = np.cumsum(size) - size
     order = np.argsort(homes, kind="stable")
     cuts = np.flatnonzero(np.diff(homes[order])) + 1
