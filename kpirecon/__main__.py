@@ -11,6 +11,7 @@ are shown.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from kpirecon.jobs import checks, launch, safety, scorecard, supply
@@ -28,6 +29,26 @@ def job_table() -> dict:
     return jobs
 
 
+def typed(job, params: dict[str, str]) -> dict:
+    """Parameter texts as the kinds of values that ``job`` takes by default:
+    true or false, numbers, and lists separated by commas."""
+    known = inspect.signature(job).parameters
+    out = {}
+    for name, text in params.items():
+        default = known[name].default if name in known else None
+        if isinstance(default, bool):
+            if text.lower() not in ("true", "false"):
+                raise ValueError(f"{name} is true or false, not {text!r}")
+            out[name] = text.lower() == "true"
+        elif isinstance(default, int | float):
+            out[name] = type(default)(text)
+        elif isinstance(default, list | tuple) or (name in known and "list[" in str(known[name].annotation)):
+            out[name] = text.split(",")
+        else:
+            out[name] = text
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m kpirecon", description=__doc__.splitlines()[0])
     parser.add_argument("job")
@@ -40,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     jobs = job_table()
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; known: {', '.join(sorted(jobs))}")
-    params = dict(p.split("=", 1) for p in args.params)
+    params = typed(jobs[args.job], dict(p.split("=", 1) for p in args.params))
     spark = build_session(args.master) if args.master else build_session()
     df = jobs[args.job](spark, args.base_dir, **params)
     if args.out:

@@ -33,7 +33,7 @@ def month_from_label(label: Column) -> Column:
 
     Any other shape, white space included, gives NULL.
     """
-    pattern = r"^([A-Za-z]+)-([0-9]{4})$"
+    pattern = r"^([A-Za-z]+)-([0-9]{4})\z"
     ok = label.rlike(pattern)
     month = month_number(F.regexp_extract(label, pattern, 1))
     year = F.regexp_extract(label, pattern, 2).cast("int")
@@ -46,7 +46,7 @@ def month_from_name_and_year(month_name: Column, year_text: Column) -> Column:
     year4 = F.substring(year_text, 1, 4)
     month = month_number(month_name)
     return F.when(
-        year4.rlike("^[0-9]{4}$") & month_name.rlike("^[A-Za-z]+$") & month.isNotNull(),
+        year4.rlike(r"^[0-9]{4}\z") & month_name.rlike(r"^[A-Za-z]+\z") & month.isNotNull(),
         F.make_date(year4.cast("int"), month, F.lit(1)),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Score texts a scorecard shows in place of a number.
 SENTINELS = ["TBD", "NA", "No Data", "N/A"]
 
-_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def number_text(raw: Column) -> Column:
@@ -27,10 +27,10 @@ def score_kind(raw: Column) -> Column:
 
 
 def score_value(raw: Column) -> Column:
-    """The numeric value of a number score as decimal(18,6), else NULL."""
+    """The numeric value of a number score as decimal(38,6), else NULL."""
     text = number_text(raw)
     return F.when(
-        ~raw.isin(*SENTINELS) & text.rlike(_NUMERAL), text.try_cast("decimal(18,6)")
+        ~raw.isin(*SENTINELS) & text.rlike(_NUMERAL), text.try_cast("decimal(38,6)")
     )
 
 

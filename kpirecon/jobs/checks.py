@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from kpirecon.functions.months import check_period, period_start
 from kpirecon.operators.captures import materialized_scores
@@ -13,20 +12,19 @@ from kpirecon.plans import launches as L
 from kpirecon.plans import validation as V
 from kpirecon.sources.tables import Extracts
 from kpirecon.session import reliable_checkpoint, work_path
-from kpirecon.sources.sinks import read_partitioned, write_partitions
+from kpirecon.sources.sinks import completed, mark_completed, read_partitioned, write_partitions
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> V.KpiInputs:
     return V.KpiInputs.from_folder(spark, base_dir)
 
 
-def validate_all_kpis(spark: SparkSession, base_dir: str, period: str = "202410") -> DataFrame:
+def validate_all_kpis(spark: SparkSession, base_dir: str, period: str = "202410",
+                      out_dir: str | None = None) -> DataFrame:
     """Every enabled KPI check of the period, recomputed, aligned with the
-    scorecard and judged with the spec's tolerance."""
-    check_period(period)
-    inputs = _inputs(spark, base_dir)
-    comparison, _ = V.reconcile(inputs, V.enabled_checks(inputs.specs, [period]))
-    return comparison
+    scorecard, judged with the spec's tolerance and stored in the report table."""
+    report = report_table_sink(spark, base_dir, period, out_dir)
+    return report.filter(F.col("record_type") == "comparison").select(*V.COMPARISON_COLUMNS)
 
 
 def _validate_one(spark: SparkSession, base_dir: str, kpis: list[str], period: str,
@@ -115,21 +113,13 @@ def report_table_sink(spark: SparkSession, base_dir: str, period: str = "202410"
     flat = V.enabled_checks(inputs.specs, [period], flat_only=True)
     drift_rows = V.drift(flat, V.reported_scores(scores, flat), source)
     path = out_dir or work_path(spark, "kpi_report_table", base_dir)
-    rows = V.report_rows(comparison, drift_rows)
-    write_partitions(rows, path, ["kpi", "period"])
+    rows = reliable_checkpoint(V.report_rows(comparison, drift_rows))
     written = checks.select("kpi", "period").distinct()
+    write_partitions(rows, path, ["kpi", "period"], covered=written)
     stored = read_partitioned(spark, path, V.REPORT_SCHEMA).join(written, on=["kpi", "period"], how="left_semi")
     return stored.select(*V.REPORT_COLUMNS)
 
 
-def _written_periods(spark: SparkSession, path: str) -> set[str]:
-    try:
-        rows = read_partitioned(spark, path, V.REPORT_SCHEMA).select("period").distinct().collect()
-    except AnalysisException:
-        return set()
-    return {r["period"] for r in rows}
-
-
 def kpi_validation_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             chunk_months: int = 12) -> DataFrame:
     """Reconcile every period that has specs, in ascending order, and collect
@@ -137,13 +127,13 @@ def kpi_validation_backfill(spark: SparkSession, base_dir: str, out_dir: str | N
 
     Periods are processed in chunks of ``chunk_months``: each chunk is one
     multi-period job whose partitions commit together, and a restart resumes
-    at the first period not yet written. A period's rows depend only on its
-    own specs and facts.
+    at the first period not recorded as complete. A period's rows depend only
+    on its own specs and facts.
     """
     inputs = _inputs(spark, base_dir)
     path = out_dir or work_path(spark, "kpi_backfill", base_dir)
     periods = sorted(r["period"] for r in inputs.specs.select("period").distinct().collect())
-    done = _written_periods(spark, path)
+    done = completed(spark, path)
     todo = [p for p in periods if p not in done]
     scores = materialized_scores(inputs.captures)
     for i in range(0, len(todo), chunk_months):
@@ -152,6 +142,7 @@ def kpi_validation_backfill(spark: SparkSession, base_dir: str, out_dir: str | N
         comparison, _ = V.reconcile(inputs, checks, scores)
         write_partitions(V.report_rows(comparison, spark.createDataFrame(
             [], "kpi string, period string, category string, drift string")), path, ["kpi", "period"])
+        mark_completed(spark, path, chunk)
     stored = read_partitioned(spark, path, V.REPORT_SCHEMA).filter(F.col("record_type") == "comparison")
     return stored.select(*V.COMPARISON_COLUMNS)
 

@@ -15,7 +15,7 @@ from kpirecon.plans import launches as L
 from kpirecon.plans import publish as P
 from kpirecon.plans.current_state import current_state, merge_latest
 from kpirecon.session import reliable_checkpoint, work_path
-from kpirecon.sources.sinks import read_partitioned, replace_partition, write_partitions
+from kpirecon.sources.sinks import completed, mark_completed, read_partitioned, replace_partition, write_partitions
 from kpirecon.sources.tables import SCHEMAS, Extracts
 
 DEFAULT_AS_OF = L.DEFAULT_AS_OF
@@ -186,5 +186,7 @@ def otl_backfill_history(spark: SparkSession, base_dir: str, first_day=_dt.date(
     written once into the trend history table, which is returned."""
     path = out_dir or work_path(spark, "worldwide_trend_history", base_dir)
     rows = P.backfill_worldwide_trend(_launches(spark, base_dir), _calendar(spark, base_dir), first_day, last_day)
-    write_partitions(rows.withColumn("period", F.col("fiscal_month")), path, ["period"])
+    new = reliable_checkpoint(rows.withColumn("period", F.col("fiscal_month")).filter(~F.col("period").isin(*completed(spark, path), "")))
+    write_partitions(new, path, ["period"])
+    mark_completed(spark, path, sorted(r["period"] for r in new.select("period").distinct().collect()))
     return read_partitioned(spark, path, P.TREND_SCHEMA).drop("period")

@@ -144,29 +144,27 @@ def flatten_payloads(latest: DataFrame) -> DataFrame:
 
     The key splits at its first colon into scope and KPI. A list in place of
     the category map gives one ``L2 Not Available`` category. Text that is
-    not a JSON object gives no rows. Repeated JSON keys keep their last value.
+    not one JSON object gives no rows, and a category without a list gives none.
+    Repeated JSON keys keep their last value.
     """
-    latest.sparkSession.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    # Inside a list, text after the object makes the whole list invalid.
+    read = "from_json(concat('[', {0}, ']'), 'array<map<string,string>>')"
+    last = "filter({0}, (e, i) -> NOT exists(slice({0}, i + 2, size({0})), x -> x.key = e.key))"
     payloads = latest.filter(F.col("widget") == "payload").select(
         "capture_id", "captured_at", "source", "period",
-        F.explode(F.from_json("content", "map<string,string>")).alias("key", "val"),
-    )
-    entries = f"""CASE
-        WHEN startswith(val, '{{') THEN transform(
-            map_entries(from_json(val, 'map<string,array<string>>')),
-            e -> named_struct('category', e.key, 'ytd', get(e.value, 0), 'mtd', get(e.value, 1)))
-        WHEN startswith(val, '[') THEN array(named_struct(
-            'category', '{NOT_AVAILABLE}',
-            'ytd', get(from_json(val, 'array<string>'), 0),
-            'mtd', get(from_json(val, 'array<string>'), 1)))
-        END"""
+        F.expr(f"CASE WHEN size({read.format('content')}) = 1 THEN map_entries({read.format('content')}[0]) END").alias("keys"),
+    ).select("capture_id", "captured_at", "source", "period", F.expr(f"inline({last.format('keys')})").alias("key", "val"))
+    pair = "named_struct('category', {0}, 'ytd', get(from_json({1}, 'array<string>'), 0), 'mtd', get(from_json({1}, 'array<string>'), 1))"
     parts = F.split("key", ":", 2)
     keyed = payloads.select(
         "capture_id", "captured_at", "source", "period", "val",
         F.get(parts, 0).alias("scope"),
         F.get(parts, 1).alias("kpi"),
-    ).withColumn("entries", F.coalesce(F.expr(entries), F.expr("array()").cast(
-        "array<struct<category:string,ytd:string,mtd:string>>")))
+        F.expr("CASE WHEN startswith(val, '{') THEN map_entries(from_json(val, 'map<string,string>')) END").alias("sets"),
+    ).withColumn("entries", F.coalesce(F.expr(f"""CASE
+        WHEN sets IS NOT NULL THEN transform(filter({last.format("sets")}, e -> startswith(e.value, '[')), e -> {pair.format("e.key", "e.value")})
+        WHEN startswith(val, '[') THEN array({pair.format(f"'{NOT_AVAILABLE}'", "val")})
+        END"""), F.expr("array()").cast("array<struct<category:string,ytd:string,mtd:string>>")))
     return _horizon_rows(keyed, "entries")
 
 

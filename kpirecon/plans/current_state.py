@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 
 from kpirecon.operators.revisions import latest_per_key
 from kpirecon.session import bounded_broadcast, reliable_checkpoint
-from kpirecon.sources.sinks import write_partitions
+from kpirecon.sources.sinks import completed, mark_completed, write_partitions
 
 BUCKET = "bucket"
 
@@ -40,7 +40,13 @@ def read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 def merge_latest(spark: SparkSession, incoming: DataFrame, path: str, key: str, order: list[Column],
                  buckets: int = 64) -> None:
     """Merge ``incoming`` into the state table at ``path``, keeping per
-    ``key`` the row that sorts first by ``order``."""
+    ``key`` the row that sorts first by ``order``. ``buckets`` counts for a new
+    table; later merges use the number recorded with it."""
+    known = completed(spark, path)
+    if known:
+        buckets = int(min(known, key=int))
+    else:
+        mark_completed(spark, path, [str(buckets)])
     rows = incoming.withColumn(BUCKET, bucket_of(F.col(key), buckets))
     state = read_state(spark, path, incoming.schema)
     if state is not None:

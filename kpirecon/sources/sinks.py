@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,8 +20,9 @@ NO_TEXT_NULL = "\u0000"
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
-                     max_records_per_file: int = 5_000_000) -> None:
-    """Replace exactly the partitions ``df`` holds rows for; other partitions
+                     max_records_per_file: int = 5_000_000, covered: DataFrame | None = None) -> None:
+    """Replace the partitions ``df`` holds rows for, and clear those of
+    ``covered`` (distinct partition values) it has none for; other partitions
     of the table stay as they are (dynamic partition overwrite).
 
     Rows are hash-partitioned by the partition columns into the session's
@@ -39,6 +41,26 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+    if covered is not None:
+        empty = df.drop(*partition_cols).limit(0)
+        for row in covered.join(df.select(*partition_cols), partition_cols, "left_anti").collect():
+            empty.write.mode("overwrite").parquet(os.path.join(path, *(f"{c}={row[c]}" for c in partition_cols)))
+
+
+def completed(spark: SparkSession, path: str) -> set[str]:
+    """Values recorded by ``mark_completed`` for the table at ``path``."""
+    try:
+        return {r["value"] for r in spark.read.schema("value string").parquet(f"{path}-completed").collect()}
+    except AnalysisException:
+        return set()
+
+
+def mark_completed(spark: SparkSession, path: str, values: list[str]) -> None:
+    """Record, after all their rows are written, that ``values`` (periods) of
+    the table at ``path`` are complete. A run that stops before leaves no
+    record, so the next one writes them again."""
+    if values:
+        spark.createDataFrame([(v,) for v in values], "value string").coalesce(1).write.mode("append").parquet(f"{path}-completed")
 
 
 def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
@@ -62,6 +84,8 @@ def write_report_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-
         upper.write.mode("overwrite")
         .option("header", True)
         .option("timestampFormat", timestamp_format)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -22,14 +22,13 @@ from pyspark.errors import AnalysisException
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files in ``folder`` under a declared
-    schema, optionally only files matching ``glob``."""
+    """A streaming read of the Parquet tables in ``folder`` under a declared
+    schema, optionally only those matching ``glob``. A table is one file or a
+    folder of part files."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, glob) if glob else folder)
 
 
 def run_partials(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], out_path: str,
