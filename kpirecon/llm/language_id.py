@@ -150,7 +150,8 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     rarity = np.log((1 + counted.column("texts")[0].as_py()) / (1 + unpack(counted, "counts", np.int64))) + 1
 
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n_texts"))
-    sample = labelled.join(sizes, "lang").filter(F.pmod(F.xxhash64("doc_id"), "n_texts") < per_language)
+    # One row for each language: small enough to go to every task.
+    sample = labelled.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("doc_id"), "n_texts") < per_language)
     sample = sample.select("lang", "text").mapInArrow(_examples, ddl(_EXAMPLES)).toArrow()
     # Tasks may end in any order; the same order each time gives the same model.
     rows = sorted(zip(*(sample.column(c).to_pylist() for c in _EXAMPLES.names)))
