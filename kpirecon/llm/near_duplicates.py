@@ -16,9 +16,9 @@ The join finds every pair above the threshold, not most of them:
 4. Links are traced from set to set. A set is only compared with those not yet
    reached, so a group of copies costs about one comparison for each.
 
-Parts without shingles share nothing. A set with more of those than the number
-of parts allows for is dealt out again with other hashes; so is every set that
-could need it to meet this one.
+Parts without shingles share nothing. A set that fills too few parts is dealt
+out again with other hashes. Two such sets meet there, all others in the first
+sketch.
 
 Defined results: a document without words, or without text, has no shingles and
 is linked with nothing. Rows that repeat a document id are separate rows with
@@ -44,6 +44,10 @@ from kpirecon.sources.tables import read_table
 # Shingles of all sets that meet in one tile of a home.
 TILE_SHINGLES = 4_000_000
 
+# The largest sets of a size band against those of the band below. Wider bands
+# need fewer second sketches, narrower ones put more shingles into each part.
+BAND_WIDTH = 1.4
+
 _SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
 _SHARED = pa.schema([("shard", pa.int32()), ("chunk", pa.int32()), ("words", pa.binary()), ("places", pa.binary()), ("levels", pa.binary())])
 _HOMES = pa.schema([("chunk", pa.int32()), ("places", pa.binary()), ("homes", pa.binary())])
@@ -68,38 +72,51 @@ def _chunk_sets(docs: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 class Bands:
-    """Size bands and how many parts their sketches have.
+    """Size bands, each with sketches of its own.
 
     Similar sets are in one band or in neighbouring ones. A set has a sketch
-    for its own band and one for the next.
+    for its own band, and one for the next if that can hold a partner.
     """
 
     def __init__(self, percent: int):
         # Below, sets would have too few shingles to fill the parts they need.
         if not 80 <= percent <= 100:
             raise ValueError("the similarity is a percentage from 80 to 100")
-        self.step = 100 / percent * 1.003
-        self.share = (100 - percent) / (100 + percent)
+        self.percent = percent
+        tops = [1]
+        while tops[-1] < 1 << 40:
+            tops.append(max(tops[-1] + 1, int(tops[-1] * BAND_WIDTH)))
+        self.tops = np.array(tops)
 
     def of(self, size: np.ndarray) -> np.ndarray:
-        return (np.log(np.maximum(size, 1)) / math.log(self.step)).astype(np.int64)
-
-    def parts(self, band: int) -> tuple[int, int]:
-        """Parts of a sketch, and how many of them may be without shingles."""
-        differ = int(2 * self.step ** (band + 1) * self.share + 1e-6)
-        if not differ:
-            return 0, 0
-        smallest, spare = self.step ** (band - 1), 0
-        while True:
-            parts = differ + 1 + spare
-            empty = parts * math.exp(-smallest / parts)
-            if spare >= int(empty + math.sqrt(empty) / 2):
-                return parts, spare
-            spare += 1
-
-
-def _sketch_words(shingles: np.ndarray, size: np.ndarray, parts: int, spare: int, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all sets' sketches and the set of each."""
+        return np.searchsorted(self.tops, size)
+
+    def reach(self, size: np.ndarray) -> np.ndarray:
+        """The band of the largest sets that can be similar to sets of ``size``."""
+        return self.of(size * 100 // self.percent)
+
+    def differ(self, size: np.ndarray, band: int) -> np.ndarray:
+        """The most shingles in which a set can differ from a similar one, if neither is above the band."""
+        partner = np.minimum(size * 100 // self.percent, self.tops[band])
+        return (size + partner) * (100 - self.percent) // (100 + self.percent)
+
+    def parts(self, band: int) -> int:
+        """Parts of the band's sketches: enough that most sets fill one more than can differ."""
+        top = int(self.tops[band])
+        needed = int(self.differ(np.array(top), band)) + 1
+        parts = needed
+        while parts < top:
+            empty = parts * (1 - 1 / parts) ** top
+            if parts - empty - math.sqrt(empty) / 2 >= needed:
+                break
+            parts += 1 + parts // 100
+        return parts if needed > 1 else 0
+
+
+def _sketch_words(shingles: np.ndarray, size: np.ndarray, differ: np.ndarray, parts: int, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all sets' sketches and the set of each: the first filled
+    parts, one more than can differ. Of two similar sets, the one that stops
+    first has an equal word among its own, and the other has sent that too."""
     words, owners = [], []
     own = np.arange(len(size))
     turn = 0
@@ -110,16 +127,19 @@ def _sketch_words(shingles: np.ndarray, size: np.ndarray, parts: int, spare: int
         new[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
         start = np.flatnonzero(new)
         word = np.bitwise_xor.reduceat(mix(shingles + np.uint64(1)), start)
+        filled = np.bincount(owner[start], minlength=len(own))
+        sent = spread(np.cumsum(filled) - filled, np.minimum(filled, differ + 1))
+        start, word = start[sent], word[sent]
         words.append(mix(word ^ mix(part[start] + np.uint64((band << 40) + (turn << 32) + 1))))
         owners.append(own[owner[start]])
-        again = parts - np.bincount(owner[start], minlength=len(own)) > spare
+        again = filled <= differ
         if not again.any():
             break
         turn += 1
         kept = again[owner]
         shingles = mix(shingles[kept] + np.uint64(turn << 50 & 2**64 - 1)) >> np.uint64(64 - SHINGLE_BITS)
         shingles = shingles[np.lexsort((shingles, owner[kept]))]
-        size, own = size[again], own[again]
+        size, own, differ = size[again], own[again], differ[again]
     return np.concatenate(words), np.concatenate(owners)
 
 
@@ -143,11 +163,12 @@ def _share_words(docs: pa.Table, owned: pa.Table, length: int, bands: Bands, n:
     mine = np.isin(ids, owned.column("set_id").combine_chunks().to_numpy(zero_copy_only=False).view(np.uint64))
     start, band = np.cumsum(size) - size, bands.of(size)
     words, places, levels = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)]
-    for level in range(int(band.max(initial=0)) + 2):
-        parts, spare = bands.parts(level)
-        here = np.flatnonzero(mine & ((band == level) | (band == level - 1)))
+    reach = bands.reach(size)
+    for level in range(int(reach.max(initial=-1)) + 1):
+        parts = bands.parts(level)
+        here = np.flatnonzero(mine & ((band == level) | (reach == level)))
         if parts and len(here):
-            word, owner = _sketch_words(shingles[spread(start[here], size[here])], size[here], parts, spare, level)
+            word, owner = _sketch_words(shingles[spread(start[here], size[here])], size[here], bands.differ(size[here], level), parts, level)
             words.append(word)
             places.append(here[owner])
             levels.append(np.full(len(word), level, np.uint8))
@@ -175,7 +196,7 @@ def _name_homes(messages: pa.Table, bands: Bands) -> pa.Table:
     shared = times > 1
     at = spread(start[shared], times[shared])
     home, holder = np.repeat(first[shared], times[shared]), holder[at]
-    tiles = np.ceil(times * bands.step ** (levels[start] + 1.0) * 2 / TILE_SHINGLES).astype(np.int64)
+    tiles = np.ceil(times * bands.tops[levels[start]] * 2.0 / TILE_SHINGLES).astype(np.int64)
     tiles = np.repeat(np.where(tiles > 1, 1 << np.ceil(np.log2(np.maximum(tiles, 1))).astype(np.int64), 1)[shared], times[shared])
     # Block i of a split home goes to the tiles (i, j) and (j, i) of all blocks j.
     copy = spread(np.zeros(len(tiles), np.int64), tiles)
