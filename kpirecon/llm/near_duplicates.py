@@ -9,8 +9,10 @@ The join finds every pair above the threshold, not most of them:
    symmetric difference. Sets of a size band that are similar enough differ in
    fewer shingles than there are parts, so they share a word. Shards bring
    equal words together.
-3. Sets that share a word meet at the home that the word's first holder names,
-   where their similarity is computed exactly. A similar group names few
+3. Sets that share a word meet at the home that the word's first holder names.
+   Short bit sketches go there first; sets whose sketches differ too much from
+   all others, such as those with only a common passage, go no further. The
+   similarity of the rest is computed exactly. A similar group names few
    different homes. A large home is split into tiles, so that every two blocks
    of its sets meet in one.
 4. Links are traced from set to set. A set is only compared with those not yet
@@ -35,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpirecon.llm.chunks import by_shard, chunk_of, count_chunks, ddl, distinct_pairs, spread, table, unpack
+from kpirecon.llm.chunks import by_shard, chunk_of, count_chunks, ddl, distinct_pairs, sizes, spread, table, unpack
 from kpirecon.llm.components import components
 from kpirecon.llm.storage import stored
 from kpirecon.llm.words import SHINGLE_BITS, mix, row_blocks, shingle_sets
@@ -51,6 +53,7 @@ BAND_WIDTH = 1.4
 _SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
 _SHARED = pa.schema([("shard", pa.int32()), ("chunk", pa.int32()), ("words", pa.binary()), ("places", pa.binary()), ("levels", pa.binary())])
 _HOMES = pa.schema([("chunk", pa.int32()), ("places", pa.binary()), ("homes", pa.binary())])
+_SKETCHES = pa.schema([("shard", pa.int32()), ("chunk", pa.int32()), ("places", pa.binary()), ("homes", pa.binary()), ("sizes", pa.binary()), ("bits", pa.binary())])
 _SENT = pa.schema([("shard", pa.int32()), ("homes", pa.binary()), ("sets", pa.binary()), ("sizes", pa.binary()), ("shingles", pa.binary())])
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -210,6 +213,78 @@ def _name_homes(messages: pa.Table, bands: Bands) -> pa.Table:
     return table(_HOMES, ((int(c), places[a:b].tobytes(), home[a:b].tobytes()) for c, a, b in zip(named, begin, [*begin[1:], len(home)])))
 
 
+def _sketch_width(size: np.ndarray) -> np.ndarray:
+    """Bits of a set's parity sketch: a power of two, at least twice its shingles."""
+    return np.left_shift(1, np.ceil(np.log2(np.maximum(size * 2, 64))).astype(np.int64))
+
+
+def parity_sketches(shingles: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Sketches of all sets side by side, in 64-bit words: a bit tells whether an
+    odd number of shingles fell on it."""
+    width = _sketch_width(size)
+    bit = (shingles & np.repeat(width - 1, size).astype(np.uint64)).astype(np.int64) + np.repeat(np.cumsum(width) - width, size)
+    odd = np.bincount(bit, minlength=int(width.sum())) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<u8")
+
+
+def may_link(bits: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to another one, by their sketches. A shingle
+    that one of two sets lacks flips one bit, so two sets differ in no fewer
+    shingles than their sketches in bits."""
+    width = _sketch_width(size) // 64
+    least = int(width.min())
+    start = np.cumsum(width) - width
+    # Wider sketches are folded to the narrowest, which keeps the bound.
+    sketches = np.zeros((len(size), least), np.uint64)
+    for w in np.unique(width):
+        own = np.flatnonzero(width == w)
+        sketches[own] = np.bitwise_xor.reduce(bits[spread(start[own], width[own])].reshape(len(own), w // least, least), axis=1)
+    near = np.zeros(len(size), bool)
+    for k in range(len(size)):
+        if not near[k]:
+            differ = np.bitwise_count(sketches ^ sketches[k]).sum(axis=1, dtype=np.int64)
+            similar = differ * (100 + percent) <= (size + size[k]) * (100 - percent)
+            similar &= 100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k])
+            if similar.sum() > 1:
+                near |= similar
+    return near
+
+
+def _send_sketches(docs: pa.Table, answers: pa.Table, length: int, n: int) -> pa.Table:
+    if not answers.num_rows:
+        return _SKETCHES.empty_table()
+    chunk = docs.column("chunk")[0].as_py()
+    shingles, size, _ = _chunk_sets(docs, length)
+    home, place = distinct_pairs(unpack(answers, "homes"), unpack(answers, "places", np.uint32))
+    named, of = np.unique(place, return_inverse=True)
+    bits = parity_sketches(shingles[spread((np.cumsum(size) - size)[named], size[named])], size[named])
+    width = _sketch_width(size[named]) // 64
+    start = np.cumsum(width) - width
+    order, groups = by_shard(home % np.uint64(n), n)
+    home, place, of = home[order], place[order], of[order]
+    return table(_SKETCHES, (
+        (k, chunk, place[a:b].tobytes(), home[a:b].tobytes(), size[place[a:b]].tobytes(), bits[spread(start[of[a:b]], width[of[a:b]])].tobytes())
+        for k, a, b in groups))
+
+
+def _drop_strangers(messages: pa.Table, percent: int) -> pa.Table:
+    """Of the sets that meet at a home, name those that may link there."""
+    homes, places, size, bits = (unpack(messages, c, k) for c, k in (("homes", np.uint64), ("places", np.uint32), ("sizes", np.int64), ("bits", np.uint64)))
+    chunk = np.repeat(messages.column("chunk").to_numpy(), sizes(messages, "homes"))
+    width = _sketch_width(size) // 64
+    start = np.cumsum(width) - width
+    order = np.argsort(homes, kind="stable")
+    kept = np.zeros(len(homes), bool)
+    for own in np.split(order, np.flatnonzero(np.diff(homes[order])) + 1):
+        if len(own) > 1:
+            kept[own] = may_link(bits[spread(start[own], width[own])], size[own], percent)
+    homes, places, chunk = homes[kept], places[kept], chunk[kept]
+    order = np.argsort(chunk, kind="stable")
+    homes, places = homes[order], places[order]
+    named, begin = np.unique(chunk[order], return_index=True)
+    return table(_HOMES, ((int(c), places[a:b].tobytes(), homes[a:b].tobytes()) for c, a, b in zip(named, begin, [*begin[1:], len(homes)])))
+
+
 def _send_sets(docs: pa.Table, answers: pa.Table, length: int, n: int) -> pa.Table:
     if not answers.num_rows:
         return _SENT.empty_table()
@@ -289,6 +364,8 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
     shared = docs.cogroup(owned.select(chunk_of("doc_id", n).alias("chunk"), "set_id").groupBy("chunk")).applyInArrow(
         lambda d, o: _share_words(d, o, length, bands, n), ddl(_SHARED))
     homes = shared.groupBy("shard").applyInArrow(lambda m: _name_homes(m, bands), ddl(_HOMES)).groupBy("chunk")
+    sketches = docs.cogroup(homes).applyInArrow(lambda d, a: _send_sketches(d, a, length, n), ddl(_SKETCHES))
+    homes = sketches.groupBy("shard").applyInArrow(lambda m: _drop_strangers(m, percent), ddl(_HOMES)).groupBy("chunk")
     sent = docs.cogroup(homes).applyInArrow(lambda d, a: _send_sets(d, a, length, n), ddl(_SENT))
     roots = components(sent.groupBy("shard").applyInArrow(lambda s: _link_sets(s, percent), ddl(_LINKS)))
 

@@ -5,10 +5,11 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from kpirecon.llm.components import components
-from kpirecon.llm.near_duplicates import near_duplicate_groups, near_duplicates
+from kpirecon.llm.near_duplicates import may_link, near_duplicate_groups, near_duplicates, parity_sketches
 
 
 def plain(rows, length, percent):
@@ -77,6 +78,21 @@ def test_split_homes_lose_no_link(spark, monkeypatch):
     assert sorted(tuple(r) for r in near_duplicates(docs, 4, 85).collect()) == plain(rows, 4, 85)
 
 
+@pytest.mark.parametrize("percent", [80, 85, 100])
+def test_bit_sketches_keep_all_similar_sets_and_few_others(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for n in rng.integers(1, 900, 60):
+        base = rng.integers(0, 1 << 48, n, dtype=np.uint64)
+        keep = n - rng.integers(0, n // 3 + 1)
+        sets += [np.unique(base), np.unique(np.concatenate([base[:keep], rng.integers(0, 1 << 48, n // 20, dtype=np.uint64)]))]
+    size = np.array([len(x) for x in sets])
+    near = may_link(parity_sketches(np.concatenate(sets), size), size, percent)
+    linked = [any(k != j and 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)) for j, b in enumerate(sets)) for k, a in enumerate(sets)]
+    assert near[linked].all()
+    assert not near.all()
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
