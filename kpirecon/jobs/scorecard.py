@@ -116,7 +116,8 @@ def report_csv_sink(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS, o
 
 def reconcile_sources(spark: SparkSession, base_dir: str, tolerance: float = 0.5) -> DataFrame:
     """The scorecard against every other captured source."""
-    return S.reconcile_sources(_scores(spark, base_dir), tolerance)
+    scores = C.materialized_scores(Extracts(spark, base_dir)("scorecard_captures"))
+    return S.reconcile_sources(scores, tolerance)
 
 
 def otif_dashboard_reconciliation(spark: SparkSession, base_dir: str, period: str = "202410",
@@ -125,7 +126,8 @@ def otif_dashboard_reconciliation(spark: SparkSession, base_dir: str, period: st
     """The period's OTIF card scores beside the dashboard tiles with a status
     per horizon; the report is also written as CSV with a run stamp."""
     check_period(period)
-    rows = reliable_checkpoint(S.otif_reconciliation(_scores(spark, base_dir), period, tolerance))
+    captures = Extracts(spark, base_dir)("scorecard_captures").filter(F.col("period") == period)
+    rows = reliable_checkpoint(S.otif_reconciliation(C.materialized_scores(captures), period, tolerance))
     path = out_dir or work_path(spark, "otif_reconciliation", base_dir, period)
     write_report_csv(rows.withColumn("RUN_TS", F.lit(run_ts).cast("timestamp")).orderBy("SCOPE", "CATEGORY"), path)
     return rows

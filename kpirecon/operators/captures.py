@@ -2,7 +2,7 @@
 
 Each widget shape is parsed with array and higher-order functions inside one
 projection: no Python, no shuffle. Only the latest capture of each widget is
-read, and all four parsers share that single selection.
+read. A row's widget kind picks its parser, so all kinds take a single scan.
 """
 
 from __future__ import annotations
@@ -36,38 +36,14 @@ def latest_captures(captures: DataFrame) -> DataFrame:
     )
 
 
-def _horizon_rows(df: DataFrame, entries: str) -> DataFrame:
-    """Explode an array of (category, ytd, mtd) structs into one row per
-    category and horizon; a NULL value gives no row."""
-    exploded = df.select(
-        "capture_id", "captured_at", "source", "kpi", "period", "scope",
-        F.explode(F.expr(entries)).alias("e"),
-    )
-    return exploded.select(
-        "capture_id", "captured_at", "source", "kpi", "period", "scope",
-        F.col("e.category").alias("category"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("YTD").alias("horizon"), F.col("e.ytd").alias("raw")),
-                F.struct(F.lit("MTD").alias("horizon"), F.col("e.mtd").alias("raw")),
-            )
-        ).alias("h"),
-    ).select(
-        "capture_id", "captured_at", "source", "kpi", "period", "scope", "category",
-        F.col("h.horizon").alias("horizon"), F.col("h.raw").alias("raw"),
-    )
-
+def _both_horizons(entries: str, kpi: str, scope: str) -> str:
+    """SQL for two score rows, YTD and month, of each (category, ytd, mtd) entry."""
+    row = "named_struct('kpi', {0}, 'scope', {1}, 'category', e.category, 'horizon', '{2}', 'raw', e.{3})"
+    return f"""flatten(transform({entries}, e -> array(
+        {row.format(kpi, scope, "YTD", "ytd")}, {row.format(kpi, scope, "MTD", "mtd")})))"""
 
-def extract_marker_cards(latest: DataFrame) -> DataFrame:
-    """Scorecard marker cards.
 
-    Lines that are empty or a lone tab are dropped. Each ``6MT`` line with a
-    line before it opens an entry named by that line; the entry runs to the
-    next ``6MT``. Its YTD value is the line after its first ``YTD`` line and
-    its month value the line after its first ``CMonth`` line; entries missing
-    either are dropped, and a repeated category keeps its later entry. A card
-    showing ``No scorecard data available`` gives ``No Data`` for both.
-    """
+def _marker_scores() -> str:
     # ``transform(array(x), v -> ...)[0]`` binds x once per row as v, so the
     # split lines and the 6MT positions are computed once instead of being
     # re-derived at every array access inside the lambdas.
@@ -90,10 +66,58 @@ def extract_marker_cards(latest: DataFrame) -> DataFrame:
           transform(filter(complete, e -> NOT exists(complete, f -> f.category = e.category AND f.pos > e.pos)),
                     e -> named_struct('category', e.category, 'ytd', e.ytd, 'mtd', e.mtd)))[0])[0]
       END)[0]"""
-    cards = latest.filter(F.col("widget") == "marker_card").withColumn("scope", F.lit("")).withColumn(
-        "entries", F.expr(entries)
+    return _both_horizons(entries, "kpi", "''")
+
+
+def _offset_scores() -> str:
+    region = "array(" + ", ".join(f"'{x}'" for x in REGION_LABELS) + ")"
+    modes = "array(" + ", ".join(f"'{x}'" for x in FAILURE_MODE_LABELS) + ")"
+    labels = f"""CASE WHEN title = '{REGION_TITLE}' THEN {region}
+                      WHEN startswith(title, '{FAILURE_MODES_PREFIX}') THEN {modes} END"""
+    entries = f"""transform(array(split(content, '\\n')), lines -> transform(
+        filter(transform({labels}, l -> named_struct('label', l, 'pos', array_position(lines, l))), x -> x.pos > 0),
+        x -> named_struct('category', x.label, 'ytd', get(lines, x.pos + 1), 'mtd', get(lines, x.pos + 2))))[0]"""
+    scope = f"CASE WHEN title = '{REGION_TITLE}' THEN '' ELSE substring_index(title, ' ', -1) END"
+    return f"filter({_both_horizons(entries, 'kpi', scope)}, r -> r.raw IS NOT NULL)"
+
+
+def _tile_scores() -> str:
+    return """array(named_struct('kpi', kpi, 'scope', coalesce(scope, ''), 'category', category, 'horizon', horizon,
+                                 'raw', substring_index(content, '\\n', 1)))"""
+
+
+def _payload_scores() -> str:
+    last = "filter({0}, (e, i) -> NOT exists(slice({0}, i + 2, size({0})), x -> x.key = e.key))"
+    pair = "named_struct('category', {0}, 'ytd', get(from_json({1}, 'array<string>'), 0), 'mtd', get(from_json({1}, 'array<string>'), 1))"
+    entries = f"""transform(array(CASE WHEN startswith(k.value, '{{') THEN map_entries(from_json(k.value, 'map<string,string>')) END), sets ->
+        CASE WHEN sets IS NOT NULL
+             THEN transform(filter({last.format("sets")}, e -> startswith(e.value, '[')), e -> {pair.format("e.key", "e.value")})
+             WHEN startswith(k.value, '[') THEN array({pair.format(f"'{NOT_AVAILABLE}'", "k.value")})
+             ELSE array() END)[0]"""
+    rows = _both_horizons(entries, "get(split(k.key, ':', 2), 1)", "get(split(k.key, ':', 2), 0)")
+    # Inside a list, text after the object makes the whole list invalid.
+    return f"""transform(array(from_json(concat('[', content, ']'), 'array<map<string,string>>')), read ->
+        transform(array(CASE WHEN size(read) = 1 THEN map_entries(read[0]) END), keys ->
+            flatten(transform({last.format("keys")}, k -> {rows})))[0])[0]"""
+
+
+def _score_rows(latest: DataFrame, scores: str) -> DataFrame:
+    return latest.select("capture_id", "captured_at", "source", "period", F.expr(f"inline({scores})")).select(
+        "capture_id", "captured_at", "source", "kpi", "period", "scope", "category", "horizon", "raw"
     )
-    return _horizon_rows(cards, "entries")
+
+
+def extract_marker_cards(latest: DataFrame) -> DataFrame:
+    """Scorecard marker cards.
+
+    Lines that are empty or a lone tab are dropped. Each ``6MT`` line with a
+    line before it opens an entry named by that line; the entry runs to the
+    next ``6MT``. Its YTD value is the line after its first ``YTD`` line and
+    its month value the line after its first ``CMonth`` line; entries missing
+    either are dropped, and a repeated category keeps its later entry. A card
+    showing ``No scorecard data available`` gives ``No Data`` for both.
+    """
+    return _score_rows(latest.filter(F.col("widget") == "marker_card"), _marker_scores())
 
 
 def extract_offset_cards(latest: DataFrame) -> DataFrame:
@@ -101,42 +125,12 @@ def extract_offset_cards(latest: DataFrame) -> DataFrame:
     its month value three lines below. Blank lines count. ``OTIF by Region``
     reads the regional labels; ``Failure Modes X`` reads the failure modes
     with scope X (the title's last word)."""
-    region = "array(" + ", ".join(f"'{x}'" for x in REGION_LABELS) + ")"
-    modes = "array(" + ", ".join(f"'{x}'" for x in FAILURE_MODE_LABELS) + ")"
-    cards = latest.filter(F.col("widget") == "offset_card").withColumn(
-        "lines", F.split("content", "\n")
-    ).withColumn(
-        "labels",
-        F.expr(
-            f"""CASE WHEN title = '{REGION_TITLE}' THEN {region}
-                     WHEN startswith(title, '{FAILURE_MODES_PREFIX}') THEN {modes} END"""
-        ),
-    ).withColumn(
-        "scope",
-        F.expr(
-            f"""CASE WHEN title = '{REGION_TITLE}' THEN ''
-                     ELSE substring_index(title, ' ', -1) END"""
-        ),
-    ).withColumn(
-        "entries",
-        F.expr(
-            """transform(
-                 filter(transform(coalesce(labels, array()), l -> named_struct('label', l, 'pos', array_position(lines, l))),
-                        x -> x.pos > 0),
-                 x -> named_struct('category', x.label, 'ytd', get(lines, x.pos + 1), 'mtd', get(lines, x.pos + 2)))"""
-        ),
-    )
-    return _horizon_rows(cards, "entries").filter(F.col("raw").isNotNull())
+    return _score_rows(latest.filter(F.col("widget") == "offset_card"), _offset_scores())
 
 
 def extract_tiles(latest: DataFrame) -> DataFrame:
     """Single-value tiles: the value is the text's first line, untrimmed."""
-    return latest.filter(F.col("widget") == "tile").select(
-        "capture_id", "captured_at", "source", "kpi", "period",
-        F.coalesce("scope", F.lit("")).alias("scope"),
-        "category", "horizon",
-        F.substring_index("content", "\n", 1).alias("raw"),
-    )
+    return _score_rows(latest.filter(F.col("widget") == "tile"), _tile_scores())
 
 
 def flatten_payloads(latest: DataFrame) -> DataFrame:
@@ -147,25 +141,7 @@ def flatten_payloads(latest: DataFrame) -> DataFrame:
     not one JSON object gives no rows, and a category without a list gives none.
     Repeated JSON keys keep their last value.
     """
-    # Inside a list, text after the object makes the whole list invalid.
-    read = "from_json(concat('[', {0}, ']'), 'array<map<string,string>>')"
-    last = "filter({0}, (e, i) -> NOT exists(slice({0}, i + 2, size({0})), x -> x.key = e.key))"
-    payloads = latest.filter(F.col("widget") == "payload").select(
-        "capture_id", "captured_at", "source", "period",
-        F.expr(f"CASE WHEN size({read.format('content')}) = 1 THEN map_entries({read.format('content')}[0]) END").alias("keys"),
-    ).select("capture_id", "captured_at", "source", "period", F.expr(f"inline({last.format('keys')})").alias("key", "val"))
-    pair = "named_struct('category', {0}, 'ytd', get(from_json({1}, 'array<string>'), 0), 'mtd', get(from_json({1}, 'array<string>'), 1))"
-    parts = F.split("key", ":", 2)
-    keyed = payloads.select(
-        "capture_id", "captured_at", "source", "period", "val",
-        F.get(parts, 0).alias("scope"),
-        F.get(parts, 1).alias("kpi"),
-        F.expr("CASE WHEN startswith(val, '{') THEN map_entries(from_json(val, 'map<string,string>')) END").alias("sets"),
-    ).withColumn("entries", F.coalesce(F.expr(f"""CASE
-        WHEN sets IS NOT NULL THEN transform(filter({last.format("sets")}, e -> startswith(e.value, '[')), e -> {pair.format("e.key", "e.value")})
-        WHEN startswith(val, '[') THEN array({pair.format(f"'{NOT_AVAILABLE}'", "val")})
-        END"""), F.expr("array()").cast("array<struct<category:string,ytd:string,mtd:string>>")))
-    return _horizon_rows(keyed, "entries")
+    return _score_rows(latest.filter(F.col("widget") == "payload"), _payload_scores())
 
 
 def materialized_scores(captures: DataFrame) -> DataFrame:
@@ -182,18 +158,16 @@ def materialized_scores(captures: DataFrame) -> DataFrame:
 
 
 def capture_scores(captures: DataFrame) -> DataFrame:
-    """Canonical long score rows from every widget kind.
+    """Canonical long score rows from every widget kind, in one pass over the captures.
 
     One row per (source, kpi, period, scope, category, horizon); should two
     widgets yield the same key, the newer capture wins.
     """
-    latest = latest_captures(captures)
-    rows = (
-        extract_marker_cards(latest)
-        .unionByName(extract_offset_cards(latest))
-        .unionByName(extract_tiles(latest))
-        .unionByName(flatten_payloads(latest))
-    )
+    rows = _score_rows(latest_captures(captures), f"""CASE widget
+        WHEN 'marker_card' THEN {_marker_scores()}
+        WHEN 'offset_card' THEN {_offset_scores()}
+        WHEN 'tile' THEN {_tile_scores()}
+        WHEN 'payload' THEN {_payload_scores()} END""")
     return latest_per_key(
         rows, SCORE_KEY, [F.col("captured_at").desc(), F.col("capture_id").desc()]
     ).select(*SCORE_COLUMNS)

@@ -25,10 +25,17 @@ def parse_score_table(scores: DataFrame) -> DataFrame:
 
 
 def otif_pairs(scores: DataFrame) -> DataFrame:
-    """Scorecard OTIF scores beside the dashboard's, over the union of keys."""
-    otif = scores.filter(F.col("kpi") == OTIF_KPI)
-    return align(
-        otif.filter(F.col("source") == SCORECARD), otif.filter(F.col("source") == DASHBOARD), PAIR_KEY
+    """Scorecard OTIF scores beside the dashboard's, over the union of keys.
+    A source has one score a key, so one aggregation lays both side by side."""
+    def text(source: str):
+        return F.max(F.when(F.col("source") == source, F.col("raw")))
+
+    def present(source: str):
+        return F.max(F.col("source") == source)
+
+    return scores.filter((F.col("kpi") == OTIF_KPI) & F.col("source").isin(SCORECARD, DASHBOARD)).groupBy(*PAIR_KEY).agg(
+        text(SCORECARD).alias("reported_raw"), text(DASHBOARD).alias("source_raw"),
+        present(SCORECARD).alias("has_reported"), present(DASHBOARD).alias("has_source"),
     )
 
 

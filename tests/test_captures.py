@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from kpirecon.jobs import scorecard
 from kpirecon.operators import captures as C
 from kpirecon.sources.tables import SCHEMAS, read_table
 
@@ -159,3 +160,9 @@ def test_captured_table_matches_python(spark, small_dir):
     got_flat = {k: v for k, v in got.items() if not k[1].startswith("sif_")}
     assert got_flat == want
     assert os.path.isdir(small_dir)
+
+
+def test_all_widget_kinds_take_one_scan(spark, small_dir):
+    for job in (scorecard.parse_scores, scorecard.compare_scores, scorecard.score_matrix):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation") == 1
