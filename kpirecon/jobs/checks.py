@@ -32,7 +32,7 @@ def _validate_one(spark: SparkSession, base_dir: str, kpis: list[str], period: s
     check_period(period)
     inputs = _inputs(spark, base_dir)
     checks = V.forced_checks(spark, inputs.specs, kpis, [period])
-    scores = materialized_scores(inputs.captures)
+    scores = materialized_scores(inputs.captures.filter(F.col("period") == period))
     comparison, source = V.reconcile(inputs, checks, scores)
     if with_drift:
         drift_rows = V.drift(checks.filter(F.col("expected").isNotNull()), V.reported_scores(scores, checks), source)
@@ -80,10 +80,10 @@ def category_drift(spark: SparkSession, base_dir: str, period: str = "202410") -
     check_period(period)
     inputs = _inputs(spark, base_dir)
     checks = V.enabled_checks(inputs.specs, [period], flat_only=True)
-    scores = materialized_scores(inputs.captures)
+    scores = materialized_scores(inputs.captures.filter(F.col("period") == period))
     reported = V.reported_scores(scores, checks)
     needed = [k for k in V.needed_kpis(checks) if V.KPI_SOURCES.get(k)]
-    source = V.source_scores(inputs, checks, reported, needed)
+    source = reliable_checkpoint(V.source_scores(inputs, checks, reported, needed))
     return V.drift(checks, reported, source)
 
 
@@ -108,7 +108,7 @@ def report_table_sink(spark: SparkSession, base_dir: str, period: str = "202410"
     check_period(period)
     inputs = _inputs(spark, base_dir)
     checks = V.enabled_checks(inputs.specs, [period])
-    scores = materialized_scores(inputs.captures)
+    scores = materialized_scores(inputs.captures.filter(F.col("period") == period))
     comparison, source = V.reconcile(inputs, checks, scores)
     flat = V.enabled_checks(inputs.specs, [period], flat_only=True)
     drift_rows = V.drift(flat, V.reported_scores(scores, flat), source)
@@ -135,7 +135,7 @@ def kpi_validation_backfill(spark: SparkSession, base_dir: str, out_dir: str | N
     periods = sorted(r["period"] for r in inputs.specs.select("period").distinct().collect())
     done = completed(spark, path)
     todo = [p for p in periods if p not in done]
-    scores = materialized_scores(inputs.captures)
+    scores = materialized_scores(inputs.captures.filter(F.col("period").isin(todo)))
     for i in range(0, len(todo), chunk_months):
         chunk = todo[i:i + chunk_months]
         checks = V.enabled_checks(inputs.specs, chunk)
@@ -169,7 +169,7 @@ def validate_on_time_launch(spark: SparkSession, base_dir: str, period: str = "2
         F.lit("LM & SM").alias("category"), "horizon", "raw",
     )
     checks = V.forced_checks(spark, inputs.specs, ["on_time_launch"], [period])
-    scores = materialized_scores(inputs.captures)
+    scores = materialized_scores(inputs.captures.filter(F.col("period") == period))
     comparison, all_source = V.reconcile(inputs, checks, scores, extra_source=source)
     drift_rows = V.drift(checks.filter(F.col("expected").isNotNull()), V.reported_scores(scores, checks), all_source)
     comparison = reliable_checkpoint(comparison)

@@ -99,8 +99,8 @@ def safe_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
 def period_query(spark: SparkSession, base_dir: str, period: str = "202410", label: str = "WW") -> DataFrame:
     """Run the stored severe-incident query for each period the KPI specs
     hold a safety-incident check for (``period`` only, by default), with the
-    period's dates and the label's site and property lists bound as
-    parameters. The lists come from the site master, so they are bounded."""
+    period's dates bound as parameters and the label's sites and properties as
+    relations."""
     check_period(period)
     ex = Extracts(spark, base_dir)
     periods = [
@@ -108,10 +108,10 @@ def period_query(spark: SparkSession, base_dir: str, period: str = "202410", lab
             (F.col("kpi") == "sif_incidents") & (F.col("period") == period)
         ).select("period").distinct().collect()
     ]
-    scope = scoping.scope_sites(spark.createDataFrame([(label,)], "label string"), ex("sites")).first()
+    site_ids, properties = scoping.scope_lists(spark.createDataFrame([(label,)], "label string"), ex("sites"))
     facts = ex("safety_facts")
     parts = [
-        safety_incidents_bound(spark, facts, p, scope["site_ids"], scope["property_codes"]).select(
+        safety_incidents_bound(spark, facts, p, site_ids, properties).select(
             F.lit(label).alias("label"), F.lit(p).alias("period"), "horizon", F.col("value").cast("long").alias("value")
         )
         for p in periods

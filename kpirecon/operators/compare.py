@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from kpirecon.functions.scores import parsed_score
 
-STATUSES = ["match", "mismatch", "missing_reported", "missing_source", "invalid"]
-
 
 def align(reported: DataFrame, candidate: DataFrame, keys: list[str]) -> DataFrame:
     """Full outer join of two score sets on ``keys``.

@@ -22,8 +22,3 @@ def current_revisions(launches: DataFrame) -> DataFrame:
     ``modified_at``. Rows equal in launch_id and modified_at are exact copies,
     so any of them stands for all."""
     return latest_per_key(launches, ["launch_id"], [F.col("modified_at").desc()])
-
-
-def revisions_known_before(launches: DataFrame, cutoff) -> DataFrame:
-    """Launch rows whose ``modified_at`` lies before midnight of ``cutoff``."""
-    return launches.filter(F.col("modified_at") < F.lit(cutoff).cast("timestamp_ntz"))

@@ -3,10 +3,10 @@ hierarchy walks over the site master."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpirecon.session import bounded_broadcast, checked_broadcast
+from kpirecon.session import checked_broadcast
 
 # Codes every scope's lists always hold, and the placeholder for unknown ids.
 FIXED_CODES = ["0000-0000", "0000"]
@@ -18,60 +18,72 @@ HIERARCHY_LEVELS = ["region", "sub_region", "site_cluster", "sub_cluster", "coun
 NOT_A_MEMBER = ["", "none"]
 
 
-def _label_site_matches(labels: DataFrame, sites: DataFrame) -> DataFrame:
+def _label_site_matches(labels: DataFrame, sites: DataFrame, match_case: bool = True) -> DataFrame:
     """(label, site row) pairs where the site's cluster, name or region
-    contains the label (case-sensitive substring); ``WW`` takes every site.
+    contains the label as a substring; ``WW`` takes every site. Labels without
+    a site keep one row of NULLs.
 
     Both sides are small reference sets (scorecard labels and the site
     master); the smaller checked side is broadcast for the substring join.
     """
     s = sites.select("site_id", "property_code", "site_name", "site_cluster", "region")
-    cond = (
-        (labels["label"] == F.lit(WORLDWIDE))
-        | F.coalesce(s["site_cluster"].contains(labels["label"]), F.lit(False))
-        | F.coalesce(s["site_name"].contains(labels["label"]), F.lit(False))
-        | F.coalesce(s["region"].contains(labels["label"]), F.lit(False))
-    )
+
+    def same_case(text: Column) -> Column:
+        return text if match_case else F.lower(text)
+
+    cond = labels["label"] == F.lit(WORLDWIDE)
+    for name in ("site_cluster", "site_name", "region"):
+        cond |= F.coalesce(same_case(s[name]).contains(same_case(labels["label"])), F.lit(False))
     return labels.join(checked_broadcast(s), cond, "left")
 
 
-def scope_sites(labels: DataFrame, sites: DataFrame) -> DataFrame:
+def _site_code() -> Column:
+    return F.when(F.col("site_id") != TO_BE_CONFIRMED, F.col("site_id"))
+
+
+def _property_code() -> Column:
+    code = F.coalesce(F.col("property_code"), F.lit(UNKNOWN_CODE))
+    return F.when(F.col("site_id").isNotNull() & (code != TO_BE_CONFIRMED), code)
+
+
+def scope_sites(labels: DataFrame, sites: DataFrame, match_case: bool = True) -> DataFrame:
     """One row per label with its sorted, distinct site ids and property
     codes. ``TBC`` is dropped from both, a NULL property reads ``0000``, and
     both lists always hold ``0000-0000`` and ``0000``."""
-    matched = _label_site_matches(labels.select("label").distinct(), sites)
+    matched = _label_site_matches(labels.select("label").distinct(), sites, match_case)
     fixed = F.array(*[F.lit(c) for c in FIXED_CODES])
-    site_id = F.when(F.col("site_id") != TO_BE_CONFIRMED, F.col("site_id"))
-    prop = F.coalesce(F.col("property_code"), F.lit(UNKNOWN_CODE))
-    prop = F.when(F.col("site_id").isNotNull() & (prop != TO_BE_CONFIRMED), prop)
     return matched.groupBy("label").agg(
-        F.array_sort(F.array_distinct(F.concat(F.collect_set(site_id), fixed))).alias("site_ids"),
-        F.array_sort(F.array_distinct(F.concat(F.collect_set(prop), fixed))).alias("property_codes"),
+        F.array_sort(F.array_distinct(F.concat(F.collect_set(_site_code()), fixed))).alias("site_ids"),
+        F.array_sort(F.array_distinct(F.concat(F.collect_set(_property_code()), fixed))).alias("property_codes"),
     )
 
 
-def scope_lists(labels: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scope_site_ids(labels: DataFrame, sites: DataFrame, match_case: bool = True) -> DataFrame:
+    """Distinct (label, site_id) of the sites a label stands for, ``TBC``
+    included and without fixed codes."""
+    matched = _label_site_matches(labels.select("label").distinct(), sites, match_case)
+    return matched.filter(F.col("site_id").isNotNull()).select("label", "site_id").distinct()
+
+
+def scope_lists(labels: DataFrame, sites: DataFrame, match_case: bool = True) -> tuple[DataFrame, DataFrame]:
     """The scope of each label as two flat pair sets: (label, site_id) and
-    (label, property_code)."""
-    scoped = scope_sites(labels, sites)
-    label_sites = scoped.select("label", F.explode("site_ids").alias("site_id"))
-    label_props = scoped.select("label", F.explode("property_codes").alias("property_code"))
-    return label_sites, label_props
+    (label, property_code), with the members ``scope_sites`` lists."""
+    matched = _label_site_matches(labels.select("label").distinct(), sites, match_case)
+
+    def pairs(code: Column, name: str) -> DataFrame:
+        codes = F.explode(F.array(code, *[F.lit(c) for c in FIXED_CODES])).alias(name)
+        return matched.select("label", codes).filter(F.col(name).isNotNull()).distinct()
+
+    return pairs(_site_code(), "site_id"), pairs(_property_code(), "property_code")
 
 
 def scope_facts(facts: DataFrame, label_sites: DataFrame, label_props: DataFrame) -> DataFrame:
     """Attach to each fact every label whose site list holds its site_id and
     whose property list holds its property_code. The two lists are
     independent, so the site and property may come from different sites. A
-    NULL property never matches.
-
-    The pair sets are bounded by labels x sites, so they are broadcast and
-    the fact table is never shuffled for scoping.
-    """
-    by_site = facts.join(bounded_broadcast(label_sites), on="site_id", how="inner")
-    return by_site.join(
-        bounded_broadcast(label_props), on=["label", "property_code"], how="left_semi"
-    )
+    NULL property never matches. Spark picks the joins by the pairs' size."""
+    by_site = facts.join(label_sites, on="site_id", how="inner")
+    return by_site.join(label_props, on=["label", "property_code"], how="left_semi")
 
 
 def sites_by_level(sites: DataFrame, level: str, labels: list[str]) -> DataFrame:

@@ -3,8 +3,8 @@ with the highest control, and the controlled-to-reported ratio.
 
 A category label scopes sites by substring (``operators.scoping``); each
 label is computed once and its value is shared by every tier that reports it.
-Facts are routed to (label, period) pairs with broadcast joins only, and the
-four measures are summed in one aggregation.
+Facts are summed per site, property and date first; these sums are routed to
+(label, period) pairs and added up in one aggregation.
 """
 
 from __future__ import annotations
@@ -55,15 +55,17 @@ def safety_sums(facts: DataFrame, sites: DataFrame, label_periods: DataFrame, va
         lo, hi = bounds
         last = hi.replace(year=hi.year + 1, month=1) if hi.month == 12 else hi.replace(month=hi.month + 1)
         facts = facts.filter((F.col("reporting_date") >= F.lit(lo)) & (F.col("reporting_date") < F.lit(last)))
-    scoped = scope_facts(facts.select("site_id", "property_code", "reporting_date", *MEASURES),
-                         label_sites, label_props)
+    # A fact counts toward every label of its site, so facts are summed before they meet the labels.
+    daily = facts.groupBy("site_id", "property_code", "reporting_date").agg(
+        *[F.sum(F.col(m).cast("long")).alias(m) for m in MEASURES])
+    scoped = scope_facts(daily, label_sites, label_props)
     routed = scoped.join(
         lp, (F.col("label") == F.col("_label")) & (F.year("reporting_date") == F.col("period_year")), "inner"
     ).drop("_label")
     ytd, mtd = _in_range(variant)
 
     def measure(name: str, where: Column) -> Column:
-        v = F.col(name).cast("long")
+        v = F.col(name)
         if variant == "rowwise":
             v = F.coalesce(v, F.lit(0))
         return F.sum(F.when(where, v)).alias(name)

@@ -17,34 +17,25 @@ from kpirecon.sources.external import period_query
 SAFETY_INCIDENTS_SQL = """
 SELECT 'MTD' AS horizon, sum(incidents) AS value FROM {safety_facts}
  WHERE reporting_date BETWEEN :month_start AND :range_end
-   AND array_contains(:site_ids, site_id) AND array_contains(:property_codes, property_code)
+   AND site_id IN (SELECT site_id FROM {scope_sites})
+   AND property_code IN (SELECT property_code FROM {scope_properties})
 UNION ALL
 SELECT 'YTD', sum(incidents_ytd) FROM {safety_facts}
  WHERE reporting_date BETWEEN :year_start AND :range_end
-   AND array_contains(:site_ids, site_id) AND array_contains(:property_codes, property_code)
-"""
-
-# Supplier on-time-in-full counts of the goods-receipt year to date.
-SUPPLIER_OTIF_SQL = """
-SELECT sum(try_cast(otif AS DECIMAL(38,6))) AS otif, sum(try_cast(total_deliveries AS DECIMAL(38,6))) AS total
-  FROM {supplier_deliveries}
- WHERE substr(receipt_year, 1, 4) = :year_text
+   AND site_id IN (SELECT site_id FROM {scope_sites})
+   AND property_code IN (SELECT property_code FROM {scope_properties})
 """
 
 
 def safety_incidents_bound(spark: SparkSession, safety_facts: DataFrame, period: str,
-                           site_ids: list[str], property_codes: list[str]) -> DataFrame:
-    """Run the stored incident query for one period and one scope's lists."""
+                           scope_sites: DataFrame, scope_properties: DataFrame) -> DataFrame:
+    """Run the stored incident query for one period and the sites
+    (``site_id``) and properties (``property_code``) of one scope."""
     start = period_start(period)
     params = {
         "month_start": F.lit(start),
         "range_end": F.lit(start + _dt.timedelta(days=1)),
         "year_start": F.lit(start.replace(month=1)),
-        "site_ids": F.array(*[F.lit(x) for x in site_ids]),
-        "property_codes": F.array(*[F.lit(x) for x in property_codes]),
     }
-    return period_query(spark, SAFETY_INCIDENTS_SQL, params, safety_facts=safety_facts)
-
-
-def supplier_otif_bound(spark: SparkSession, deliveries: DataFrame, period: str) -> DataFrame:
-    return period_query(spark, SUPPLIER_OTIF_SQL, {"year_text": period[:4]}, supplier_deliveries=deliveries)
+    return period_query(spark, SAFETY_INCIDENTS_SQL, params, safety_facts=safety_facts,
+                        scope_sites=scope_sites, scope_properties=scope_properties)

@@ -18,7 +18,7 @@ from kpirecon.functions.numbers import plain_number_text
 from kpirecon.operators.captures import materialized_scores
 from kpirecon.operators.compare import align, category_drift, compare_with_tolerance
 from kpirecon.plans import safety, supply
-from kpirecon.session import bounded_broadcast
+from kpirecon.session import bounded_broadcast, reliable_checkpoint
 from kpirecon.sources.tables import Extracts
 
 KEY = ["kpi", "period", "scope", "category", "horizon"]
@@ -169,7 +169,8 @@ def needed_kpis(checks: DataFrame) -> list[str]:
 
 def reconcile(inputs: KpiInputs, checks: DataFrame, scores: DataFrame | None = None,
               extra_source: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Comparison rows for ``checks``, plus the recomputed source rows.
+    """Comparison rows for ``checks``, plus the recomputed source rows, which
+    are stored first so that no later use reads the facts again.
     ``extra_source`` adds score rows recomputed elsewhere (same columns)."""
     scores = scores if scores is not None else materialized_scores(inputs.captures)
     reported = reported_scores(scores, checks)
@@ -177,6 +178,7 @@ def reconcile(inputs: KpiInputs, checks: DataFrame, scores: DataFrame | None = N
     source = source_scores(inputs, checks, reported, needed)
     if extra_source is not None:
         source = source.unionByName(extra_source.select(*KEY, "raw"))
+    source = reliable_checkpoint(source)
     aligned = align(reported, source, KEY)
     no_data = F.col("kpi").isin(*SAFETY_KPIS) & (F.col("reported_raw") == NO_DATA)
     aligned = aligned.withColumn("source_raw", F.when(no_data, F.lit(NO_DATA)).otherwise(F.col("source_raw"))).withColumn(
