@@ -33,6 +33,11 @@ def _rows(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
     return L.metric_rows(L.live_launches(_launches(spark, base_dir)), as_of)
 
 
+def _cube(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
+    """The launch cube, stored: brands and pools both count over it."""
+    return reliable_checkpoint(L.launch_cube(_rows(spark, base_dir, as_of)))
+
+
 def _publish_if_open(spark: SparkSession, base_dir: str, target: str, rows: DataFrame, as_of,
                      out_dir: str | None) -> DataFrame:
     """Replace the period's rows of ``target`` when the close-day gate is
@@ -123,24 +128,24 @@ def otl_worldwide_ytd(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, o
 
 
 def otl_brand_monthly(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return L.brand_monthly(_rows(spark, base_dir, as_of))
+    return L.brand_monthly(_cube(spark, base_dir, as_of))
 
 
 def pool_fanout(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each pool's monthly counts given to every member brand."""
-    fan = L.pool_fanout(_rows(spark, base_dir, as_of), ["plan_month"])
+    fan = L.pool_fanout(_cube(spark, base_dir, as_of), ["plan_month"])
     return fan.select(
         "pool", "metric", F.date_format("plan_month", "yyyyMM").alias("fiscal_month"), "brand", "hits", "total"
     )
 
 
 def otl_brand_trend(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
-    trend = L.brand_trend(L.brand_monthly(_rows(spark, base_dir, as_of)), as_of)
+    trend = L.brand_trend(L.brand_monthly(_cube(spark, base_dir, as_of)), as_of)
     return _publish_if_open(spark, base_dir, "brand_trend", trend, as_of, out_dir)
 
 
 def otl_brand_ytd(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
-    ytd = L.brand_ytd(_rows(spark, base_dir, as_of), as_of)
+    ytd = L.brand_ytd(_cube(spark, base_dir, as_of), as_of)
     return _publish_if_open(spark, base_dir, "brand_ytd", ytd, as_of, out_dir)
 
 

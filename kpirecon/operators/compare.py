@@ -49,8 +49,8 @@ def _aligned_values(df: DataFrame) -> tuple[Column, Column, Column]:
     otherwise round both half-even to whole numbers."""
     r, s = F.col("_r"), F.col("_s")
     both_fraction = r["has_fraction"] & s["has_fraction"]
-    rv = F.when(both_fraction, r["value"]).otherwise(F.bround(r["value"], 0)).cast("decimal(18,6)")
-    sv = F.when(both_fraction, s["value"]).otherwise(F.bround(s["value"], 0)).cast("decimal(18,6)")
+    rv = F.when(both_fraction, r["value"]).otherwise(F.bround(r["value"], 0).try_cast("decimal(38,6)"))
+    sv = F.when(both_fraction, s["value"]).otherwise(F.bround(s["value"], 0).try_cast("decimal(38,6)"))
     return rv, sv, both_fraction
 
 
@@ -59,17 +59,17 @@ def compare_with_tolerance(aligned: DataFrame, tolerance: Column | float = 0.5)
 
     Sentinels match only the same sentinel; a sentinel against a number is a
     mismatch; unreadable text is ``invalid``. Two numbers match when their
-    aligned values differ by at most ``tolerance`` in exact decimals.
+    aligned values differ by at most ``tolerance`` in exact decimals. A
+    difference of 13 or more whole digits is a mismatch with a NULL ``delta``.
     """
     tol = tolerance if isinstance(tolerance, Column) else F.lit(tolerance)
     tol = tol.cast("decimal(18,6)")
     df = _pair_parts(aligned)
     rv, sv, _ = _aligned_values(df)
     both_numbers = (F.col("_r.kind") == "number") & (F.col("_s.kind") == "number")
-    delta = F.when(
-        F.col("has_reported") & F.col("has_source") & both_numbers, (rv - sv).cast("decimal(18,6)")
-    )
-    status = _gate(F.when(F.abs(rv - sv) <= tol, F.lit("match")).otherwise(F.lit("mismatch")))
+    difference = F.try_subtract(rv, sv).try_cast("decimal(18,6)")
+    delta = F.when(F.col("has_reported") & F.col("has_source") & both_numbers, difference)
+    status = _gate(F.when(F.abs(difference) <= tol, F.lit("match")).otherwise(F.lit("mismatch")))
     return df.withColumn("delta", delta).withColumn("status", status).drop("_r", "_s")
 
 

@@ -31,9 +31,10 @@ ATTAINED = "Attained"
 
 
 def attach_periods(facts: DataFrame, month_col: str, periods: DataFrame) -> DataFrame:
-    """Give each fact every requested period whose YTD it counts toward
-    (same year, period on or after the fact's month), with ``is_mtd`` set
-    where the month is the period itself. ``month_col`` holds month starts."""
+    """Give each row every requested period whose YTD it counts toward (same
+    year, period on or after the row's month), with ``is_mtd`` set where the
+    month is the period itself. ``month_col`` holds month starts. Callers pass
+    monthly sums, so that facts are not copied once for every period."""
     p = bounded_broadcast(periods.select("period", "period_start", "period_year"))  # months
     joined = facts.join(
         p,
@@ -83,12 +84,13 @@ def _mean_pct(total: Column, count: Column) -> Column:
 
 def schedule_attainment(schedule: DataFrame, sites: DataFrame, periods: DataFrame) -> DataFrame:
     """Mean schedule attainment in percent per platform, YTD and MTD."""
-    facts = attach_periods(_year_filter(schedule_rows(schedule, sites), "month", periods), "month", periods)
-    sums = facts.groupBy("period", F.col("platform").alias("category")).agg(
-        F.sum("attainment").alias("s_ytd"),
-        F.count("attainment").alias("c_ytd"),
-        F.sum(F.when(F.col("is_mtd"), F.col("attainment"))).alias("s_mtd"),
-        F.count(F.when(F.col("is_mtd"), F.col("attainment"))).alias("c_mtd"),
+    monthly = _year_filter(schedule_rows(schedule, sites), "month", periods).groupBy("month", "platform").agg(
+        F.sum("attainment").alias("s"), F.count("attainment").alias("c"))
+    sums = attach_periods(monthly, "month", periods).groupBy("period", F.col("platform").alias("category")).agg(
+        F.sum("s").alias("s_ytd"),
+        F.sum("c").alias("c_ytd"),
+        F.sum(F.when(F.col("is_mtd"), F.col("s"))).alias("s_mtd"),
+        F.sum(F.when(F.col("is_mtd"), F.col("c")).otherwise(0)).alias("c_mtd"),
     )
     out = _horizons(sums, ["period", "category"],
                     _mean_pct(F.col("s_ytd"), F.col("c_ytd")), _mean_pct(F.col("s_mtd"), F.col("c_mtd")))
@@ -134,13 +136,13 @@ def batch_performance(batches: DataFrame, brand_lookup: DataFrame, sites: DataFr
         lo, hi = (int(d.strftime("%Y%m")) for d in bounds)
         batches = batches.filter(F.col("reporting_month").between(lo, hi))
     rows = _year_filter(batch_rows(batches, brand_lookup, sites), "month", periods).dropDuplicates(["batch_id"])
-    facts = attach_periods(rows, "month", periods)
-    hit = F.col("status") == ATTAINED
-    counts = facts.groupBy("period", "category").agg(
-        F.count_if(hit).alias("h_ytd"),
-        F.count("status").alias("n_ytd"),
-        F.count_if(hit & F.col("is_mtd")).alias("h_mtd"),
-        F.count(F.when(F.col("is_mtd"), F.col("status"))).alias("n_mtd"),
+    monthly = rows.groupBy("month", "category").agg(
+        F.count_if(F.col("status") == ATTAINED).alias("h"), F.count("status").alias("n"))
+    counts = attach_periods(monthly, "month", periods).groupBy("period", "category").agg(
+        F.sum("h").alias("h_ytd"),
+        F.sum("n").alias("n_ytd"),
+        F.sum(F.when(F.col("is_mtd"), F.col("h")).otherwise(0)).alias("h_mtd"),
+        F.sum(F.when(F.col("is_mtd"), F.col("n")).otherwise(0)).alias("n_mtd"),
     )
     out = _horizons(counts, ["period", "category"],
                     pct_half_even(F.col("h_ytd"), F.col("n_ytd")), pct_half_even(F.col("h_mtd"), F.col("n_mtd")))
@@ -165,7 +167,8 @@ def issue_count(issues: DataFrame, brand_lookup: DataFrame, periods: DataFrame)
     Grouping by (period, issue_id) makes NULL one group of its own, and the
     per-issue rows (one per issue and period) are then counted.
     """
-    facts = attach_periods(_year_filter(issue_rows(issues, brand_lookup), "month", periods), "month", periods)
+    monthly = _year_filter(issue_rows(issues, brand_lookup), "month", periods).select("issue_id", "month").distinct()
+    facts = attach_periods(monthly, "month", periods)
     per_issue = facts.groupBy("period", "issue_id").agg(F.bool_or("is_mtd").alias("in_month"))
     counts = per_issue.groupBy("period").agg(
         F.count(F.lit(1)).alias("ytd"), F.count_if("in_month").alias("mtd")
@@ -274,8 +277,9 @@ def delivery_rows(deliveries: DataFrame) -> DataFrame:
 def supplier_otif(deliveries: DataFrame, periods: DataFrame) -> DataFrame:
     """100 x OTIF deliveries / all deliveries per period, YTD and MTD,
     half-up to one decimal; NULL when there is no denominator."""
-    facts = attach_periods(_year_filter(delivery_rows(deliveries), "month", periods), "month", periods)
-    sums = facts.groupBy("period").agg(
+    monthly = _year_filter(delivery_rows(deliveries), "month", periods).groupBy("month").agg(
+        F.sum("otif").alias("otif"), F.sum("total").alias("total"))
+    sums = attach_periods(monthly, "month", periods).groupBy("period").agg(
         F.sum("otif").alias("o_ytd"), F.sum("total").alias("t_ytd"),
         F.sum(F.when(F.col("is_mtd"), F.col("otif"))).alias("o_mtd"),
         F.sum(F.when(F.col("is_mtd"), F.col("total"))).alias("t_mtd"),

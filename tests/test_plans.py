@@ -47,3 +47,8 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_brand_rates_come_from_a_stored_cube(spark, small_dir):
+    for job in (launch.otl_brand_monthly, launch.pool_fanout):
+        assert "launches" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()

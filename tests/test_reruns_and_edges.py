@@ -1,6 +1,7 @@
 """Tables stored as folders, reruns after a stop, and odd texts."""
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from kpirecon.functions.months import month_from_label
 from kpirecon.functions.scores import parsed_score
 from kpirecon.jobs import launch
 from kpirecon.operators.captures import flatten_payloads
+from kpirecon.operators.compare import compare_with_tolerance
 from kpirecon.plans.current_state import current_state, merge_latest
 from kpirecon.sources.sinks import completed, mark_completed, read_report_csv, write_partitions, write_report_csv
 from kpirecon.streaming import jobs as streams
@@ -94,3 +96,13 @@ def test_command_line_values_have_the_kinds_of_the_defaults():
     assert typed(job, {"flag": "false", "n": "5", "names": "a,b", "day": "2024-01-01"}) == {"flag": False, "n": 5, "names": ["a", "b"], "day": "2024-01-01"}
     with pytest.raises(ValueError):
         typed(job, {"flag": "maybe"})
+
+
+def test_long_numbers_and_small_differences_are_compared_exactly(spark):
+    pairs = [("1234567890123", "1234567890123"), ("1234567890123.5", "1.5"), ("92.7%", "63.636364"), ("9" * 32, "-" + "9" * 32)]
+    df = spark.createDataFrame([(*p, True, True) for p in pairs], "reported_raw string, source_raw string, has_reported boolean, has_source boolean")
+    got = {r.reported_raw: (r.status, r.delta) for r in compare_with_tolerance(df, 0.5).collect()}
+    assert got["1234567890123"] == ("match", 0)
+    assert got["1234567890123.5"] == ("mismatch", None)
+    assert got["92.7%"] == ("mismatch", Decimal("29.063636"))
+    assert got["9" * 32] == ("mismatch", None)
