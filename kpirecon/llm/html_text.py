@@ -1,8 +1,9 @@
 """Text of web pages as a reader sees it.
 
 A tree is built from the tags, with end tags implied where authors leave them
-out (``<p>`` after ``<p>``, ``<li>`` after ``<li>``, table rows and cells). The
-tree is then rendered: hidden elements say nothing, blocks stand on lines of
+out (``<p>`` after ``<p>``, ``<li>`` after ``<li>``, table rows and cells). As in
+browsers, a cell without a row gets one, and what stands in a table outside its
+cells and captions goes before the table. The tree is then rendered: hidden elements say nothing, blocks stand on lines of
 their own with an empty line around paragraphs and headings, list items have a
 mark, and the cells of a table are aligned in columns.
 
@@ -32,8 +33,13 @@ _ENDS = {
     "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "body": ({"head"}, set()),
 }
+_SECTIONS = {"thead", "tbody", "tfoot"}
+# What a table is made of, and those of its elements that hold no text themselves.
+_PARTS = _SECTIONS | {"caption", "colgroup", "col", "tr", "td", "th"}
+_GRID = _SECTIONS | {"table", "colgroup", "tr"}
 _HIDDEN = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-_SPACE = re.compile(r"[ \t\n\r\f]+")
+_BLANK = " \t\n\r\f"
+_SPACE = re.compile(f"[{_BLANK}]+")
 
 
 class Node:
@@ -62,15 +68,48 @@ class TreeBuilder(HTMLParser):
         if found:
             del self.open[found:]
 
+    def _innermost(self, tags: set[str]) -> int:
+        """Place of the innermost open element of ``tags``; 0 if there is none or unseen content holds it off."""
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k].tag in tags:
+                return k
+            if self.open[k].tag in UNSEEN:
+                break
+        return 0
+
+    def _make_room(self, tag: str, table: int) -> None:
+        """End what is open in a table and cannot hold its part ``tag``; imply the row of a cell."""
+        keep = table + 1
+        for holders in {"tr": [_SECTIONS], "td": [_SECTIONS, {"tr"}], "th": [_SECTIONS, {"tr"}]}.get(tag, []):
+            keep += keep < len(self.open) and self.open[keep].tag in holders
+        del self.open[keep:]
+        if tag in ("td", "th") and self.open[-1].tag != "tr":
+            row = Node("tr")
+            self.open[-1].children.append(row)
+            self.open.append(row)
+
+    def _place(self, child: Node | str, is_part: bool) -> None:
+        """Add a child to the open element, or before the table if that has no place for it."""
+        table = 0 if is_part or self.open[-1].tag not in _GRID else self._innermost({"table"})
+        if table:
+            # An open table is the last child of its parent.
+            self.open[table - 1].children.insert(-1, child)
+        else:
+            self.open[-1].children.append(child)
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self._end({"p"}, {"table", "td", "th", "li", "div", "button"})
-        if tag in _ENDS:
+        if tag in _PARTS and (table := self._innermost({"table"})):
+            self._make_room(tag, table)
+        elif tag in _ENDS:
             self._end(*_ENDS[tag])
+        if tag == "table" and self.open[outer := self._innermost({"table", "td", "th", "caption"})].tag == "table":
+            del self.open[outer:]
         known = dict(attrs)
         hidden = tag in UNSEEN or "hidden" in known or _HIDDEN.search(known.get("style") or "")
         node = Node(tag, not hidden)
-        self.open[-1].children.append(node)
+        self._place(node, tag in _PARTS)
         if tag not in VOID:
             self.open.append(node)
 
@@ -84,9 +123,12 @@ class TreeBuilder(HTMLParser):
             if self.open[k].tag == tag:
                 del self.open[k:]
                 return
+            # Only its own end tag ends a table, or that of unseen content around it.
+            if self.open[k].tag == "table" and tag not in UNSEEN:
+                return
 
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        self._place(data, not data.strip(_BLANK))
 
 
 class _Page:
@@ -160,11 +202,11 @@ def render(root: Node) -> str:
             page.end_line(space)
             todo.append(lambda space=space: page.end_line(space))
         if node.tag == "table":
-            others = [x for x in node.children if isinstance(x, str) and x.strip() or isinstance(x, Node) and x.tag == "caption"]
+            captions = [x for x in node.children if isinstance(x, Node) and x.tag == "caption"]
             rows = _rows(node)
             width = [max(len(r[k]) for r in rows if k < len(r)) for k in range(max(map(len, rows), default=0))]
             todo.append(lambda rows=rows, width=width: [(page.say("  ".join(c.ljust(w) for c, w in zip(r, width)), True), page.end_line()) for r in rows])
-            todo.extend((x, None, False) for x in reversed(others))
+            todo.extend((x, None, False) for x in reversed(captions))
             continue
         if node.tag == "li":
             page.line = f"{mark or '-'} "

@@ -9,6 +9,17 @@ PAGES = {
     "<head><title>t</title></head><body>a<script>x()</script><div hidden>b</div><div style='display: none'>c</div>d": "ad",
     "<ul><li>a<li>b</ul><ol><li>c</li><li>d</ol>": "- a\n- b\n\n1. c\n2. d",
     "<table><tr><th>name<th>n<tr><td>long name<td>1</table>after": "name       n\nlong name  1\n\nafter",
+    "<table><td>a<td>b<tr><td>c</table>": "a  b\nc",
+    "<table><tbody><td>a</table>": "a",
+    "<table><form><tr><td>a</form><tr><td>b</table>": "a\nb",
+    "<form><table><tr><form><td>a</td></form><td>b</table></form>": "a  b",
+    "<div><table><div>x<tr><td>a</td></tr></div><tr><td>b</table></div>": "x\n\na\nb",
+    "<table><tbody>x<p>y</p><tr>z<td>a</td><b>w</b></table>": "x\n\ny\n\nzw\n\na",
+    "<table><colgroup>x<tr><td>a</table>": "x\n\na",
+    "<table><table><tr><td>a</table>b": "a\n\nb",
+    "<table><tr><td>a<table><tr><td>b</table><td>c</table>": "a b  c",
+    "<table><caption>c</caption><template><tr><td>no</template><tr><td>a</table>": "c\na",
+    "<div><table><tr><td>a</td></tr><p>b</p><h2>c</h2></div><p>d": "b\n\nc\n\nd\n\na",
     "a &amp; b<br>c</i></div>": "a & b\nc",
     "": "",
     "plain": "plain",
