@@ -24,6 +24,8 @@ from kpirecon.sources.tables import read_table
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 UNSEEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "svg", "iframe", "object"}
+# What an open head can hold; anything else ends it.
+HEAD_CONTENT = {"title", "meta", "link", "style", "script", "base", "noscript", "template"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}
 BLOCKS = SPACED | {"html", "body", "div", "section", "article", "main", "header", "footer", "nav", "aside", "form", "fieldset", "address",
                    "li", "dt", "dd", "tr", "caption", "figcaption", "details", "summary"}
@@ -97,7 +99,13 @@ class TreeBuilder(HTMLParser):
         else:
             self.open[-1].children.append(child)
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_CONTENT:
+            self._end_head()
         if tag in BLOCKS:
             self._end({"p"}, {"table", "td", "th", "li", "div", "button"})
         if tag in _PARTS and (table := self._innermost({"table"})):
@@ -128,7 +136,10 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self._place(data, not data.strip(_BLANK))
+        blank = not data.strip(_BLANK)
+        if not blank:
+            self._end_head()
+        self._place(data, blank)
 
 
 class _Page:

@@ -7,6 +7,8 @@ from kpirecon.llm.html_text import page_text, visible_text
 PAGES = {
     "<p>One<p>two  <b>three</b>": "One\n\ntwo three",
     "<head><title>t</title></head><body>a<script>x()</script><div hidden>b</div><div style='display: none'>c</div>d": "ad",
+    "<head><title>t</title><p>Hello": "Hello",
+    "<head><meta charset=utf-8><noscript><img></noscript><link rel=x>\n<style>s</style> Hello <b>you</b>": "Hello you",
     "<ul><li>a<li>b</ul><ol><li>c</li><li>d</ol>": "- a\n- b\n\n1. c\n2. d",
     "<table><tr><th>name<th>n<tr><td>long name<td>1</table>after": "name       n\nlong name  1\n\nafter",
     "<table><td>a<td>b<tr><td>c</table>": "a  b\nc",
