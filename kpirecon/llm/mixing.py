@@ -3,14 +3,14 @@
 Every source gets a share of all words by its weight, but no more than
 ``MOST_REPEATS`` times its own. A document is then taken a whole number of
 times, plus once more with a probability. The cube method settles these
-probabilities: it moves the probabilities of a few documents at a time along
-the direction that changes neither the expected number of documents nor the
-expected number of words, until one of them is 0 or 1.
+probabilities: it moves the probabilities of many documents at a time along
+a direction that changes neither the expected number of documents nor the
+expected number of words, until one of them is 0 or 1. The largest document
+moves most, so that small ones stay open to the end.
 
 Blocks of a source are settled side by side. Each leaves two documents open at
 most; those of a source meet in a second, small flight, and the last two are
-settled by the choice that comes nearest to the target. A few documents of the
-first block are kept back to even out what is then missing.
+settled by the choice that comes nearest to the expected words and documents.
 
 Defined results: a document without text has size 0. A missing source is a
 source of its own, the last in order. Rows that repeat a document id are
@@ -22,6 +22,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,11 +35,8 @@ WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 _BLOCK_DOCUMENTS = 2000
 _SETTLED = 1e-9
-# One in so many documents of a source's first block is settled last; every
-# other one if there are few.
-_KEPT_BACK = 6
-_FEW = 100
-_BACK = -1
+# Documents that move together, about.
+_TOGETHER = 500
 
 _UNITS = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("size", pa.int64()), ("block", pa.int64()), ("share", pa.float64())])
 
@@ -72,83 +70,73 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     )
 
 
+def _direction(size: np.ndarray) -> np.ndarray:
+    """A move of three or more shares that changes neither their sum nor the
+    words: the first by 1 and the others by as little as possible."""
+    move = np.zeros(len(size))
+    first, others = size[0], size[1:]
+    apart = others - others.mean()
+    spread = apart @ apart
+    if spread:
+        move[0], move[1:] = 1, -1 / len(others) - (first - others.mean()) / spread * apart
+    elif first == others[0]:
+        move[0], move[1:] = 1, -1 / len(others)
+    else:  # Nothing makes up for the first; the others are equal.
+        move[1], move[2:] = 1, -1 / (len(others) - 1)
+    return move
+
+
 def fly(size: list[int], share: list[float], chance: random.Random) -> list[float]:
-    """Settle the shares of documents in order; two at most stay between 0 and 1."""
-    share = list(share)
-    open_: list[int] = []
-    for new in range(len(share)):
-        if _SETTLED < share[new] < 1 - _SETTLED:
-            open_.append(new)
-        if len(open_) < 3:
-            continue
-        a, b, c = (size[k] for k in open_)
-        move = (c - b, a - c, b - a)
-        if not any(move):
-            move = (1, -1, 0)
-        ahead = min((1 - share[k]) / m if m > 0 else share[k] / -m for k, m in zip(open_, move) if m)
-        back = min(share[k] / m if m > 0 else (1 - share[k]) / -m for k, m in zip(open_, move) if m)
-        step = ahead if chance.random() * (ahead + back) < back else -back
-        for k, m in zip(open_, move):
-            share[k] += step * m
-        open_ = [k for k in open_ if _SETTLED < share[k] < 1 - _SETTLED]
-    return [float(round(x)) if not _SETTLED < x < 1 - _SETTLED else x for x in share]
+    """Settle the shares of documents, given from the largest to the smallest;
+    two at most stay between 0 and 1."""
+    sizes, shares = np.array(size, float), np.array(share, float)
+    open_ = np.flatnonzero((shares > _SETTLED) & (shares < 1 - _SETTLED))
+    while len(open_) > 2:
+        some = open_[:: 1 + len(open_) // _TOGETHER]
+        move, own = _direction(sizes[some]), shares[some]
+        moved = np.abs(move) > _SETTLED**2
+        some, move, own = some[moved], move[moved], own[moved]
+        up, down = (1 - own) / np.abs(move), own / np.abs(move)
+        ahead, back = np.where(move > 0, up, down).min(), np.where(move > 0, down, up).min()
+        own += (ahead if chance.random() * (ahead + back) < back else -back) * move
+        own[own <= _SETTLED], own[own >= 1 - _SETTLED] = 0, 1
+        shares[some] = own
+        open_ = open_[(shares[open_] > 0) & (shares[open_] < 1)]
+    return [float(round(x)) if not _SETTLED < x < 1 - _SETTLED else x for x in shares.tolist()]
 
 
 def land(size: list[int], share: list[float]) -> list[float]:
-    """Settle the few open shares so that the words taken come nearest to those expected."""
+    """Settle the few open shares so that the words and the documents taken come
+    nearest to those expected. Words count in lengths of the largest open document."""
     share = list(share)
     open_ = [k for k, x in enumerate(share) if 0 < x < 1]
-    expected = sum(share[k] * size[k] for k in open_)
-    best = min(itertools.product((0.0, 1.0), repeat=len(open_)), key=lambda choice: abs(sum(x * size[k] for x, k in zip(choice, open_)) - expected))
-    for k, x in zip(open_, best):
-        share[k] = x
-    return share
+    longest = max([1, *(size[k] for k in open_)])
 
+    def miss(choice: tuple[float, ...]) -> float:
+        more = [x - share[k] for x, k in zip(choice, open_)]
+        return abs(sum(more)) + abs(sum(x * size[k] for x, k in zip(more, open_))) / longest
 
-def even_out(size: list[int], words: float) -> list[float]:
-    """Take those documents, the largest first, that ``words`` still has room for."""
-    taken = []
-    for own in size:
-        taken.append(1.0 if own <= words else 0.0)
-        words -= own * taken[-1]
-    # One more, if that misses by less.
-    nearest = min((k for k, x in enumerate(taken) if not x), key=lambda k: abs(size[k] - words), default=None)
-    if nearest is not None and abs(size[nearest] - words) < words:
-        taken[nearest] = 1.0
-    return taken
+    for k, x in zip(open_, min(itertools.product((0.0, 1.0), repeat=len(open_)), key=miss)):
+        share[k] = x
+    return share
 
 
 def _settle_block(units: pa.Table) -> pa.Table:
-    """Settle a block of a source. Some documents of the first block are kept back."""
+    """Settle a block of a source but for two documents at most."""
     units = units.sort_by([("size", "descending"), ("doc_id", "ascending")])
     size, share = units.column("size").to_pylist(), units.column("share").to_pylist()
-    block = units.column("block")[0].as_py()
-    back = set(range(0, len(size), _KEPT_BACK if len(size) > _FEW else 2)) if block == 0 else set()
-    rest = [k for k in range(len(size)) if k not in back]
-    settled = fly([size[k] for k in rest], [share[k] for k in rest], random.Random(f"{units.column('source')[0]} {block}"))
-    for k, x in zip(rest, settled):
-        share[k] = x
-    return _with_shares(units, share, [_BACK if k in back else block for k in range(len(size))])
+    return _with_shares(units, fly(size, share, random.Random(f"{units.column('source')[0]} {units.column('block')[0]}")))
 
 
 def _settle_rest(units: pa.Table) -> pa.Table:
-    """Settle what the blocks of a source left open; the documents kept back
-    make up for the words by which the last, large ones miss the target."""
+    """Settle what the blocks of a source left open."""
     units = units.sort_by([("size", "descending"), ("doc_id", "ascending")])
-    size, share, block = (units.column(c).to_pylist() for c in ("size", "share", "block"))
-    expected = sum(x * s for x, s in zip(share, size))
-    rest, back = ([k for k, b in enumerate(block) if (b == _BACK) is wanted] for wanted in (False, True))
-    own = [size[k] for k in rest]
-    settled = land(own, fly(own, [share[k] for k in rest], random.Random(f"{units.column('source')[0]}")))
-    missing = expected - sum(x * s for x, s in zip(settled, own))
-    for k, x in zip([*rest, *back], [*settled, *even_out([size[k] for k in back], missing)]):
-        share[k] = x
-    return _with_shares(units, share, block)
+    size, share = units.column("size").to_pylist(), units.column("share").to_pylist()
+    return _with_shares(units, land(size, fly(size, share, random.Random(f"{units.column('source')[0]}"))))
 
 
-def _with_shares(units: pa.Table, share: list[float], block: list[int]) -> pa.Table:
-    columns = [units.column(c) for c in ("doc_id", "source", "size")]
-    return pa.table([*columns, pa.array(block, pa.int64()), pa.array(share, pa.float64())], names=_UNITS.names).cast(_UNITS)
+def _with_shares(units: pa.Table, share: list[float]) -> pa.Table:
+    return units.set_column(units.column_names.index("share"), "share", pa.array(share, pa.float64())).select(_UNITS.names).cast(_UNITS)
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:

@@ -132,6 +132,22 @@ def test_mix_comes_near_its_targets(spark, data_root):
     assert all(abs(taken[s] - t) <= 0.02 * t for s, t in target.items())
 
 
+@pytest.mark.parametrize("n_docs", [20, 120])
+def test_mix_takes_short_and_long_documents_alike(spark, n_docs):
+    n_sources = 4000 // n_docs
+    rows = [(s * n_docs + k, "w " * (1 + k % 20) ** 2, f"s{s:03}") for s in range(n_sources) for k in range(n_docs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    lower = [r for r in mix_sources(docs, weights=(1, 2)).collect() if r.target < r.source_size]
+    share = lower[0].target / lower[0].source_size
+    for sizes in ({k * k for k in range(1, 8)}, {k * k for k in range(14, 21)}):
+        own = [r.copies for r in lower if r.size in sizes]
+        assert abs(sum(own) / len(own) - share) < 0.06
+    taken = Counter()
+    for r in lower:
+        taken[r.source] += r.copies
+    assert all(abs(n - share * n_docs) <= 1.5 for n in taken.values())
+
+
 def test_mix_of_odd_rows(spark):
     rows = [(k % 7, " ".join("w" * (k % 5)), None if k % 3 else "s", 1) for k in range(40)] + [(None, None, None, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
