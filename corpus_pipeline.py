@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, base_dir) and returns the documents it keeps.
 Every stage is written as a table before the next reads it, so a stopped run
 can go on from the last stage written.
+
+Document ids can be missing or repeat, so every row gets a key of its own in the
+first stage. Later stages decide about rows by it, and the last one drops it.
 """
 
 from __future__ import annotations
@@ -21,23 +24,33 @@ from kpirecon.sources.tables import read_table
 
 # A language guess less likely than this is no language.
 LEAST_CERTAIN = 0.5
+ROW_KEY = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row. New keys are stored, so that every read finds the same."""
+    return docs if ROW_KEY in docs.columns else stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without letters and those no language fits. If no document
-    has a language label there is nothing to judge by; those with letters stay."""
+    has a language label there is nothing to judge by; those with letters stay. Rows get their keys."""
     model = train(docs)
-    if not model.languages:
-        return docs.filter(F.col("text").rlike(r"\p{L}"))
     guess = identify("text", model)
-    return docs.filter((guess["lang"] != UNKNOWN) & (guess["score"] >= LEAST_CERTAIN))
+    known = (guess["lang"] != UNKNOWN) & (guess["score"] >= LEAST_CERTAIN) if model.languages else F.col("text").rlike(r"\p{L}")
+    return docs.filter(known).withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of near duplicates, keep the document with the smallest id. Documents
-    without an id stay."""
-    copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, keep the row with the smallest id. Rows
+    without an id come last; of rows that share the id, one stays."""
+    keyed = with_row_keys(docs)
+    groups = near_duplicates(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    members = stored(groups.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY))[ROW_KEY]
+    kept = members.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("n")).filter("n > 1")
+    copies = members.join(kept, "component_id").filter(F.col(ROW_KEY) != F.col("kept")).select(ROW_KEY)
+    return keyed.join(copies, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -57,7 +70,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     """The documents that the mix takes, and how often each is repeated."""
     copies = mix_sources(docs).groupBy("doc_id").agg(F.first("copies").alias("n_copies")).filter("n_copies > 0")
     taken = copies.withColumnRenamed("doc_id", "taken_id")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).select(*docs.columns, F.col("n_copies").alias("copies"))
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).select(*docs.columns, F.col("n_copies").alias("copies")).drop(ROW_KEY)
 
 
 STAGES = [
