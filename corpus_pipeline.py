@@ -68,9 +68,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that the mix takes, and how often each is repeated."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.first("copies").alias("n_copies")).filter("n_copies > 0")
-    taken = copies.withColumnRenamed("doc_id", "taken_id")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).select(*docs.columns, F.col("n_copies").alias("copies")).drop(ROW_KEY)
+    keyed = with_row_keys(docs)
+    taken = mix_sources(keyed, key=ROW_KEY).filter("copies > 0").select(ROW_KEY, F.col("copies").alias("n_copies"))
+    return keyed.join(taken, ROW_KEY).select(*[x for x in docs.columns if x != ROW_KEY], F.col("n_copies").alias("copies"))
 
 
 STAGES = [

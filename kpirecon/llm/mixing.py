@@ -38,7 +38,7 @@ _SETTLED = 1e-9
 # Documents that move together, about.
 _TOGETHER = 500
 
-_UNITS = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("size", pa.int64()), ("block", pa.int64()), ("share", pa.float64())])
+_UNITS = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("size", pa.int64()), ("block", pa.int64()), ("share", pa.float64()), ("row", pa.int64())])
 
 
 def count_words(text: str | Column) -> Column:
@@ -123,14 +123,14 @@ def land(size: list[int], share: list[float]) -> list[float]:
 
 def _settle_block(units: pa.Table) -> pa.Table:
     """Settle a block of a source but for two documents at most."""
-    units = units.sort_by([("size", "descending"), ("doc_id", "ascending")])
+    units = units.sort_by([("size", "descending"), ("doc_id", "ascending"), ("row", "ascending")])
     size, share = units.column("size").to_pylist(), units.column("share").to_pylist()
     return _with_shares(units, fly(size, share, random.Random(f"{units.column('source')[0]} {units.column('block')[0]}")))
 
 
 def _settle_rest(units: pa.Table) -> pa.Table:
     """Settle what the blocks of a source left open."""
-    units = units.sort_by([("size", "descending"), ("doc_id", "ascending")])
+    units = units.sort_by([("size", "descending"), ("doc_id", "ascending"), ("row", "ascending")])
     size, share = units.column("size").to_pylist(), units.column("share").to_pylist()
     return _with_shares(units, land(size, fly(size, share, random.Random(f"{units.column('source')[0]}"))))
 
@@ -139,23 +139,25 @@ def _with_shares(units: pa.Table, share: list[float]) -> pa.Table:
     return units.set_column(units.column_names.index("share"), "share", pa.array(share, pa.float64())).select(_UNITS.names).cast(_UNITS)
 
 
-def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, key: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     Reads ``doc_id``, ``source`` and ``text``. Returns ``doc_id``, ``source``,
     ``size`` (words), ``source_size``, ``target`` (both of the source) and ``copies``.
+    ``key`` names a column of whole numbers, one for each row, to return as well.
     """
-    sizes = stored(documents.select("doc_id", F.col("source").cast("string").alias("source"), count_words("text").alias("size")))
+    row = (F.col(key) if key else F.lit(None)).cast("long")
+    sizes = stored(documents.select("doc_id", F.col("source").cast("string").alias("source"), count_words("text").alias("size"), row.alias("row")))
     targets = stored(source_targets(sizes, weights, most)).withColumnRenamed("source", "name")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     same = F.col("source").eqNullSafe(F.col("name"))
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_docs") / _BLOCK_DOCUMENTS))
-    units = sizes.join(targets, same).select("doc_id", "source", "size", block.cast("long").alias("block"), (rate - F.floor(rate)).alias("share"))
+    units = sizes.join(targets, same).select("doc_id", "source", "size", block.cast("long").alias("block"), (rate - F.floor(rate)).alias("share"), "row")
     first = stored(units.groupBy("source", "block").applyInArrow(_settle_block, ddl(_UNITS)))
     is_open = (F.col("share") > 0) & (F.col("share") < 1)
     rest = first.filter(is_open).groupBy("source").applyInArrow(_settle_rest, ddl(_UNITS))
     return first.filter(~is_open).union(rest).join(targets, same).select(
-        "doc_id", "source", "size", "source_size", "target", (F.floor(rate) + F.col("share")).cast("long").alias("copies"))
+        "doc_id", "source", "size", "source_size", "target", (F.floor(rate) + F.col("share")).cast("long").alias("copies"), *([F.col("row").alias(key)] if key else []))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline as stages
+from kpirecon.llm.mixing import mix_sources
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -17,3 +18,14 @@ def test_one_row_of_each_group_stays(spark):
     left = stages.keep_one_of_each_group(spark, docs, "")
     assert left.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, words("a")), (None, words("b")), (5, words("c")), (7, words("d")), (8, ""), (8, "")])
+
+
+def test_each_row_keeps_its_own_copies(spark):
+    rows = [(None if k % 2 else 3, words("a"), "ab"[k % 4 // 2]) for k in range(80)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = stages.mix_to_weights(spark, docs, "")
+    assert mixed.columns == [*docs.columns, "copies"]
+    taken, target = Counter(), {r.source: r.target for r in mix_sources(docs).collect()}
+    for r in mixed.collect():
+        taken[r.source] += r.copies * 40
+    assert all(abs(taken[s] - t) <= 40 for s, t in target.items())
