@@ -3,8 +3,9 @@
 Three patterns give the spans that are always reported. Beyond those, every
 long run of key characters is scored by two first-order Markov models of its
 characters, one of random strings and one of ordinary identifiers. The score is
-the log-likelihood ratio per character pair; a run above ``THRESHOLD`` that
-overlaps no pattern span is reported as ``random``.
+the log-likelihood ratio per character pair; a run above ``THRESHOLD`` is
+reported as ``random``. Pattern spans end a run, and what stands beside them is
+scored by itself.
 
 Everything is a SQL expression on the text column. A pattern's matches and the
 pieces between them are taken apart once each, and their lengths add up to the
@@ -17,6 +18,7 @@ points, the end exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ ASSIGN = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][E
 # Longest runs first to last; shorter ones are no secrets.
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
-RANDOM = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+RANDOM = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 KINDS = ("assign", "access", "hex", "random")
 _LEAST_ASSIGNED = 8
 
@@ -107,14 +109,9 @@ def find_secrets(text: Column, ratios: list[float]) -> Column:
     """All spans of a text as an array of (start, kind, end) in order; ``kind``
     is a place in ``KINDS``."""
     text = F.coalesce(text, F.lit(""))
-    found = F.struct(pattern_spans(text).alias("base"), _spans(text, RANDOM, 3, lambda word: looks_random(word, ratios)).alias("more"))
-
-    def join(both: Column) -> Column:
-        apart = lambda span: ~F.exists(both["base"], lambda x: (x["start"] < span["end"]) & (span["start"] < x["end"]))
-        return F.array_sort(F.concat(both["base"], F.filter(both["more"], apart)))
-
+    more = lambda base: _spans(_blank_out(text, base), RANDOM, 3, lambda word: looks_random(word, ratios))
     # Named once, so that the patterns are not searched again for each use.
-    return F.transform(F.array(found), join)[0]
+    return F.transform(F.array(F.array_sort(pattern_spans(text))), lambda base: F.array_sort(F.concat(base, more(base))))[0]
 
 
 def spans_as_text(spans: Column) -> Column:
@@ -122,19 +119,28 @@ def spans_as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", name(x), x["start"], x["end"])), ",")
 
 
-def mask_secrets(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every span replaced; overlapping spans are one."""
+def _replace(text: Column, spans: Column, new: Callable[[Column, Column], Column]) -> Column:
+    """The text with every span replaced by ``new`` of the place where the spans before it end and the span."""
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
 
     def step(state: Column, span: Column) -> Column:
         between = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
-        hidden = F.when(span["start"] >= state["at"], F.lit(mask)).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], between, hidden).alias("text"))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], between, new(state["at"], span)).alias("text"))
 
     rest = lambda state: F.concat(state["text"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
 
 
+def mask_secrets(text: Column, spans: Column, mask: str = "[secret]") -> Column:
+    """The text with every span replaced; overlapping spans are one."""
+    return _replace(text, spans, lambda at, span: F.when(span["start"] >= at, F.lit(mask)).otherwise(""))
+
+
+def _blank_out(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all places stay."""
+    return _replace(text, spans, lambda at, span: F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(at, span["start"]), F.lit(0)).cast("int")))
+
+
 def labelled_samples(documents: DataFrame, n_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Random strings (what the patterns find) and ordinary identifiers (all
     other words of four letters or more) of a sample of documents."""
