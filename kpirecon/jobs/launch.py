@@ -184,14 +184,32 @@ def replace_period_publish(spark: SparkSession, base_dir: str, year: int = 2024,
     return read_partitioned(spark, path, P.MONTHLY_SCHEMA).drop("period")
 
 
-def otl_backfill_history(spark: SparkSession, base_dir: str, first_day=_dt.date(2021, 2, 1),
-                         last_day=_dt.date(2024, 12, 31), out_dir: str | None = None) -> DataFrame:
+# Close days whose publications are replayed by default.
+FIRST_CLOSE_DAY, LAST_CLOSE_DAY = _dt.date(2021, 2, 1), _dt.date(2024, 12, 31)
+
+
+def otl_backfill_history(spark: SparkSession, base_dir: str, first_day=FIRST_CLOSE_DAY, last_day=LAST_CLOSE_DAY,
+                         out_dir: str | None = None) -> DataFrame:
     """Replay the worldwide trend publication for every close day in the
-    range, each seeing only the revisions known before it; every period is
-    written once into the trend history table, which is returned."""
+    range, each seeing only the revisions known before it. Every period is
+    written once into the trend history table; close days already written are
+    not computed again. Returns the table's rows of the range."""
     path = out_dir or work_path(spark, "worldwide_trend_history", base_dir)
-    rows = P.backfill_worldwide_trend(_launches(spark, base_dir), _calendar(spark, base_dir), first_day, last_day)
-    new = reliable_checkpoint(rows.withColumn("period", F.col("fiscal_month")).filter(~F.col("period").isin(*completed(spark, path), "")))
-    write_partitions(new, path, ["period"])
-    mark_completed(spark, path, sorted(r["period"] for r in new.select("period").distinct().collect()))
-    return read_partitioned(spark, path, P.TREND_SCHEMA).drop("period")
+    days = P.close_days_between(_calendar(spark, base_dir), first_day, last_day)
+    if not days:
+        return spark.createDataFrame([], P.TREND_SCHEMA).drop("period")
+    done = completed(spark, path)
+    todo = {p: d for p, d in days.items() if p not in done}
+    if todo:
+        rows = P.backfill_worldwide_trend(_launches(spark, base_dir), todo)
+        write_partitions(rows.withColumn("period", F.col("fiscal_month")), path, ["period"])
+        mark_completed(spark, path, sorted(todo))
+    return read_partitioned(spark, path, P.TREND_SCHEMA).filter(F.col("period").isin(*days)).drop("period")
+
+
+def otl_restatement_report(spark: SparkSession, base_dir: str, first_day=FIRST_CLOSE_DAY, last_day=LAST_CLOSE_DAY) -> DataFrame:
+    """What late revisions changed: each month's on-time rate as published on
+    its close day and as it reads now, with the launches that came, went or
+    changed between hit and miss."""
+    days = P.close_days_between(_calendar(spark, base_dir), first_day, last_day)
+    return P.restatements(_launches(spark, base_dir), days)

@@ -21,22 +21,34 @@ def _payload_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def default_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``WW`` plus every category of the captured safety payloads."""
+    """``WW`` plus every category of the captured safety payloads. The category
+    that stands for a scorecard without data names no sites and is left out."""
     cats = _payload_categories(spark, base_dir).select(F.col("category").alias("label"))
     ww = spark.range(1).select(F.lit(scoping.WORLDWIDE).alias("label"))
-    return cats.unionByName(ww).filter(F.col("label").isNotNull()).distinct()
+    return cats.filter(F.col("label") != C.NOT_AVAILABLE).unionByName(ww).distinct()
+
+
+def _labels(spark: SparkSession, names: list[str]) -> DataFrame:
+    return spark.createDataFrame([(x,) for x in names], "label string")
 
 
 def scope_sites(spark: SparkSession, base_dir: str, labels: list[str] | None = None) -> DataFrame:
     """Site ids and property codes in scope of each category label."""
-    lab = spark.createDataFrame([(x,) for x in labels], "label string") if labels else default_labels(spark, base_dir)
+    lab = _labels(spark, labels) if labels else default_labels(spark, base_dir)
     return scoping.scope_sites(lab, Extracts(spark, base_dir)("sites"))
 
 
+def scope_site_ids(spark: SparkSession, base_dir: str, labels: list[str] | None = None) -> DataFrame:
+    """Site ids each label covers, unconfirmed ones kept, and whether finding
+    them takes ignoring case. By default the regions are looked up, too."""
+    lab = _labels(spark, labels) if labels else default_labels(spark, base_dir).unionByName(_labels(spark, DEFAULT_REGIONS))
+    return scoping.scope_site_ids(lab, Extracts(spark, base_dir)("sites"))
+
+
 def scope_facts(spark: SparkSession, base_dir: str, labels: list[str] | None = None) -> DataFrame:
     """Every (label, safety fact) pair in scope."""
     ex = Extracts(spark, base_dir)
-    lab = spark.createDataFrame([(x,) for x in labels], "label string") if labels else default_labels(spark, base_dir)
+    lab = _labels(spark, labels) if labels else default_labels(spark, base_dir)
     label_sites, label_props = scoping.scope_lists(lab, ex("sites"))
     facts = ex("safety_facts", "safety_row_id", "site_id", "property_code")
     return scoping.scope_facts(facts, label_sites, label_props).select("label", "safety_row_id")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from kpirecon.session import checked_broadcast
 
-# Codes every scope's lists always hold, and the placeholder for unknown ids.
-FIXED_CODES = ["0000-0000", "0000"]
-UNKNOWN_CODE = "0000"
+# Every scope holds this site id and this property code; a missing property reads as the latter.
+UNASSIGNED_SITE = "0000-0000"
+UNASSIGNED_PROPERTY = "0000"
 TO_BE_CONFIRMED = "TBC"
 WORLDWIDE = "WW"
 
@@ -42,27 +42,37 @@ def _site_code() -> Column:
 
 
 def _property_code() -> Column:
-    code = F.coalesce(F.col("property_code"), F.lit(UNKNOWN_CODE))
+    code = F.coalesce(F.col("property_code"), F.lit(UNASSIGNED_PROPERTY))
     return F.when(F.col("site_id").isNotNull() & (code != TO_BE_CONFIRMED), code)
 
 
 def scope_sites(labels: DataFrame, sites: DataFrame, match_case: bool = True) -> DataFrame:
     """One row per label with its sorted, distinct site ids and property
-    codes. ``TBC`` is dropped from both, a NULL property reads ``0000``, and
-    both lists always hold ``0000-0000`` and ``0000``."""
+    codes. ``TBC`` is dropped from both and a NULL property reads ``0000``. The
+    site ids always hold ``0000-0000``, the property codes ``0000``."""
     matched = _label_site_matches(labels.select("label").distinct(), sites, match_case)
-    fixed = F.array(*[F.lit(c) for c in FIXED_CODES])
+
+    def members(code: Column, fixed: str) -> Column:
+        return F.array_sort(F.array_union(F.collect_set(code), F.array(F.lit(fixed))))
+
     return matched.groupBy("label").agg(
-        F.array_sort(F.array_distinct(F.concat(F.collect_set(_site_code()), fixed))).alias("site_ids"),
-        F.array_sort(F.array_distinct(F.concat(F.collect_set(_property_code()), fixed))).alias("property_codes"),
+        members(_site_code(), UNASSIGNED_SITE).alias("site_ids"),
+        members(_property_code(), UNASSIGNED_PROPERTY).alias("property_codes"),
     )
 
 
-def scope_site_ids(labels: DataFrame, sites: DataFrame, match_case: bool = True) -> DataFrame:
-    """Distinct (label, site_id) of the sites a label stands for, ``TBC``
-    included and without fixed codes."""
-    matched = _label_site_matches(labels.select("label").distinct(), sites, match_case)
-    return matched.filter(F.col("site_id").isNotNull()).select("label", "site_id").distinct()
+def scope_site_ids(labels: DataFrame, sites: DataFrame) -> DataFrame:
+    """(label, site_id) of the sites a label stands for whatever the case of its
+    letters, unconfirmed ids included, and ``0000-0000`` for every label.
+    ``same_case`` tells which pairs a search that respects case finds, too."""
+    matched = _label_site_matches(labels.select("label").distinct(), sites, match_case=False)
+    exact = F.col("label") == F.lit(WORLDWIDE)
+    for name in ("site_cluster", "site_name", "region"):
+        exact |= F.coalesce(F.col(name).contains(F.col("label")), F.lit(False))
+    pairs = F.array(F.struct(F.col("site_id").alias("site_id"), exact.alias("exact")),
+                    F.struct(F.lit(UNASSIGNED_SITE).alias("site_id"), F.lit(True).alias("exact")))
+    found = matched.select("label", F.inline(pairs)).filter(F.col("site_id").isNotNull())
+    return found.groupBy("label", "site_id").agg(F.bool_or("exact").alias("same_case"))
 
 
 def scope_lists(labels: DataFrame, sites: DataFrame, match_case: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -70,11 +80,11 @@ def scope_lists(labels: DataFrame, sites: DataFrame, match_case: bool = True) ->
     (label, property_code), with the members ``scope_sites`` lists."""
     matched = _label_site_matches(labels.select("label").distinct(), sites, match_case)
 
-    def pairs(code: Column, name: str) -> DataFrame:
-        codes = F.explode(F.array(code, *[F.lit(c) for c in FIXED_CODES])).alias(name)
+    def pairs(code: Column, name: str, fixed: str) -> DataFrame:
+        codes = F.explode(F.array(code, F.lit(fixed))).alias(name)
         return matched.select("label", codes).filter(F.col(name).isNotNull()).distinct()
 
-    return pairs(_site_code(), "site_id"), pairs(_property_code(), "property_code")
+    return pairs(_site_code(), "site_id", UNASSIGNED_SITE), pairs(_property_code(), "property_code", UNASSIGNED_PROPERTY)
 
 
 def scope_facts(facts: DataFrame, label_sites: DataFrame, label_props: DataFrame) -> DataFrame:

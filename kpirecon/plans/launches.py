@@ -99,17 +99,11 @@ def conform(live: DataFrame) -> DataFrame:
     )
 
 
-def metric_rows(live: DataFrame, as_of) -> DataFrame:
-    """Two rows per launch, one per metric, for plan months up to the period
-    (the month before ``as_of``); NULL plan dates drop.
-
-    ``hits`` is 1 for an on-time row and ``total`` is 1, so these rows and
-    their aggregate ``launch_cube`` are summed the same way. ``counted`` tells
-    whether the row enters that metric's counts (G15 needs the flag ``Yes``);
-    uncounted rows still show pool membership.
-    """
-    cutoff = as_date(as_of).replace(day=1)
-    metrics = F.array(
+def launch_metrics() -> Column:
+    """What a launch row says about each metric: an array of ``metric``,
+    ``plan_month``, ``hits`` (1 when on time) and ``counted`` (the G15 metric
+    needs the flag ``Yes``)."""
+    return F.array(
         F.struct(
             F.lit("OTL-DC").alias("metric"),
             F.trunc("dc_plan_date", "MM").alias("plan_month"),
@@ -123,6 +117,18 @@ def metric_rows(live: DataFrame, as_of) -> DataFrame:
             F.coalesce(F.col("g15") == "Yes", F.lit(False)).alias("counted"),
         ),
     )
+
+
+def metric_rows(live: DataFrame, as_of) -> DataFrame:
+    """Two rows per launch, one per metric, for plan months up to the period
+    (the month before ``as_of``); NULL plan dates drop.
+
+    ``hits`` is 1 for an on-time row and ``total`` is 1, so these rows and
+    their aggregate ``launch_cube`` are summed the same way. ``counted`` tells
+    whether the row enters that metric's counts (G15 needs the flag ``Yes``);
+    uncounted rows still show pool membership.
+    """
+    cutoff = as_date(as_of).replace(day=1)
     return (
         live.select(
             upper_trim(F.col("brand")).alias("brand"),
@@ -130,7 +136,7 @@ def metric_rows(live: DataFrame, as_of) -> DataFrame:
             upper_trim(F.col("country_code")).alias("country_code"),
             "country_name",
             "original_record",
-            F.inline(metrics),
+            F.inline(launch_metrics()),
         )
         .filter(F.col("plan_month") < F.lit(cutoff))
         .withColumn("pooled", is_pooled(F.col("pool")))

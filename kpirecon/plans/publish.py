@@ -8,16 +8,17 @@ so a rerun leaves the tables unchanged.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpirecon.functions.months import as_date, month_index, period_before, yyyymm
+from kpirecon.functions.months import as_date, month_index, period_before, period_start, yyyymm
 from kpirecon.functions.numbers import pct_half_up
-from kpirecon.functions.text import live_row, on_time
+from kpirecon.functions.text import live_row
 from kpirecon.operators.revisions import latest_per_key
 from kpirecon.plans import launches as L
 from kpirecon.session import bounded_broadcast, reliable_checkpoint
@@ -120,58 +121,63 @@ def replace_period_runs(spark: SparkSession, launches: DataFrame, run_dates: lis
         replace_partition(rows, out_path, "period", period)
 
 
-def backfill_worldwide_trend(launches: DataFrame, calendar: DataFrame, first_day, last_day) -> DataFrame:
-    """The worldwide trend each close day in [first_day, last_day] would have
-    published, each seeing only revisions modified before that day.
+def close_days_between(calendar: DataFrame, first_day, last_day) -> dict[str, _dt.date]:
+    """Close day of each period published in [first_day, last_day]: one a
+    fiscal month, so a bounded list."""
+    days = close_days(calendar).filter(F.col("calendar_date").between(F.lit(as_date(first_day)), F.lit(as_date(last_day))))
+    return {r["period"]: r["calendar_date"] for r in days.select("period", "calendar_date").orderBy("calendar_date").collect()}
 
-    Rather than rerunning the job per day, each revision is first tagged
-    with the first close day after its ``modified_at`` (its bucket), and only
-    the newest revision per launch and bucket is kept; that cut runs inside
+
+# Stands for the close day after the last one of a range.
+_LATER = _dt.date(9999, 12, 31)
+
+
+def revision_spans(launches: DataFrame, days: list[_dt.date]) -> DataFrame:
+    """Each launch's revisions that some run on ``days`` sees as current, with
+    the first such day (``seen_from``) and the first day on which a newer one
+    is current (``seen_until``, NULL for the newest revision of all).
+
+    Only the newest revision per launch and day is kept; that cut runs inside
     each map task before the shuffle, so a launch with very many revisions
-    still sends at most one row per close day. The kept revision is current
-    from its bucket until the launch's next bucket. Each metric row is then
-    routed to the close days whose trend window (the period and the five
-    months before) holds its plan month, at most six, by an equi-join on the
-    period against the broadcast close-day list. One aggregation and one
-    window give every day's published rows.
+    still sends at most one row per day.
     """
-    days = close_days(calendar).filter(
-        (F.col("calendar_date") >= F.lit(as_date(first_day))) & (F.col("calendar_date") <= F.lit(as_date(last_day)))
-    ).select(
-        F.col("calendar_date").alias("snapshot_date"),
-        F.to_date(F.col("period"), "yyyyMM").alias("period_month"),
-    )
-    # One close day per fiscal month: a bounded list, used as an array literal.
-    day_list = [r["snapshot_date"] for r in days.select("snapshot_date").orderBy("snapshot_date").collect()]
-    if not day_list:
-        return launches.sparkSession.createDataFrame([], TREND_SCHEMA).drop("period")
-    day_array = F.array(*[F.lit(d) for d in day_list])
-    bucket = F.array_min(F.filter(day_array, lambda d: d.cast("timestamp_ntz") > F.col("modified_at")))
-    tagged = launches.withColumn("bucket", bucket).filter(F.col("bucket").isNotNull())
-    revisions = latest_per_key(tagged, ["launch_id", "bucket"], [F.col("modified_at").desc()]).withColumn(
-        "next_bucket", F.lead("bucket").over(Window.partitionBy("launch_id").orderBy("bucket"))
-    )
-    live = revisions.filter(live_row(F.col("on_hold"), F.col("plan_cancelled")) & (F.col("original_record") == 1))
-    metrics = F.array(
-        F.struct(F.lit("OTL-DC").alias("metric"), F.trunc("dc_plan_date", "MM").alias("plan_month"),
-                 on_time(F.col("dc_status")).alias("hit"), F.lit(True).alias("counted")),
-        F.struct(F.lit("OTL-G15").alias("metric"), F.trunc("sales_plan_date", "MM").alias("plan_month"),
-                 on_time(F.col("launch_status")).alias("hit"),
-                 F.coalesce(F.col("g15") == "Yes", F.lit(False)).alias("counted")),
-    )
-    rows = live.select("bucket", "next_bucket", F.inline(metrics)).filter(
-        F.col("counted") & F.col("plan_month").isNotNull()
-    ).select(
-        "bucket", "next_bucket", "metric", "plan_month", "hit",
-        F.explode(F.sequence(F.lit(0), F.lit(5))).alias("k"),
-    ).withColumn("period_month", F.add_months("plan_month", F.col("k")))
-    # The close-day list holds one day per fiscal month, so it is bounded.
-    routed = rows.join(bounded_broadcast(days), on="period_month", how="inner").filter(
-        (F.col("snapshot_date") >= F.col("bucket"))
-        & (F.col("next_bucket").isNull() | (F.col("snapshot_date") < F.col("next_bucket")))
-    )
+    later = F.filter(F.array(*[F.lit(d) for d in days]).cast("array<date>"), lambda d: d.cast("timestamp_ntz") > F.col("modified_at"))
+    tagged = launches.withColumn("seen_from", F.coalesce(F.array_min(later), F.lit(_LATER)))
+    newest = latest_per_key(tagged, ["launch_id", "seen_from"], [F.col("modified_at").desc()])
+    return newest.withColumn("seen_until", F.lead("seen_from").over(Window.partitionBy("launch_id").orderBy("seen_from")))
+
+
+def _counted_spans(launches: DataFrame, days: list[_dt.date]) -> DataFrame:
+    """Metric rows of the revisions that enter the worldwide counts."""
+    spans = revision_spans(launches, days)
+    live = spans.filter(live_row(F.col("on_hold"), F.col("plan_cancelled")) & (F.col("original_record") == 1))
+    return live.select("launch_id", "seen_from", "seen_until", F.inline(L.launch_metrics())).filter(
+        F.col("counted") & F.col("plan_month").isNotNull())
+
+
+def _seen_on(day: Column) -> Column:
+    return (day >= F.col("seen_from")) & (F.col("seen_until").isNull() | (day < F.col("seen_until")))
+
+
+def backfill_worldwide_trend(launches: DataFrame, days: dict[str, _dt.date]) -> DataFrame:
+    """The worldwide trend that the run on each close day of ``days`` (by
+    period) would have published, seeing only revisions modified before it.
+
+    Rather than rerunning the job per day, every revision gets the span of
+    close days that see it. Each of its metric rows is routed to the close days
+    whose trend window (the period and the five months before) holds its plan
+    month, at most six, by a join on the period. One aggregation and one window
+    give every day's published rows.
+    """
+    spark = launches.sparkSession
+    if not days:
+        return spark.createDataFrame([], TREND_SCHEMA).drop("period")
+    runs = spark.createDataFrame([(d, period_start(p)) for p, d in days.items()], "snapshot_date date, period_month date")
+    rows = _counted_spans(launches, list(days.values())).withColumn(
+        "period_month", F.explode(F.transform(F.sequence(F.lit(0), F.lit(5)), lambda k: F.add_months("plan_month", k))))
+    routed = rows.join(bounded_broadcast(runs), on="period_month", how="inner").filter(_seen_on(F.col("snapshot_date")))
     counts = routed.groupBy("snapshot_date", "period_month", "metric", "plan_month").agg(
-        F.count_if("hit").alias("hits"), F.count(F.lit(1)).alias("total")
+        F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("total")
     ).withColumn("rate", pct_half_up(F.col("hits"), F.col("total"), 1))
     w = Window.partitionBy("snapshot_date", "metric").orderBy(month_index(F.col("plan_month")))
     out = counts
@@ -187,6 +193,38 @@ def backfill_worldwide_trend(launches: DataFrame, calendar: DataFrame, first_day
     )
 
 
+def restatements(launches: DataFrame, days: dict[str, _dt.date]) -> DataFrame:
+    """How each published month reads now: per metric and period of ``days``,
+    the launches counted by the run on its close day against those counted with
+    every revision known today.
+
+    Both sets come from the same revision spans. A metric row is in the
+    published set of its plan month if that month's close day lies in its span,
+    and in the current set if its revision is the newest. Rows stay partitioned
+    by launch until the sets are compared, so the export is shuffled once.
+    """
+    if not days:
+        return launches.sparkSession.createDataFrame([], "metric string, fiscal_month string, published_total long, current_total long, "
+                                                         "published_rate decimal(13,1), current_rate decimal(13,1), added long, removed long, restated long")
+    close_day = F.create_map(*[x for p, d in days.items() for x in (F.lit(period_start(p)), F.lit(d))])
+    rows = _counted_spans(launches, list(days.values())).withColumn("close_day", F.try_element_at(close_day, F.col("plan_month")))
+    published = F.max(F.when(_seen_on(F.col("close_day")), F.col("hits")))
+    current = F.max(F.when(F.col("seen_until").isNull(), F.col("hits")))
+    pairs = rows.filter(F.col("close_day").isNotNull()).groupBy("launch_id", "metric", "plan_month").agg(
+        published.alias("was"), current.alias("now"))
+    was, now = F.col("was"), F.col("now")
+    counts = pairs.filter(was.isNotNull() | now.isNotNull()).groupBy("metric", "plan_month").agg(
+        F.count("was").alias("published_total"), F.count("now").alias("current_total"),
+        F.sum("was").alias("was_hits"), F.sum("now").alias("now_hits"),
+        F.count_if(was.isNull()).alias("added"), F.count_if(now.isNull()).alias("removed"), F.count_if(was != now).alias("restated"),
+    )
+    return counts.select(
+        F.concat("metric", F.lit("-WW")).alias("metric"), yyyymm(F.col("plan_month")).alias("fiscal_month"), "published_total", "current_total",
+        pct_half_up(F.col("was_hits"), F.col("published_total"), 1).alias("published_rate"),
+        pct_half_up(F.col("now_hits"), F.col("current_total"), 1).alias("current_rate"), "added", "removed", "restated",
+    )
+
+
 TREND_SCHEMA = T.StructType([
     T.StructField("metric", T.StringType()),
     T.StructField("fiscal_month", T.StringType()),

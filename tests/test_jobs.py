@@ -26,9 +26,9 @@ def _scope(sites: pd.DataFrame, label: str):
             return sites[col].fillna("").str.contains(label, regex=False)
 
         m = sites[hit("site_cluster") | hit("site_name") | hit("region")]
-    ids = {x for x in m["site_id"] if x != "TBC"} | {"0000-0000", "0000"}
+    ids = {x for x in m["site_id"] if x != "TBC"} | {"0000-0000"}
     props = {("0000" if x is None or (isinstance(x, float) and math.isnan(x)) else x) for x in m["property_code"]}
-    props = {x for x in props if x != "TBC"} | {"0000-0000", "0000"}
+    props = {x for x in props if x != "TBC"} | {"0000"}
     return ids, props
 
 

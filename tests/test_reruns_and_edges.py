@@ -1,5 +1,6 @@
 """Tables stored as folders, reruns after a stop, and odd texts."""
 
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -13,6 +14,7 @@ from kpirecon.jobs import launch
 from kpirecon.operators.captures import flatten_payloads
 from kpirecon.operators.compare import compare_with_tolerance
 from kpirecon.plans.current_state import current_state, merge_latest
+from kpirecon.plans.publish import restatements
 from kpirecon.sources.sinks import completed, mark_completed, read_report_csv, write_partitions, write_report_csv
 from kpirecon.streaming import jobs as streams
 
@@ -52,6 +54,32 @@ def test_history_keeps_written_periods(spark, small_dir, tmp_path):
     stamp = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(out) for f in files if f.startswith("part-")}
     assert sorted(map(str, launch.otl_backfill_history(spark, small_dir, out_dir=out).collect())) == first
     assert stamp == {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(out) for f in files if f.startswith("part-")}
+    recent = launch.otl_backfill_history(spark, small_dir, first_day="2024-01-01", out_dir=out).collect()
+    assert sorted(map(str, recent)) == [x for x in first if "fiscal_month='2024" in x or "fiscal_month='202312'" in x]
+    assert launch.otl_backfill_history(spark, small_dir, first_day="2030-01-01", last_day="2030-02-01", out_dir=out).collect() == []
+
+
+def test_restatements_tell_added_removed_and_changed_launches(spark):
+    day = dt.date(2024, 2, 11)
+    before, after = dt.datetime(2024, 2, 10, 23), dt.datetime(2024, 2, 11)
+
+    def row(launch_id, at, month=1, status="On-Time", original=1, hold="false"):
+        return launch_id, at, dt.date(2024, month, 5), None, status, None, None, original, hold, "false"
+
+    rows = [
+        row(1, before), row(1, after, status="Late"),  # a hit turned into a miss
+        row(2, before), row(2, before), row(2, after, month=2),  # moved to another month
+        row(3, after),  # came too late for the publication
+        row(4, before), row(4, after, hold="TRUE"),  # cancelled since
+        row(5, before, month=3), row(5, after),  # moved into the month
+        row(6, before, status=None), row(6, after, status="LATE"),  # a miss either way
+        row(7, before, original=0),
+    ]
+    launches = spark.createDataFrame(rows, "launch_id long, modified_at timestamp_ntz, dc_plan_date date, sales_plan_date date, dc_status string, "
+                                           "launch_status string, g15 string, original_record int, on_hold string, plan_cancelled string")
+    got = restatements(launches.repartition(5), {"202401": day}).collect()
+    assert [tuple(r) for r in got] == [("OTL-DC-WW", "202401", 4, 4, Decimal("75.0"), Decimal("50.0"), 2, 2, 1)]
+    assert restatements(launches, {}).collect() == []
 
 
 def test_another_bucket_count_adds_no_rows(spark, tmp_path):

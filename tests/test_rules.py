@@ -165,9 +165,9 @@ def test_scoping_lists_are_independent(spark):
         "site_id string, property_code string, site_name string, site_cluster string, region string")
     labels = spark.createDataFrame([("CL-1",), ("WW",), ("NOPE",)], "label string")
     lists = {r["label"]: (r["site_ids"], r["property_codes"]) for r in scope_sites(labels, sites).collect()}
-    assert lists["CL-1"] == (["0000", "0000-0000", "S1", "S2"], ["0000", "0000-0000", "P1", "P2"])
-    assert lists["WW"][0] == ["0000", "0000-0000", "S1", "S2"]
-    assert lists["NOPE"] == (["0000", "0000-0000"], ["0000", "0000-0000"])
+    assert lists["CL-1"] == (["0000-0000", "S1", "S2"], ["0000", "P1", "P2"])
+    assert lists["WW"][0] == ["0000-0000", "S1", "S2"]
+    assert lists["NOPE"] == (["0000-0000"], ["0000"])
     facts = spark.createDataFrame([(1, "S1", "P2"), (2, "S1", None), (3, "S9", "P1")],
                                   "safety_row_id long, site_id string, property_code string")
     ls, lp = scope_lists(labels, sites)

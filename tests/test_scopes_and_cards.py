@@ -21,20 +21,18 @@ def _labels(spark):
 
 def test_pairs_hold_what_the_lists_hold(spark):
     lists = {r["label"]: (r["site_ids"], r["property_codes"]) for r in scope_sites(_labels(spark), _sites(spark)).collect()}
-    assert lists["North"] == (["0000", "0000-0000", "S1"], ["0000", "0000-0000", "P1"])
-    assert lists["Nowhere"] == (["0000", "0000-0000"], ["0000", "0000-0000"])
+    assert lists["North"] == (["0000-0000", "S1"], ["0000", "P1"])
+    assert lists["Nowhere"] == (["0000-0000"], ["0000"])
     sites, properties = scope_lists(_labels(spark), _sites(spark))
     for pairs, at in ((sites, 0), (properties, 1)):
         assert sorted(map(tuple, pairs.collect())) == sorted((k, x) for k, v in lists.items() for x in v[at])
 
 
 def test_site_ids_keep_unconfirmed_sites(spark):
-    def ids(match_case):
-        rows = scope_site_ids(_labels(spark), _sites(spark), match_case).filter("label = 'north'").collect()
-        return sorted(r["site_id"] for r in rows)
-
-    assert ids(True) == ["TBC"]
-    assert ids(False) == ["S1", "TBC"]
+    found = {(r["label"], r["site_id"]): r["same_case"] for r in scope_site_ids(_labels(spark), _sites(spark)).collect()}
+    assert {k[1]: v for k, v in found.items() if k[0] == "north"} == {"0000-0000": True, "S1": False, "TBC": True}
+    assert {k[1]: v for k, v in found.items() if k[0] == "WW"} == {"0000-0000": True, "S1": True, "S3": True, "TBC": True}
+    assert found["Nowhere", "0000-0000"]
 
 
 def test_stored_incident_query_equals_the_computed_kpi(spark, small_dir):

@@ -99,7 +99,7 @@ def test_empty_result_clears_its_period_only(spark, small_dir, tmp_path):
 def test_backfill_equals_one_run_per_close_day(spark, small_dir):
     launches = read_table(spark, small_dir, "launches")
     calendar = read_table(spark, small_dir, "close_calendar")
-    hist = P.backfill_worldwide_trend(launches, calendar, dt.date(2021, 2, 1), dt.date(2024, 12, 31))
+    hist = P.backfill_worldwide_trend(launches, P.close_days_between(calendar, dt.date(2021, 2, 1), dt.date(2024, 12, 31)))
     hist_rows = {(r["metric"], r["fiscal_month"]): r for r in hist.collect()}
     days = [r["calendar_date"] for r in P.close_days(calendar).orderBy("calendar_date").collect()
             if dt.date(2021, 2, 1) <= r["calendar_date"] <= dt.date(2024, 12, 31)]
