@@ -78,6 +78,13 @@ def period_before(as_of: _dt.date) -> str:
     return f"{prev.year:04d}{prev.month:02d}"
 
 
+def months_before(period: str, n: int) -> list[str]:
+    """The ``n`` calendar months before a yyyyMM period, latest first."""
+    start = period_start(period)
+    index = start.year * 12 + start.month - 1
+    return [f"{(index - k) // 12:04d}{(index - k) % 12 + 1:02d}" for k in range(1, n + 1)]
+
+
 def as_date(value) -> _dt.date:
     if isinstance(value, _dt.datetime):
         return value.date()

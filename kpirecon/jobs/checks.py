@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpirecon.functions.months import check_period, period_start
+from kpirecon.functions.months import check_period
 from kpirecon.operators.captures import materialized_scores
 from kpirecon.operators.compare import verdicts
-from kpirecon.plans import launches as L
 from kpirecon.plans import validation as V
-from kpirecon.sources.tables import Extracts
+from kpirecon.plans.kpis import DEFINED_KPIS, KpiDefinition, KpiInputs, captured, on_time_launch, recomputed
 from kpirecon.session import reliable_checkpoint, work_path
 from kpirecon.sources.sinks import completed, mark_completed, read_partitioned, write_partitions
 
 
-def _inputs(spark: SparkSession, base_dir: str) -> V.KpiInputs:
-    return V.KpiInputs.from_folder(spark, base_dir)
+def _inputs(spark: SparkSession, base_dir: str) -> KpiInputs:
+    return KpiInputs.from_folder(spark, base_dir)
 
 
 def validate_all_kpis(spark: SparkSession, base_dir: str, period: str = "202410",
@@ -27,18 +29,18 @@ def validate_all_kpis(spark: SparkSession, base_dir: str, period: str = "202410"
     return report.filter(F.col("record_type") == "comparison").select(*V.COMPARISON_COLUMNS)
 
 
-def _validate_one(spark: SparkSession, base_dir: str, kpis: list[str], period: str,
-                  out_dir: str | None, with_drift: bool) -> DataFrame:
+def _validate_one(spark: SparkSession, base_dir: str, kpis: list[str], period: str, out_dir: str | None,
+                  with_drift: bool, definitions: Sequence[KpiDefinition] = ()) -> DataFrame:
     check_period(period)
     inputs = _inputs(spark, base_dir)
     checks = V.forced_checks(spark, inputs.specs, kpis, [period])
     scores = materialized_scores(inputs.captures.filter(F.col("period") == period))
-    comparison, source = V.reconcile(inputs, checks, scores)
+    reported, source = V.both_sides(inputs, checks, scores, definitions)
     if with_drift:
-        drift_rows = V.drift(checks.filter(F.col("expected").isNotNull()), V.reported_scores(scores, checks), source)
+        drift_rows = V.drift(checks.filter(F.col("expected").isNotNull()), reported, source)
     else:
         drift_rows = spark.createDataFrame([], "kpi string, period string, category string, drift string")
-    comparison = reliable_checkpoint(comparison)
+    comparison = reliable_checkpoint(V.reconcile(checks, reported, source))
     path = out_dir or work_path(spark, "kpi_report", base_dir)
     write_partitions(V.report_rows(comparison, drift_rows), path, ["kpi", "period"])
     return comparison
@@ -81,10 +83,7 @@ def category_drift(spark: SparkSession, base_dir: str, period: str = "202410") -
     inputs = _inputs(spark, base_dir)
     checks = V.enabled_checks(inputs.specs, [period], flat_only=True)
     scores = materialized_scores(inputs.captures.filter(F.col("period") == period))
-    reported = V.reported_scores(scores, checks)
-    needed = [k for k in V.needed_kpis(checks) if V.KPI_SOURCES.get(k)]
-    source = reliable_checkpoint(V.source_scores(inputs, checks, reported, needed))
-    return V.drift(checks, reported, source)
+    return V.drift(checks, *V.both_sides(inputs, checks, scores))
 
 
 def mismatch_list(spark: SparkSession, base_dir: str, period: str = "202410") -> DataFrame:
@@ -101,25 +100,38 @@ def kpi_verdicts(spark: SparkSession, base_dir: str, period: str = "202410", all
 
 
 def report_table_sink(spark: SparkSession, base_dir: str, period: str = "202410",
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, definitions: Sequence[KpiDefinition] = ()) -> DataFrame:
     """Store the period's comparison rows and category drift in one table
     partitioned by kpi and period (a rerun replaces only those partitions);
-    returns the stored rows of the period."""
+    returns the stored rows of the period. KPIs in ``definitions`` come on top
+    of the built-in ones or take their place."""
     check_period(period)
     inputs = _inputs(spark, base_dir)
+    names = [d.name for d in definitions]
     checks = V.enabled_checks(inputs.specs, [period])
+    if names:
+        checks = reliable_checkpoint(checks.unionByName(V.unspecified_checks(inputs.specs, names, [period])))
     scores = materialized_scores(inputs.captures.filter(F.col("period") == period))
-    comparison, source = V.reconcile(inputs, checks, scores)
-    flat = V.enabled_checks(inputs.specs, [period], flat_only=True)
-    drift_rows = V.drift(flat, V.reported_scores(scores, flat), source)
+    reported, source = V.both_sides(inputs, checks, scores, definitions)
+    drift_rows = V.drift(V.enabled_checks(inputs.specs, [period], flat_only=True), reported, source)
     path = out_dir or work_path(spark, "kpi_report_table", base_dir)
-    rows = reliable_checkpoint(V.report_rows(comparison, drift_rows))
+    rows = reliable_checkpoint(V.report_rows(V.reconcile(checks, reported, source, names), drift_rows))
     written = checks.select("kpi", "period").distinct()
     write_partitions(rows, path, ["kpi", "period"], covered=written)
     stored = read_partitioned(spark, path, V.REPORT_SCHEMA).join(written, on=["kpi", "period"], how="left_semi")
     return stored.select(*V.REPORT_COLUMNS)
 
 
+def custom_kpi_validation(spark: SparkSession, base_dir: str, period: str = "202410",
+                          definitions: Sequence[KpiDefinition] = tuple(DEFINED_KPIS), out_dir: str | None = None) -> DataFrame:
+    """The period's KPI checks with KPIs that the caller defines. By default
+    these are the on-time launch card against the launch export and the delivery
+    card against its dashboard."""
+    path = out_dir or work_path(spark, "kpi_report_custom", base_dir)
+    report = report_table_sink(spark, base_dir, period, path, definitions)
+    return report.filter(F.col("record_type") == "comparison").select(*V.COMPARISON_COLUMNS)
+
+
 def kpi_validation_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             chunk_months: int = 12) -> DataFrame:
     """Reconcile every period that has specs, in ascending order, and collect
@@ -139,7 +151,7 @@ def kpi_validation_backfill(spark: SparkSession, base_dir: str, out_dir: str | N
     for i in range(0, len(todo), chunk_months):
         chunk = todo[i:i + chunk_months]
         checks = V.enabled_checks(inputs.specs, chunk)
-        comparison, _ = V.reconcile(inputs, checks, scores)
+        comparison = V.reconcile(checks, *V.both_sides(inputs, checks, scores))
         write_partitions(V.report_rows(comparison, spark.createDataFrame(
             [], "kpi string, period string, category string, drift string")), path, ["kpi", "period"])
         mark_completed(spark, path, chunk)
@@ -153,26 +165,5 @@ def validate_on_time_launch(spark: SparkSession, base_dir: str, period: str = "2
     worldwide OTL rate recomputed from the launch export: YTD is the year's
     rate through the period, the month is the period's rate, both rendered
     with one decimal. ``metric`` picks OTL-DC or OTL-G15."""
-    check_period(period)
-    inputs = _inputs(spark, base_dir)
-    start = period_start(period)
-    as_of = start.replace(year=start.year + 1, month=1) if start.month == 12 else start.replace(month=start.month + 1)
-    rows = L.metric_rows(L.live_launches(Extracts(spark, base_dir)("launches")), as_of)
-    name = f"{metric}-WW"
-    ytd = L.worldwide_ytd(rows, as_of).filter(F.col("metric") == name).select(
-        F.lit("YTD").alias("horizon"), F.col("rate").cast("string").alias("raw"))
-    mtd = L.worldwide_monthly(rows, as_of).filter(
-        (F.col("metric") == name) & (F.col("fiscal_month") == period)
-    ).select(F.lit("MTD").alias("horizon"), F.col("rate").cast("string").alias("raw"))
-    source = ytd.unionByName(mtd).select(
-        F.lit("on_time_launch").alias("kpi"), F.lit(period).alias("period"), F.lit("").alias("scope"),
-        F.lit("LM & SM").alias("category"), "horizon", "raw",
-    )
-    checks = V.forced_checks(spark, inputs.specs, ["on_time_launch"], [period])
-    scores = materialized_scores(inputs.captures.filter(F.col("period") == period))
-    comparison, all_source = V.reconcile(inputs, checks, scores, extra_source=source)
-    drift_rows = V.drift(checks.filter(F.col("expected").isNotNull()), V.reported_scores(scores, checks), all_source)
-    comparison = reliable_checkpoint(comparison)
-    path = out_dir or work_path(spark, "kpi_report", base_dir)
-    write_partitions(V.report_rows(comparison, drift_rows), path, ["kpi", "period"])
-    return comparison
+    card = KpiDefinition("on_time_launch", captured("on_time_launch"), recomputed(partial(on_time_launch, metric=metric)))
+    return _validate_one(spark, base_dir, ["on_time_launch"], period, out_dir, True, [card])

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpirecon.functions.months import check_period
+from kpirecon.functions.months import check_period, months_before, periods_frame
 from kpirecon.operators import captures as C
+from kpirecon.operators.trailing import trailing_months
 from kpirecon.plans import scorecard as S
+from kpirecon.plans.kpis import KpiInputs, scorecard_values
 from kpirecon.session import reliable_checkpoint, work_path
 from kpirecon.sources.sinks import read_partitioned, read_report_csv, write_partitions, write_report_csv
 from kpirecon.sources.tables import Extracts
@@ -147,3 +149,29 @@ def propagate_no_data(spark: SparkSession, base_dir: str, period: str = "202410"
         "kpi", "scope", "category", "horizon",
         F.col("raw").alias("reported_raw"), F.lit("No Data").alias("source_raw"), F.lit("match").alias("status"),
     )
+
+
+SCORECARD_TABLE = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("kpi", "category", "horizon")]
+    + [T.StructField(c, T.DoubleType()) for c in ("value", "prev1", "prev2", "prev3", "prev4", "prev5")]
+    + [T.StructField("period", T.StringType())]
+)
+
+
+def scorecard_build(spark: SparkSession, base_dir: str, periods: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """The whole scorecard from the facts: every KPI, category and horizon of
+    ``periods`` (default: all that have a KPI spec) with its values of the five
+    previous months. All periods are worked out in one job, those before the
+    asked ones included, and stored by period; a rerun replaces its periods."""
+    inputs = KpiInputs.from_folder(spark, base_dir)
+    known = {r["period"] for r in inputs.specs.select("period").distinct().collect()}
+    wanted = sorted(known) if periods is None else sorted(map(check_period, set(periods)))
+    schema = ["kpi", "period", "category", "horizon", *SCORECARD_TABLE.names[3:-1]]
+    if not wanted:
+        return spark.createDataFrame([], SCORECARD_TABLE).select(*schema)
+    earlier = {m for p in wanted for m in months_before(p, 5)} & known
+    values = scorecard_values(inputs, periods_frame(spark, [*wanted, *earlier]))
+    rows = trailing_months(values, ["kpi", "category", "horizon"], "period", "value")
+    path = out_dir or work_path(spark, "scorecard", base_dir)
+    write_partitions(rows.filter(F.col("period").isin(wanted)), path, ["period"])
+    return read_partitioned(spark, path, SCORECARD_TABLE).filter(F.col("period").isin(wanted)).select(*schema)

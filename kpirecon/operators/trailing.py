@@ -18,7 +18,8 @@ def trailing_months(
     prefix: str = "prev",
 ) -> DataFrame:
     """Add ``prev1..prevN``: the value of the same keys exactly k calendar
-    months earlier, or ``fill`` when that month has no row.
+    months earlier, or ``fill`` when that month has no row. A row whose value
+    is NULL gives NULL.
 
     A range frame on a month index reaches the exact month, so a gap yields
     the fill value instead of an older month's value (a row-based lag would
@@ -30,6 +31,6 @@ def trailing_months(
     w = Window.partitionBy(*keys).orderBy("_midx")
     value_type = dict(df.dtypes)[value_col]
     for k in range(1, n + 1):
-        earlier = F.max(value_col).over(w.rangeBetween(-k, -k))
-        out = out.withColumn(f"{prefix}{k}", F.coalesce(earlier, fill.cast(value_type)))
+        earlier = F.max(F.struct(value_col)).over(w.rangeBetween(-k, -k))
+        out = out.withColumn(f"{prefix}{k}", F.when(earlier.isNull(), fill.cast(value_type)).otherwise(earlier[value_col]))
     return out.drop("_midx")

@@ -50,7 +50,7 @@ def _year_filter(facts: DataFrame, month_col: str, periods: DataFrame) -> DataFr
     return facts.join(years, F.year(facts[month_col]) == years["_year"], "left_semi")
 
 
-def _horizons(df: DataFrame, keys: list[str], ytd: Column, mtd: Column, extra: dict | None = None) -> DataFrame:
+def horizon_rows(df: DataFrame, keys: list[str], ytd: Column, mtd: Column, extra: dict | None = None) -> DataFrame:
     """Two rows per key: horizon YTD with ``ytd`` and MTD with ``mtd``."""
     extra = extra or {}
     rows = F.array(
@@ -92,7 +92,7 @@ def schedule_attainment(schedule: DataFrame, sites: DataFrame, periods: DataFram
         F.sum(F.when(F.col("is_mtd"), F.col("s"))).alias("s_mtd"),
         F.sum(F.when(F.col("is_mtd"), F.col("c")).otherwise(0)).alias("c_mtd"),
     )
-    out = _horizons(sums, ["period", "category"],
+    out = horizon_rows(sums, ["period", "category"],
                     _mean_pct(F.col("s_ytd"), F.col("c_ytd")), _mean_pct(F.col("s_mtd"), F.col("c_mtd")))
     return out.withColumn("raw", percent_text(F.col("value")))
 
@@ -144,7 +144,7 @@ def batch_performance(batches: DataFrame, brand_lookup: DataFrame, sites: DataFr
         F.sum(F.when(F.col("is_mtd"), F.col("h")).otherwise(0)).alias("h_mtd"),
         F.sum(F.when(F.col("is_mtd"), F.col("n")).otherwise(0)).alias("n_mtd"),
     )
-    out = _horizons(counts, ["period", "category"],
+    out = horizon_rows(counts, ["period", "category"],
                     pct_half_even(F.col("h_ytd"), F.col("n_ytd")), pct_half_even(F.col("h_mtd"), F.col("n_mtd")))
     return out.withColumn("raw", percent_text(F.col("value")))
 
@@ -174,7 +174,7 @@ def issue_count(issues: DataFrame, brand_lookup: DataFrame, periods: DataFrame)
         F.count(F.lit(1)).alias("ytd"), F.count_if("in_month").alias("mtd")
     )
     full = periods.select("period").join(counts, on="period", how="left").fillna(0, ["ytd", "mtd"])
-    out = _horizons(full.withColumn("category", F.lit(COMBINED_CATEGORY)), ["period", "category"],
+    out = horizon_rows(full.withColumn("category", F.lit(COMBINED_CATEGORY)), ["period", "category"],
                     F.col("ytd"), F.col("mtd"))
     return out.withColumn("raw", F.col("value").cast("string"))
 
@@ -248,7 +248,7 @@ def stockout_count(snapshots: DataFrame, periods: DataFrame, categories: list[st
     )
     grid = periods.select("period", F.explode(F.array(*[F.lit(c) for c in categories])).alias("category"))
     full = grid.join(counts, on=["period", "category"], how="left").fillna(0, ["month", "year"])
-    return _horizons(full, ["period", "category"], F.col("year"), F.col("month"))
+    return horizon_rows(full, ["period", "category"], F.col("year"), F.col("month"))
 
 
 def stockout_count_history(snapshots: DataFrame, categories: list[str] | None = None) -> DataFrame:
@@ -285,7 +285,7 @@ def supplier_otif(deliveries: DataFrame, periods: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("is_mtd"), F.col("total"))).alias("t_mtd"),
     )
     full = periods.select("period").join(sums, on="period", how="left")
-    return _horizons(full.withColumn("category", F.lit(COMBINED_CATEGORY)), ["period", "category"],
+    return horizon_rows(full.withColumn("category", F.lit(COMBINED_CATEGORY)), ["period", "category"],
                      ratio_half_up(F.col("o_ytd"), F.col("t_ytd")), ratio_half_up(F.col("o_mtd"), F.col("t_mtd")))
 
 

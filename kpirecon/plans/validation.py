@@ -9,66 +9,24 @@ and verdicts are derived from the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpirecon.functions.months import with_period_columns
-from kpirecon.functions.numbers import plain_number_text
-from kpirecon.operators.captures import materialized_scores
 from kpirecon.operators.compare import align, category_drift, compare_with_tolerance
-from kpirecon.plans import safety, supply
+from kpirecon.plans.kpis import FLAT_KPIS, SAFETY_KPIS, KpiDefinition, KpiInputs, safety_values
+from kpirecon.plans.scorecard import SCORECARD
 from kpirecon.session import bounded_broadcast, reliable_checkpoint
-from kpirecon.sources.tables import Extracts
 
 KEY = ["kpi", "period", "scope", "category", "horizon"]
 COMPARISON_COLUMNS = KEY + ["reported_raw", "source_raw", "delta", "status"]
-SCORECARD = "scorecard"
 DEFAULT_TOLERANCE = 0.5
 
-# Scorecard KPI names and the recomputation that feeds each.
-KPI_SOURCES = {
-    "schedule_attainment": "schedule_attainment",
-    "batch_performance": "batch_performance",
-    "issue_count": "issue_count",
-    "supplier_reliability": "supplier_otif",
-    "stockouts": "stockout_count",
-    "sif_incidents": "safety_incidents",
-    "sif_controls": "safety_controls_pct",
-    "sif_reporting": "safety_reporting_ratio",
-    "on_time_launch": None,
-}
-SAFETY_KPIS = ["sif_incidents", "sif_controls", "sif_reporting"]
 NO_DATA = "No Data"
-NOT_APPLICABLE = "N/A"
-
-
-class KpiInputs:
-    """The source extracts a reconciliation reads, opened on first use so a
-    run touches only the tables its checks need."""
-
-    TABLES = {
-        "captures": "scorecard_captures", "specs": "kpi_specs", "schedule": "schedule_facts",
-        "batches": "batch_results", "issues": "quality_issues", "stockouts": "stockout_snapshots",
-        "deliveries": "supplier_deliveries", "safety": "safety_facts", "sites": "sites",
-        "brand_lookup": "brand_lookup",
-    }
-
-    def __init__(self, extracts: Extracts):
-        self._extracts = extracts
-        self._frames: dict[str, DataFrame] = {}
-
-    def __getattr__(self, name: str) -> DataFrame:
-        tables = type(self).TABLES
-        if name not in tables:
-            raise AttributeError(name)
-        if name not in self._frames:
-            self._frames[name] = self._extracts(tables[name])
-        return self._frames[name]
-
-    @classmethod
-    def from_folder(cls, spark: SparkSession, base_dir: str) -> "KpiInputs":
-        return cls(Extracts(spark, base_dir))
 
 
 def enabled_checks(specs: DataFrame, periods: list[str] | None = None, flat_only: bool = False) -> DataFrame:
@@ -91,74 +49,66 @@ def forced_checks(spark: SparkSession, specs: DataFrame, kpis: list[str], period
     )
 
 
+def unspecified_checks(specs: DataFrame, kpis: list[str], periods: list[str]) -> DataFrame:
+    """Checks for those of ``kpis`` and ``periods`` that have no spec at all."""
+    grid = forced_checks(specs.sparkSession, specs, kpis, periods)
+    return grid.join(specs.select("kpi", "period"), ["kpi", "period"], "left_anti")
+
+
 def reported_scores(scores: DataFrame, checks: DataFrame) -> DataFrame:
     """The scorecard's captured rows for the checked KPIs and periods."""
     keys = bounded_broadcast(checks.select("kpi", "period").distinct())  # KPIs x months
     return scores.filter(F.col("source") == SCORECARD).join(keys, on=["kpi", "period"], how="left_semi")
 
 
-def _number_raw(value) -> F.Column:
-    return F.coalesce(plain_number_text(value), F.lit(NOT_APPLICABLE))
-
-
-def _count_raw(value) -> F.Column:
-    return F.coalesce(value.cast("string"), F.lit(NOT_APPLICABLE))
-
-
 def source_scores(inputs: KpiInputs, checks: DataFrame, reported: DataFrame, needed: list[str]) -> DataFrame:
     """Recomputed score rows (kpi, period, scope, category, horizon, raw)
-    for every KPI in ``needed``, each over the periods its checks ask for.
+    for those of ``needed`` that have a recomputation, each over the periods its
+    checks ask for.
 
     Safety values belong to a category, not a tier: each (period, label) is
     summed once for all three safety KPIs and then given to every reported
     scope holding that category.
     """
     parts = []
-
-    def periods_of(kpi: str) -> DataFrame:
-        return with_period_columns(checks.filter(F.col("kpi") == kpi).select("period").distinct())
-
-    def flat(kpi: str, df: DataFrame, raw) -> DataFrame:
-        return df.select(F.lit(kpi).alias("kpi"), "period", F.lit("").alias("scope"), "category", "horizon",
-                         raw.alias("raw"))
-
-    if "schedule_attainment" in needed:
-        df = supply.schedule_attainment(inputs.schedule, inputs.sites, periods_of("schedule_attainment"))
-        parts.append(flat("schedule_attainment", df, F.col("raw")))
-    if "batch_performance" in needed:
-        df = supply.batch_performance(inputs.batches, inputs.brand_lookup, inputs.sites, periods_of("batch_performance"))
-        parts.append(flat("batch_performance", df, F.col("raw")))
-    if "issue_count" in needed:
-        df = supply.issue_count(inputs.issues, inputs.brand_lookup, periods_of("issue_count"))
-        parts.append(flat("issue_count", df, F.col("raw")))
-    if "supplier_reliability" in needed:
-        df = supply.supplier_otif(inputs.deliveries, periods_of("supplier_reliability"))
-        parts.append(flat("supplier_reliability", df, _number_raw(F.col("value"))))
-    if "stockouts" in needed:
-        df = supply.stockout_count(inputs.stockouts, periods_of("stockouts"))
-        parts.append(flat("stockouts", df, _count_raw(F.col("value"))))
+    for kpi in needed:
+        if kpi in FLAT_KPIS:
+            values = FLAT_KPIS[kpi](inputs, _periods_of(checks, kpi))
+            parts.append(values.select(F.lit(kpi).alias("kpi"), "period", F.lit("").alias("scope"), "category", "horizon", "raw"))
     wanted_safety = [k for k in SAFETY_KPIS if k in needed]
     if wanted_safety:
         holders = reported.filter(F.col("kpi").isin(*wanted_safety)).select("kpi", "period", "scope", "category").distinct()
         label_periods = with_period_columns(holders.select("period", F.col("category").alias("label")).distinct())
-        sums = safety.safety_sums(inputs.safety, inputs.sites, label_periods, "sql")
-        builders = {
-            "sif_incidents": (safety.incidents, _count_raw),
-            "sif_controls": (safety.controls_pct, _number_raw),
-            "sif_reporting": (safety.reporting_ratio, _number_raw),
-        }
-        for kpi in wanted_safety:
-            fn, render = builders[kpi]
-            values = fn(sums).select("period", "category", "horizon", render(F.col("value")).alias("raw"))
+        for kpi, values in safety_values(inputs, label_periods, wanted_safety).items():
             scoped = holders.filter(F.col("kpi") == kpi).join(values, on=["period", "category"], how="inner")
             parts.append(scoped.select(*KEY, "raw"))
-    if not parts:
-        return reported.sparkSession.createDataFrame([], "kpi string, period string, scope string, "
-                                                         "category string, horizon string, raw string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts, _no_scores(reported.sparkSession))
+
+
+def _periods_of(checks: DataFrame, kpi: str) -> DataFrame:
+    return with_period_columns(checks.filter(F.col("kpi") == kpi).select("period").distinct())
+
+
+def _no_scores(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in [*KEY, "raw"]))
+
+
+def both_sides(inputs: KpiInputs, checks: DataFrame, scores: DataFrame,
+               definitions: Sequence[KpiDefinition] = ()) -> tuple[DataFrame, DataFrame]:
+    """What is reported and what is recomputed for ``checks``. A KPI in
+    ``definitions`` gets both sides from there. The recomputed rows are stored,
+    so that no later use reads the facts again."""
+    needed = needed_kpis(checks)
+    defined = [d for d in definitions if d.name in needed]
+    names = [d.name for d in defined]
+    built_in = checks.filter(~F.col("kpi").isin(*names)) if names else checks
+    reported = reported_scores(scores, built_in).select(*KEY, "raw")
+    source = source_scores(inputs, built_in, reported, [k for k in needed if k not in names])
+    for d in defined:
+        periods = _periods_of(checks, d.name)
+        own, other = (side(inputs, scores, periods).withColumn("kpi", F.lit(d.name)).select(*KEY, "raw") for side in (d.reported, d.source))
+        reported, source = reported.unionByName(own), source.unionByName(other)
+    return reported, reliable_checkpoint(source)
 
 
 def needed_kpis(checks: DataFrame) -> list[str]:
@@ -167,26 +117,18 @@ def needed_kpis(checks: DataFrame) -> list[str]:
     return sorted(r["kpi"] for r in checks.select("kpi").distinct().collect())
 
 
-def reconcile(inputs: KpiInputs, checks: DataFrame, scores: DataFrame | None = None,
-              extra_source: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Comparison rows for ``checks``, plus the recomputed source rows, which
-    are stored first so that no later use reads the facts again.
-    ``extra_source`` adds score rows recomputed elsewhere (same columns)."""
-    scores = scores if scores is not None else materialized_scores(inputs.captures)
-    reported = reported_scores(scores, checks)
-    needed = [k for k in needed_kpis(checks) if KPI_SOURCES.get(k)]
-    source = source_scores(inputs, checks, reported, needed)
-    if extra_source is not None:
-        source = source.unionByName(extra_source.select(*KEY, "raw"))
-    source = reliable_checkpoint(source)
+def reconcile(checks: DataFrame, reported: DataFrame, source: DataFrame, defined: Sequence[str] = ()) -> DataFrame:
+    """Comparison rows for ``checks``: both sides aligned over the union of
+    their keys and judged with each check's tolerance. A built-in safety KPI that
+    reports no data is not held against a recomputed value."""
     aligned = align(reported, source, KEY)
-    no_data = F.col("kpi").isin(*SAFETY_KPIS) & (F.col("reported_raw") == NO_DATA)
+    no_data = F.col("kpi").isin([k for k in SAFETY_KPIS if k not in defined]) & (F.col("reported_raw") == NO_DATA)
     aligned = aligned.withColumn("source_raw", F.when(no_data, F.lit(NO_DATA)).otherwise(F.col("source_raw"))).withColumn(
         "has_source", F.col("has_source") | no_data
     )
     tol = bounded_broadcast(checks.select("kpi", "period", "tolerance").distinct())  # KPIs x months
     judged = compare_with_tolerance(aligned.join(tol, on=["kpi", "period"], how="inner"), F.col("tolerance"))
-    return judged.select(*COMPARISON_COLUMNS), source
+    return judged.select(*COMPARISON_COLUMNS)
 
 
 def drift(checks: DataFrame, reported: DataFrame, source: DataFrame) -> DataFrame:
