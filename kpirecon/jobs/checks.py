@@ -7,12 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kpirecon.functions.months import check_period
 from kpirecon.operators.captures import materialized_scores
 from kpirecon.operators.compare import verdicts
 from kpirecon.plans import validation as V
 from kpirecon.plans.kpis import DEFINED_KPIS, KpiDefinition, KpiInputs, captured, on_time_launch, recomputed
+from kpirecon.plans.quarantine import quarantined_facts
 from kpirecon.session import reliable_checkpoint, work_path
 from kpirecon.sources.sinks import completed, mark_completed, read_partitioned, write_partitions
 
@@ -132,6 +134,15 @@ def custom_kpi_validation(spark: SparkSession, base_dir: str, period: str = "202
     return report.filter(F.col("record_type") == "comparison").select(*V.COMPARISON_COLUMNS)
 
 
+def source_fact_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every source fact that a KPI job drops or cannot count, with the reason,
+    written as a table for the data owners, a partition for each source."""
+    path = out_dir or work_path(spark, "fact_quarantine", base_dir)
+    quarantined_facts(_inputs(spark, base_dir)).write.mode("overwrite").partitionBy("source_table").parquet(path)
+    stored = read_partitioned(spark, path, T.StructType.fromDDL("row_id long, check string, source_table string"))
+    return stored.select("source_table", "row_id", "check")
+
+
 def kpi_validation_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             chunk_months: int = 12) -> DataFrame:
     """Reconcile every period that has specs, in ascending order, and collect

@@ -172,6 +172,15 @@ def otl_publish_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out
     return P.publish_run(spark, _launches(spark, base_dir), _calendar(spark, base_dir), as_of, root)
 
 
+def otl_catalog_publish(spark: SparkSession, database: str, year: int = 2024) -> DataFrame:
+    """Publish every close day of ``year`` into five tables of the catalog
+    database that holds ``launches`` and ``close_calendar``; returns what they
+    hold then."""
+    days = P.close_days(spark.table(f"{database}.close_calendar")).filter(F.year("calendar_date") == year)
+    P.publish_to_catalog(spark, database, [r["calendar_date"] for r in days.select("calendar_date").collect()])
+    return P.published_rates(spark, database)
+
+
 def replace_period_publish(spark: SparkSession, base_dir: str, year: int = 2024,
                            rerun_as_of=_dt.date(2024, 11, 14), out_dir: str | None = None) -> DataFrame:
     """Publish monthly worldwide rates for every close day of ``year``, then

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from kpirecon.functions.text import live_row
 from kpirecon.operators.revisions import latest_per_key
 from kpirecon.plans import launches as L
 from kpirecon.session import bounded_broadcast, reliable_checkpoint
+from kpirecon.sources.catalog import replace_table_partition
 from kpirecon.sources.sinks import replace_partition
 
 CLOSE_DAY_OFFSET = 10
@@ -103,6 +105,46 @@ def publish_run(spark: SparkSession, launches: DataFrame, calendar: DataFrame, a
     return spark.createDataFrame(results, schema)
 
 
+def publish_to_catalog(spark: SparkSession, database: str, run_dates: list[_dt.date]) -> None:
+    """Run the publication for each of ``run_dates`` in order, from the catalog
+    tables ``launches`` and ``close_calendar`` of ``database`` into five more
+    tables there. Each open run replaces its period in every table, so running a
+    day again, or all days after a stop, changes nothing.
+
+    A run sees the plan months closed before it. So one launch cube, cut off
+    at the last run, serves them all; each run takes its months of it.
+    """
+    days = sorted(d for d in map(as_date, run_dates) if gate_is_open(spark.table(f"{database}.close_calendar"), d))
+    if not days:
+        return
+    cube = reliable_checkpoint(L.launch_cube(L.metric_rows(L.live_launches(spark.table(f"{database}.launches")), days[-1])))
+    for day in days:
+        period = period_before(day)
+        targets = otl_targets(cube.filter(F.col("plan_month") < F.lit(day.replace(day=1))), day)
+
+        def publish(name: str) -> None:
+            rows = targets[name].filter(F.col("fiscal_month") == period).withColumn("snapshot_date", F.lit(day))
+            replace_table_partition(rows, f"{database}.{name}", "period", period)
+
+        with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
+            list(pool.map(publish, TARGETS))
+
+
+def published_rates(spark: SparkSession, database: str) -> DataFrame:
+    """Every row of the five published tables, read by name: ``target``,
+    ``fiscal_month``, ``metric``, ``pool``, ``country_code``, ``country_name``,
+    ``rate`` and the day that wrote it."""
+    names = {"worldwide_trend": "metric", "worldwide_ytd": "metric", "brand_trend": "metric_id", "brand_ytd": "metric_id",
+             "country_monthly": "kpi_name"}
+    parts = []
+    for target, metric in names.items():
+        table = spark.table(f"{database}.{target}")
+        own = [F.col(c) if c in table.columns else F.lit("").alias(c) for c in ("pool", "country_code", "country_name")]
+        parts.append(table.select(F.lit(target).alias("target"), "fiscal_month", F.col(metric).alias("metric"), *own,
+                                  F.col("rate").cast("decimal(13,2)").alias("rate"), "snapshot_date"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def replace_period_runs(spark: SparkSession, launches: DataFrame, run_dates: list, out_path: str) -> None:
     """Publish worldwide monthly rates for each run date in order, each run
     replacing only its own period.

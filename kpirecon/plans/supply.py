@@ -264,13 +264,18 @@ def stockout_count_history(snapshots: DataFrame, categories: list[str] | None =
 
 # ---------------------------------------------------------------- supplier OTIF
 
+def delivery_count(text: Column) -> Column:
+    """A count delivered as text; unreadable text is NULL."""
+    return text.try_cast("decimal(38,6)")
+
+
 def delivery_rows(deliveries: DataFrame) -> DataFrame:
     """Goods receipts with a readable receipt month; counts read as numbers,
     unreadable text as NULL."""
     return deliveries.select(
         month_from_name_and_year(F.col("receipt_month"), F.col("receipt_year")).alias("month"),
-        F.col("otif").try_cast("decimal(38,6)").alias("otif"),
-        F.col("total_deliveries").try_cast("decimal(38,6)").alias("total"),
+        delivery_count(F.col("otif")).alias("otif"),
+        delivery_count(F.col("total_deliveries")).alias("total"),
     ).filter(F.col("month").isNotNull())
 
 
