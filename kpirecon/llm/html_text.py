@@ -3,17 +3,24 @@
 A tree is built from the tags, with end tags implied where authors leave them
 out (``<p>`` after ``<p>``, ``<li>`` after ``<li>``, table rows and cells). As in
 browsers, a cell without a row gets one, and what stands in a table outside its
-cells and captions goes before the table. The tree is then rendered: hidden elements say nothing, blocks stand on lines of
-their own with an empty line around paragraphs and headings, list items have a
-mark, and the cells of a table are aligned in columns.
+cells and captions goes before the table. The tree is then rendered: hidden
+elements say nothing, blocks stand on lines of their own with an empty line
+around paragraphs and headings, list items have a mark, and the cells of a table
+are aligned in columns. A table within a cell is part of that cell's text.
+
+Time and output grow with the page's length, however deep its elements are nested
+and whatever it leaves open.
 
 Defined results: a null page is null, an empty one has empty text. Text outside
-all tags is text. End tags that open nothing are ignored.
+all tags is text. End tags that open nothing are ignored, as are declarations.
+Repeated pages are rendered each; other columns are not touched.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -23,7 +30,8 @@ from pyspark.sql import functions as F
 from kpirecon.sources.tables import read_table
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-UNSEEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "svg", "iframe", "object"}
+UNSEEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "iframe", "object",
+          "defs", "desc", "metadata", "symbol"}
 # What an open head can hold; anything else ends it.
 HEAD_CONTENT = {"title", "meta", "link", "style", "script", "base", "noscript", "template"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}
@@ -39,7 +47,12 @@ _SECTIONS = {"thead", "tbody", "tfoot"}
 # What a table is made of, and those of its elements that hold no text themselves.
 _PARTS = _SECTIONS | {"caption", "colgroup", "col", "tr", "td", "th"}
 _GRID = _SECTIONS | {"table", "colgroup", "tr"}
-_HIDDEN = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+# Within these a tag that closes itself has no content.
+_FOREIGN = {"svg", "math"}
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+# Cells longer than this don't widen their column.
+WIDEST = 40
 _BLANK = " \t\n\r\f"
 _SPACE = re.compile(f"[{_BLANK}]+")
 
@@ -47,10 +60,13 @@ _SPACE = re.compile(f"[{_BLANK}]+")
 class Node:
     """An element with its children: elements and texts."""
 
-    __slots__ = ("tag", "seen", "children")
+    __slots__ = ("tag", "gone", "visible", "children")
 
-    def __init__(self, tag: str, seen: bool = True):
-        self.tag, self.seen, self.children = tag, seen, []
+    def __init__(self, tag: str, gone: bool = False, visible: bool | None = None):
+        self.tag = tag
+        self.gone = gone  # neither it nor anything inside is shown
+        self.visible = visible  # None: as the element around it
+        self.children: list[Node | str] = []
 
 
 class TreeBuilder(HTMLParser):
@@ -58,37 +74,44 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        self.places = defaultdict(list)  # of the open elements of each tag, ascending
+
+    def _push(self, node: Node) -> None:
+        self.places[node.tag].append(len(self.open))
+        self.open.append(node)
+
+    def _cut(self, place: int) -> None:
+        """End the element at ``place`` and all inside it."""
+        for node in reversed(self.open[place:]):
+            self.places[node.tag].pop()
+        del self.open[place:]
+
+    def _last(self, tags: set[str]) -> int:
+        """Place of the innermost open element of ``tags``, or 0."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         """End the outermost open element of ``tags`` inside the nearest of ``within``."""
-        found = None
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in within:
-                break
-            if self.open[k].tag in tags:
-                found = k
-        if found:
-            del self.open[found:]
+        holder = self._last(within)
+        inside = [own[at] for own in (self.places.get(t, ()) for t in tags) if (at := bisect_right(own, holder)) < len(own)]
+        if inside:
+            self._cut(min(inside))
 
     def _innermost(self, tags: set[str]) -> int:
         """Place of the innermost open element of ``tags``; 0 if there is none or unseen content holds it off."""
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in tags:
-                return k
-            if self.open[k].tag in UNSEEN:
-                break
-        return 0
+        place = self._last(tags)
+        return place if place > self._last(UNSEEN) else 0
 
     def _make_room(self, tag: str, table: int) -> None:
         """End what is open in a table and cannot hold its part ``tag``; imply the row of a cell."""
         keep = table + 1
         for holders in {"tr": [_SECTIONS], "td": [_SECTIONS, {"tr"}], "th": [_SECTIONS, {"tr"}]}.get(tag, []):
             keep += keep < len(self.open) and self.open[keep].tag in holders
-        del self.open[keep:]
+        self._cut(keep)
         if tag in ("td", "th") and self.open[-1].tag != "tr":
             row = Node("tr")
             self.open[-1].children.append(row)
-            self.open.append(row)
+            self._push(row)
 
     def _place(self, child: Node | str, is_part: bool) -> None:
         """Add a child to the open element, or before the table if that has no place for it."""
@@ -101,7 +124,7 @@ class TreeBuilder(HTMLParser):
 
     def _end_head(self) -> None:
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self._cut(len(self.open) - 1)
 
     def handle_starttag(self, tag, attrs):
         if tag not in HEAD_CONTENT:
@@ -113,27 +136,29 @@ class TreeBuilder(HTMLParser):
         elif tag in _ENDS:
             self._end(*_ENDS[tag])
         if tag == "table" and self.open[outer := self._innermost({"table", "td", "th", "caption"})].tag == "table":
-            del self.open[outer:]
+            self._cut(outer)
         known = dict(attrs)
-        hidden = tag in UNSEEN or "hidden" in known or _HIDDEN.search(known.get("style") or "")
-        node = Node(tag, not hidden)
+        style = known.get("style") or ""
+        shown = _VISIBILITY.findall(style)
+        node = Node(tag, bool(tag in UNSEEN or "hidden" in known or _NO_DISPLAY.search(style)), shown[-1].lower() == "visible" if shown else None)
         self._place(node, tag in _PARTS)
         if tag not in VOID:
-            self.open.append(node)
+            self._push(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and tag in {"svg", "path"}:
-            self.handle_endtag(tag)
+        if tag not in VOID and self._last(_FOREIGN):
+            self._cut(len(self.open) - 1)
 
     def handle_endtag(self, tag):
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                return
-            # Only its own end tag ends a table, or that of unseen content around it.
-            if self.open[k].tag == "table" and tag not in UNSEEN:
-                return
+        place = self._last({tag})
+        # Only its own end tag ends a table, or that of unseen content around it.
+        if place and (tag in UNSEEN or place >= self._last({"table"})):
+            self._cut(place)
+
+    def parse_marked_section(self, i, report=1):
+        # A page has no marked sections; browsers skip what looks like one.
+        return self.parse_bogus_comment(i)
 
     def handle_data(self, data):
         blank = not data.strip(_BLANK)
@@ -146,91 +171,133 @@ class _Page:
     """Lines of text with the empty lines asked for between them."""
 
     def __init__(self):
-        self.lines, self.line, self.gap = [], "", False
+        self.lines: list[str] = []
+        self.parts: list[str] = []  # of the line being written
+        self.gap = False  # an empty line comes before the next text
+        self.mark = ""  # a list item's, until its first text
 
     def say(self, text: str, exact: bool = False) -> None:
         if exact:
             first, *more = text.split("\n")
-            self.line += first
+            self.parts.append(first)
             for x in more:
-                self.lines.append(self.line)
-                self.line = x
+                self.break_line()
+                self.parts.append(x)
             return
         text = _SPACE.sub(" ", text)
-        self.line += text.lstrip(" ") if not self.line or self.line.endswith(" ") else text
+        if not self.parts or self.parts[-1].endswith(" "):
+            text = text.lstrip(" ")
+        if text:
+            self.parts.append(text)
+
+    def _write(self, line: str) -> None:
+        if self.gap and self.lines:
+            self.lines.append("")
+        self.gap = False
+        self.lines.append(line)
+
+    def break_line(self) -> None:
+        """End the line even if it is empty."""
+        line = "".join(self.parts).rstrip()
+        self.parts = []
+        if line:
+            line, self.mark = self.mark + line, ""
+        self._write(line)
 
     def end_line(self, space: bool = False) -> None:
-        if self.line.strip():
-            if self.gap and self.lines:
-                self.lines.append("")
-            self.lines.append(self.line.rstrip())
-            self.gap = False
-        self.line = ""
+        if any(x.strip() for x in self.parts):
+            self.break_line()
+        self.parts = []
         self.gap |= space
 
+    def end_item(self) -> None:
+        """Write the mark of an item that has no text of its own."""
+        if self.mark:
+            self._write(self.mark.rstrip())
+            self.mark = ""
+
     def text(self) -> str:
         self.end_line()
-        return "\n".join(self.lines)
+        return "\n".join(self.lines).strip("\n")
 
 
-def _rows(table: Node) -> list[list[str]]:
-    """Cell texts of a table, its nested tables inside their cells."""
-    rows, todo = [], [table]
-    while todo:
-        node = todo.pop()
-        if isinstance(node, str) or not node.seen:
-            continue
-        if node.tag == "tr":
-            cells = [x for x in node.children if isinstance(x, Node) and x.seen and x.tag in ("td", "th")]
-            rows.append([" ".join(render(x).split()) for x in cells])
-        elif node is table or node.tag in ("thead", "tbody", "tfoot"):
-            todo.extend(reversed(node.children))
-    return [x for x in rows if any(x)]
+# Stands for the rows of a table whose text belongs to a cell around it.
+_IN_CELL = ()
 
 
 def render(root: Node) -> str:
     """Visible text below an element. Depth is bounded by memory, not by the call stack."""
-    page = _Page()
-    # (node, its list's mark or number) to enter, or a function to call on leaving.
-    todo: list = [(x, None, False) for x in reversed(root.children)]
+    pages = [_Page()]  # the page, and a cell's text while inside a table
+
+    def end_cell(rows: list[list[str]]) -> None:
+        rows[-1].append(" ".join(pages.pop().text().split()))
+
+    def end_table(rows: list[list[str]]) -> None:
+        rows = [x for x in rows if any(x)]
+        width = [0] * max(map(len, rows), default=0)
+        for row in rows:
+            for k, cell in enumerate(row):
+                width[k] = max(width[k], len(cell) if len(cell) <= WIDEST else 0)
+        for row in rows:
+            pages[-1].say("  ".join(cell.ljust(w) for cell, w in zip(row, width)), True)
+            pages[-1].end_line()
+
+    # Steps are functions to call, or nodes with: a list item's mark, whether white space
+    # counts, whether text is visible, and the rows of the table that the node is part of.
+    todo: list = [(x, "", False, True, None) for x in reversed(root.children)]
     while todo:
         step = todo.pop()
         if callable(step):
             step()
             continue
-        node, mark, exact = step
+        node, mark, exact, visible, rows = step
+        page = pages[-1]
         if isinstance(node, str):
-            page.say(node, exact)
+            if visible and not isinstance(rows, list):
+                page.say(node, exact)
+            continue
+        if node.gone:
             continue
-        if not node.seen:
+        visible = visible if node.visible is None else node.visible
+        tag = node.tag
+        if isinstance(rows, list):
+            if tag == "tr":
+                rows.append([])
+            if tag in ("td", "th"):
+                pages.append(_Page())
+                todo.append(lambda rows=rows: end_cell(rows))
+            if tag in _PARTS - {"caption"}:
+                todo.extend((x, "", False, visible, _IN_CELL if tag in ("td", "th") else rows) for x in reversed(node.children))
             continue
-        if node.tag == "br":
-            page.lines.append(page.line.rstrip())
-            page.line = ""
+        if tag == "br":
+            page.break_line()
             continue
-        block, space = node.tag in BLOCKS, node.tag in SPACED
-        if block:
+        if tag in BLOCKS or tag in _PARTS:
+            space = tag in SPACED
             page.end_line(space)
-            todo.append(lambda space=space: page.end_line(space))
-        if node.tag == "table":
-            captions = [x for x in node.children if isinstance(x, Node) and x.tag == "caption"]
-            rows = _rows(node)
-            width = [max(len(r[k]) for r in rows if k < len(r)) for k in range(max(map(len, rows), default=0))]
-            todo.append(lambda rows=rows, width=width: [(page.say("  ".join(c.ljust(w) for c, w in zip(r, width)), True), page.end_line()) for r in rows])
-            todo.extend((x, None, False) for x in reversed(captions))
+            todo.append(lambda page=page, space=space: page.end_line(space))
+        if tag == "table" and rows is None:
+            own: list[list[str]] = []
+            todo.append(lambda rows=own: end_table(rows))
+            todo.extend((x, "", False, visible, own) for x in reversed(node.children))
+            todo.extend((x, "", False, visible, None) for x in reversed(node.children) if isinstance(x, Node) and x.tag == "caption")
             continue
-        if node.tag == "li":
-            page.line = f"{mark or '-'} "
-        number = 0
-        steps = []
+        if tag == "li":
+            page.end_item()
+            page.mark = f"{mark or '-'} " if visible else ""
+            todo.append(page.end_item)
+            todo.append(page.end_line)
+        exact = exact or tag == "pre"
+        number, steps = 0, []
         for x in node.children:
-            own = None
-            if node.tag == "ol" and isinstance(x, Node) and x.tag == "li":
-                number += 1
-                own = f"{number}."
-            steps.append((x, own, exact or node.tag == "pre"))
+            is_item = isinstance(x, Node) and x.tag == "li"
+            number += is_item
+            steps.append((x, f"{number}." if is_item and tag == "ol" else "", exact, visible, rows))
+        if tag == "pre" and steps and isinstance(steps[0][0], str):
+            # A line break right after the tag is not part of the text.
+            steps[0] = (steps[0][0].removeprefix("\n"), *steps[0][1:])
         todo.extend(reversed(steps))
-    return page.text()
+    return pages[0].text()
 
 
 def page_text(html: str | None) -> str | None:

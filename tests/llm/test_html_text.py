@@ -26,6 +26,17 @@ PAGES = {
     "": "",
     "plain": "plain",
     "<div>" * 5000 + "deep": "deep",
+    "<p>x</p><p>a<br>b</p>": "x\n\na\nb",
+    "<p>x</p><pre>\n a\n  b</pre>y": "x\n\n a\n  b\n\ny",
+    "a<br><br>b<br>": "a\n\nb",
+    "<ul><li><p>a</p><p>b</p><li><div>c</div><li></ul>": "- a\n\nb\n\n- c\n-",
+    "<svg><title>no</title><circle r=1 /><text>yes</text></svg> on": "yes on",
+    "<div style='visibility:hidden'>a<b style='visibility: visible'>b</b></div>": "b",
+    "<div style='display:none'>a<b style='visibility: visible'>b</b></div>c": "c",
+    "a<![foo]>b<![CDATA[x]]>c<!doctype html>d": "ab" + "c" + "d",
+    "<table><tr><td>a<td>b<tr><td>" + "x" * 60 + "<td>c</table>": "a  b\n" + "x" * 60 + "  c",
+    "<table>" * 3000: "",
+    "<table><tr><td>a" * 3000: " ".join("a" * 3000),
 }
 
 
@@ -34,6 +45,14 @@ def test_pages(html):
     assert page_text(html) == PAGES[html]
 
 
+@pytest.mark.parametrize("html", [
+    "<i>" * 200_000 + "</b>" * 200_000, "<b><table><tr><td>" + "<i>" * 100_000 + "</b>" * 100_000, "<b>a</b>" * 200_000,
+    "<table><tr><td>" + "x" * 50_000 + "<tr><td>a<td>b" * 20_000, "<p>" * 200_000, "<li>a" * 100_000, "<table><tr>x" * 50_000,
+], ids=range(7))
+def test_long_pages_take_time_and_room_in_proportion(html):
+    assert len(page_text(html)) <= 3 * len(html)
+
+
 def test_column(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>x")], "page_id long, html string")
     assert [r[0] for r in pages.orderBy("page_id").select(visible_text("html")).collect()] == [None, "x"]
