@@ -156,6 +156,24 @@ class TreeBuilder(HTMLParser):
         if place and (tag in UNSEEN or place >= self._last({"table"})):
             self._cut(place)
 
+    # A tag or comment that never ends holds the rest of the page, as in browsers.
+    # The parser would look for an end again from every later sign of a tag.
+
+    def _or_rest(self, end: int) -> int:
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_starttag(self, i):
+        return self._or_rest(super().parse_starttag(i))
+
+    def parse_endtag(self, i):
+        return self._or_rest(super().parse_endtag(i))
+
+    def parse_comment(self, i, report=True):
+        return self._or_rest(super().parse_comment(i, report))
+
+    def parse_pi(self, i):
+        return self._or_rest(super().parse_pi(i))
+
     def parse_marked_section(self, i, report=1):
         # A page has no marked sections; browsers skip what looks like one.
         return self.parse_bogus_comment(i)

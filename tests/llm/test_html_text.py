@@ -36,6 +36,8 @@ PAGES = {
     "a<![foo]>b<![CDATA[x]]>c<!doctype html>d": "ab" + "c" + "d",
     "<table><tr><td>a<td>b<tr><td>" + "x" * 60 + "<td>c</table>": "a  b\n" + "x" * 60 + "  c",
     "<table>" * 3000: "",
+    "a<!-- b <i>c": "a",
+    "a<b title": "a",
     "<table><tr><td>a" * 3000: " ".join("a" * 3000),
 }
 
@@ -48,7 +50,8 @@ def test_pages(html):
 @pytest.mark.parametrize("html", [
     "<i>" * 200_000 + "</b>" * 200_000, "<b><table><tr><td>" + "<i>" * 100_000 + "</b>" * 100_000, "<b>a</b>" * 200_000,
     "<table><tr><td>" + "x" * 50_000 + "<tr><td>a<td>b" * 20_000, "<p>" * 200_000, "<li>a" * 100_000, "<table><tr>x" * 50_000,
-], ids=range(7))
+    "<!--" * 50_000, "<a x='" * 50_000, "</b" * 50_000, "<?" * 50_000,
+], ids=range(11))
 def test_long_pages_take_time_and_room_in_proportion(html):
     assert len(page_text(html)) <= 3 * len(html)
 
