@@ -30,6 +30,14 @@ def count_chunks(texts: DataFrame, text: str = "text", size: int = CHUNK_BYTES)
     return max(1, math.ceil(total / size))
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, made longer until no column in ``taken`` has it."""
+    used = {x.lower() for x in taken}
+    while name.lower() in used:
+        name += "_"
+    return name
+
+
 def chunk_of(doc_id: str | Column, n: int) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(n)).cast("int")
 

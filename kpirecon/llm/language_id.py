@@ -4,12 +4,14 @@ Features are TF-IDF weights of hashed character n-grams (1 to 3 characters).
 Document frequencies are counted over all labelled documents. The regression is
 trained on a sample of ``PER_LANGUAGE`` documents of each language or so, with
 the follow-the-regularised-leader rule and elastic-net penalties, which leaves
-most weights at 0. A fifth of the sample sets the temperature that makes the
-scores probabilities.
+most weights at 0. The temperature that makes the scores probabilities is set on
+examples held out fold by fold.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0,
 as is every text if nothing was learned. Documents without text or label teach
-nothing.
+nothing. Repeated rows count as often as they occur, and the sample is drawn by id
+and text together, so that missing or repeated ids don't change its size. Other
+columns are ignored.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ UNKNOWN = "und"
 PER_LANGUAGE = 500
 N_FEATURES = 1 << 16
 _SLICES = 16
+_FOLDS = 5
 
 _COUNTS = pa.schema([("slice", pa.int32()), ("counts", pa.binary()), ("texts", pa.int64())])
 _EXAMPLES = pa.schema([("lang", pa.string()), ("features", pa.binary()), ("shares", pa.binary())])
@@ -151,7 +154,7 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
 
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n_texts"))
     # One row for each language: small enough to go to every task.
-    sample = labelled.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("doc_id"), "n_texts") < per_language)
+    sample = labelled.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("doc_id", "text"), "n_texts") < per_language)
     sample = sample.select("lang", "text").mapInArrow(_examples, ddl(_EXAMPLES)).toArrow()
     # Tasks may end in any order; the same order each time gives the same model.
     rows = sorted(zip(*(sample.column(c).to_pylist() for c in _EXAMPLES.names)))
@@ -160,11 +163,15 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     for lang, feature, share in rows:
         at = np.frombuffer(feature, np.int32)
         examples.append((at, np.frombuffer(share, np.float32) * rarity[at], languages.index(lang)))
-    np.random.default_rng(3).shuffle(examples)
-    kept_back = examples[::5] if len(examples) >= 10 * len(languages) else examples
-    weights = follow_the_leader([x for k, x in enumerate(examples) if k % 5] if kept_back is not examples else examples, len(languages))
-    logits = np.array([value @ weights[at] for at, value, _ in kept_back])
-    temperature = _temperature(logits, np.array([x[2] for x in kept_back]))
+    # Each fold is judged by weights that the other folds give, and has its share of every language.
+    logits = np.zeros((len(examples), len(languages)))
+    for fold in range(_FOLDS):
+        own = follow_the_leader([x for k, x in enumerate(examples) if k % _FOLDS != fold], len(languages))
+        for k in range(fold, len(examples), _FOLDS):
+            at, value, _ = examples[k]
+            logits[k] = value @ own[at]
+    temperature = _temperature(logits, np.array([x[2] for x in examples]))
+    weights = follow_the_leader(examples, len(languages))
     table = np.zeros((len(languages), N_FEATURES + 1), np.float32)
     table[:, :N_FEATURES] = (weights * rarity[:, None]).T
     return Model(languages, table, temperature)

@@ -19,6 +19,8 @@ document id counts as training text. Repeated rows are rows of their own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,6 +124,14 @@ def _sum_top(summed: pa.Table) -> pa.Table:
     return table(_TOPS, [(np.stack(trees.top).tobytes(),)])
 
 
+def _add_tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = Top.empty()
+    for batch in batches:
+        for top in batch.column("top"):
+            total += Top(*np.frombuffer(top.as_buffer(), float).reshape(3, 256, 256))
+    yield pa.record_batch([pa.array([np.stack(total).tobytes()], pa.binary())], schema=_TOPS)
+
+
 def _predict(summed: pa.Table, top: Top) -> pa.Table:
     grams = unpack(summed, "grams")
     scores = Trees(grams, unpack(summed, "counts", np.int64)).code_lengths(top).astype(np.float32)
@@ -186,15 +196,15 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     n = count_chunks(texts, size=CHUNK_BYTES)
-    docs = texts.select(chunk_of("doc_id", n).alias("chunk"), "doc_id", "text", "held_out").groupBy("chunk")
+    docs = texts.select(chunk_of(F.coalesce("doc_id", F.xxhash64("text")), n).alias("chunk"), "doc_id", "text", "held_out").groupBy("chunk")
     asked = stored(docs.applyInArrow(lambda t: _ask(t, n), ddl(_ASKED))).groupBy("shard")
     summed = stored(asked.applyInArrow(lambda m: _sum_counts(m, n), ddl(_SUMMED)))
     tokens, vocabulary = summed.agg(F.sum("tokens"), F.sum("vocabulary")).first()
     trees = summed.filter("tree >= 0").groupBy("tree")
-    # One small table of fixed size from each group of trees.
-    top = Top.empty()
-    for row in trees.applyInArrow(_sum_top, ddl(_TOPS)).toLocalIterator():
-        top += Top(*np.frombuffer(row.top).reshape(3, 256, 256))
+    # One small table of fixed size from each group of trees. Every task adds up its own first.
+    tops = trees.applyInArrow(_sum_top, ddl(_TOPS)).mapInArrow(_add_tops, ddl(_TOPS))
+    whole = tops.repartition(1).mapInArrow(_add_tops, ddl(_TOPS)).first()
+    top = Top(*np.frombuffer(whole.top).reshape(3, 256, 256))
     model = trees.applyInArrow(lambda s: _predict(s, top), ddl(_MODEL)).groupBy("shard")
     answers = asked.cogroup(model).applyInArrow(_answer, ddl(_ANSWERS)).groupBy("chunk")
     scored = docs.cogroup(answers).applyInArrow(lambda t, a: _score(t, a, n, tokens or 0, vocabulary or 0), ddl(_SCORED))

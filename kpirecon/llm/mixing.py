@@ -20,6 +20,7 @@ separate documents. Reruns give the same mix.
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -146,17 +147,28 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     ``size`` (words), ``source_size``, ``target`` (both of the source) and ``copies``.
     ``key`` names a column of whole numbers, one for each row, to return as well.
     """
-    row = (F.col(key) if key else F.lit(None)).cast("long")
-    sizes = stored(documents.select("doc_id", F.col("source").cast("string").alias("source"), count_words("text").alias("size"), row.alias("row")))
+    row = (F.col(key) if key else F.monotonically_increasing_id()).cast("long")
+    # Blocks are dealt by what names a row, so that neither missing nor repeated ids fill one.
+    named = F.xxhash64(key) if key else F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    sizes = stored(documents.select(
+        "doc_id", F.col("source").cast("string").alias("source"), count_words("text").alias("size"), row.alias("row"), named.alias("named")))
     targets = stored(source_targets(sizes, weights, most)).withColumnRenamed("source", "name")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     same = F.col("source").eqNullSafe(F.col("name"))
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_docs") / _BLOCK_DOCUMENTS))
+    block = F.pmod(F.coalesce("named", "row"), F.ceil(F.col("n_docs") / _BLOCK_DOCUMENTS))
     units = sizes.join(targets, same).select("doc_id", "source", "size", block.cast("long").alias("block"), (rate - F.floor(rate)).alias("share"), "row")
     first = stored(units.groupBy("source", "block").applyInArrow(_settle_block, ddl(_UNITS)))
     is_open = (F.col("share") > 0) & (F.col("share") < 1)
+    # Blocks leave two documents each. These make up new blocks until one task can take a source's rest.
+    n_blocks = math.ceil((targets.agg(F.max("n_docs")).first()[0] or 0) / _BLOCK_DOCUMENTS)
+    settled = first.filter(~is_open)
+    while 2 * n_blocks > _BLOCK_DOCUMENTS:
+        n_blocks = math.ceil(2 * n_blocks / _BLOCK_DOCUMENTS)
+        again = first.filter(is_open).withColumn("block", F.col("block") % n_blocks)
+        first = stored(again.groupBy("source", "block").applyInArrow(_settle_block, ddl(_UNITS)))
+        settled = settled.union(first.filter(~is_open))
     rest = first.filter(is_open).groupBy("source").applyInArrow(_settle_rest, ddl(_UNITS))
-    return first.filter(~is_open).union(rest).join(targets, same).select(
+    return settled.union(rest).join(targets, same).select(
         "doc_id", "source", "size", "source_size", "target", (F.floor(rate) + F.col("share")).cast("long").alias("copies"), *([F.col("row").alias(key)] if key else []))
 
 

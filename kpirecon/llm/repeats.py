@@ -238,7 +238,7 @@ def drop_repeated_passages(documents: DataFrame, length: int = 13) -> DataFrame:
     """
     texts = documents.select("doc_id", "text")
     n = count_chunks(texts)
-    docs = texts.select(chunk_of("doc_id", n).alias("chunk"), "doc_id", "text").groupBy("chunk")
+    docs = texts.select(chunk_of(F.coalesce("doc_id", F.xxhash64("text")), n).alias("chunk"), "doc_id", "text").groupBy("chunk")
     repeated = (
         docs.applyInArrow(lambda t: _name_anchors(t, length, n), ddl(_TO_SHARDS))
         .groupBy("shard").applyInArrow(_repeated_anchors, ddl(_TO_CHUNKS))

@@ -145,7 +145,7 @@ def labelled_samples(documents: DataFrame, n_documents: int = SAMPLE_DOCUMENTS)
     """Random strings (what the patterns find) and ordinary identifiers (all
     other words of four letters or more) of a sample of documents."""
     every = documents.count()
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, every)))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, every)))
     sample = documents.filter(place < n_documents).select("text")
     values = F.concat(
         F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(1)), F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)), F.regexp_extract_all("text", F.lit(HEX), F.lit(0)))

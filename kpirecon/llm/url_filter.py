@@ -125,7 +125,7 @@ def labelled_by_rules(pages: DataFrame, rules: dict[str, str] = RULES, per_verdi
     verdict = F.coalesce(*(F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()))
     decided = parts.filter("rule IS NOT NULL").withColumn("verdict", verdict)
     sizes = decided.groupBy("verdict").agg(F.count("*").alias("n_urls"))
-    return decided.join(F.broadcast(sizes), "verdict").filter(F.pmod(F.xxhash64("page_id"), "n_urls") < per_verdict).select("host", "path", "verdict")
+    return decided.join(F.broadcast(sizes), "verdict").filter(F.pmod(F.xxhash64("page_id", "host", "path"), "n_urls") < per_verdict).select("host", "path", "verdict")
 
 
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
