@@ -5,7 +5,9 @@ Every stage is written as a table before the next reads it, so a stopped run
 can go on from the last stage written.
 
 Document ids can be missing or repeat, so every row gets a key of its own in the
-first stage. Later stages decide about rows by it, and the last one drops it.
+first stage. Later stages decide about rows by it, and the last one drops it. The
+key's column is known by a mark that tables keep, not by its name, so an input may
+have columns of any names.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpirecon.llm.chunks import free_name
 from kpirecon.llm.decontaminate import drop_contaminated
 from kpirecon.llm.language_id import UNKNOWN, identify, train
 from kpirecon.llm.mixing import mix_sources
@@ -24,12 +27,22 @@ from kpirecon.sources.tables import read_table
 
 # A language guess less likely than this is no language.
 LEAST_CERTAIN = 0.5
-ROW_KEY = "row_key"
+KEY_MARK = "corpus_pipeline_row_key"
+
+
+def key_of(docs: DataFrame) -> str | None:
+    """Name of the column that holds the rows' keys, if they have any."""
+    return next((x.name for x in docs.schema if x.metadata.get(KEY_MARK)), None)
+
+
+def add_row_keys(docs: DataFrame) -> DataFrame:
+    name = free_name("row_key", docs.columns)
+    return docs.select("*", F.monotonically_increasing_id().alias(name, metadata={KEY_MARK: True}))
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """``docs`` with a key for each row. New keys are stored, so that every read finds the same."""
-    return docs if ROW_KEY in docs.columns else stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+    return docs if key_of(docs) else stored(add_row_keys(docs))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -38,19 +51,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     model = train(docs)
     guess = identify("text", model)
     known = (guess["lang"] != UNKNOWN) & (guess["score"] >= LEAST_CERTAIN) if model.languages else F.col("text").rlike(r"\p{L}")
-    return docs.filter(known).withColumn(ROW_KEY, F.monotonically_increasing_id())
+    return add_row_keys(docs.filter(known))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the row with the smallest id. Rows
     without an id come last; of rows that share the id, one stays."""
     keyed = with_row_keys(docs)
-    groups = near_duplicates(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW_KEY), "component_id")
-    members = stored(groups.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY))[ROW_KEY]
-    kept = members.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("n")).filter("n > 1")
-    copies = members.join(kept, "component_id").filter(F.col(ROW_KEY) != F.col("kept")).select(ROW_KEY)
-    return keyed.join(copies, ROW_KEY, "left_anti").select(docs.columns)
+    key = key_of(keyed)
+    rows = keyed.select(F.col(key).alias("row"), "doc_id", "text")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    members = stored(groups.join(rows.select("row", "doc_id"), "row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))["row"]
+    # Sets of rows, not groups, are compared: a large group is never gathered.
+    copies = members.join(members.groupBy("component_id").agg(first.alias("row")), "row", "left_anti").select(F.col("row").alias(key))
+    return keyed.join(copies, key, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -67,10 +82,14 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents that the mix takes, and how often each is repeated."""
+    """The documents that the mix takes, and in ``copies`` how often each is
+    repeated (``copies_`` where the documents have such a column)."""
     keyed = with_row_keys(docs)
-    taken = mix_sources(keyed, key=ROW_KEY).filter("copies > 0").select(ROW_KEY, F.col("copies").alias("n_copies"))
-    return keyed.join(taken, ROW_KEY).select(*[x for x in docs.columns if x != ROW_KEY], F.col("n_copies").alias("copies"))
+    key = key_of(keyed)
+    copies = free_name("copies", keyed.columns)
+    mixed = mix_sources(keyed.select("doc_id", "source", "text", F.col(key).alias("row_key")), key="row_key")
+    taken = mixed.filter("copies > 0").select(F.col("row_key").alias(key), F.col("copies").alias(copies))
+    return keyed.join(taken, key).select(*[x for x in docs.columns if x != key], copies)
 
 
 STAGES = [
