@@ -202,8 +202,9 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     tokens, vocabulary = summed.agg(F.sum("tokens"), F.sum("vocabulary")).first()
     trees = summed.filter("tree >= 0").groupBy("tree")
     # One small table of fixed size from each group of trees. Every task adds up its own first.
-    tops = trees.applyInArrow(_sum_top, ddl(_TOPS)).mapInArrow(_add_tops, ddl(_TOPS))
-    whole = tops.repartition(1).mapInArrow(_add_tops, ddl(_TOPS)).first()
+    # They are stored in between, so that no task runs two Python workers at once.
+    tops = stored(trees.applyInArrow(_sum_top, ddl(_TOPS)))
+    whole = tops.mapInArrow(_add_tops, ddl(_TOPS)).repartition(1).mapInArrow(_add_tops, ddl(_TOPS)).first()
     top = Top(*np.frombuffer(whole.top).reshape(3, 256, 256))
     model = trees.applyInArrow(lambda s: _predict(s, top), ddl(_MODEL)).groupBy("shard")
     answers = asked.cogroup(model).applyInArrow(_answer, ddl(_ANSWERS)).groupBy("chunk")
