@@ -78,6 +78,10 @@ def period_before(as_of: _dt.date) -> str:
     return f"{prev.year:04d}{prev.month:02d}"
 
 
+def next_month(period: str) -> str:
+    return f"{(period_start(period) + _dt.timedelta(days=31)):%Y%m}"
+
+
 def months_before(period: str, n: int) -> list[str]:
     """The ``n`` calendar months before a yyyyMM period, latest first."""
     start = period_start(period)
