@@ -2,9 +2,10 @@
 
 Two tables are kept: the current revision of every launch with the counts it
 enters, in ranges of launch ids, and the counts by metric, month, brand and
-country, in months. A batch of revisions reads the ranges its launches lie in,
+country, in years. A batch of revisions reads the ranges its launches lie in,
 takes their old entries off the counts, adds the new ones and replaces only the
-ranges and months concerned, all in one commit.
+ranges and years concerned, all in one commit. What a batch reads stays in place
+until the next commit, so lost work is computed again from the same rows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from kpirecon.functions.months import yyyymm
 from kpirecon.functions.text import live_row, upper_trim
 from kpirecon.operators.revisions import latest_per_key
 from kpirecon.plans.launches import launch_metrics
-from kpirecon.session import reliable_checkpoint
+from kpirecon.session import persisted
 from kpirecon.sources.versions import VersionedTables
 
 # Launch ids a part of the revisions table spans.
@@ -44,7 +45,7 @@ def _entries() -> Column:
 
 
 def _values(df: DataFrame, column: str) -> list[str]:
-    """Distinct id ranges or months: bounded lists of parts."""
+    """Distinct id ranges or years: bounded lists of parts."""
     return sorted(r[0] for r in df.select(column).distinct().collect())
 
 
@@ -54,27 +55,40 @@ def apply_revisions(tables: VersionedTables, revisions: DataFrame, label: str, s
     change; ``label`` records that the batch is done."""
     id_range = F.floor(F.col("launch_id") / ID_RANGE).cast("string")
     arrived = revisions.select("launch_id", "modified_at", _entries().alias("entries"), id_range.alias("part"))
-    arrived = reliable_checkpoint(latest_per_key(arrived, ["launch_id"], [F.col("modified_at").desc()]))
-    ranges = _values(arrived, "part")
-    both = tables.read("revisions", ranges).withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-    # Side by side: what was current, and what is now. Of equal times the known revision stays.
-    known, newest = F.struct("modified_at", ~F.col("is_new"), "entries"), F.struct("modified_at", (~F.col("is_new")).alias("is_known"), "entries")
-    merged = reliable_checkpoint(both.groupBy("launch_id", "part").agg(
-        F.max(F.when(~F.col("is_new"), known))["entries"].alias("before"), F.max(newest).alias("now")))
-
+    with persisted(latest_per_key(arrived, ["launch_id"], [F.col("modified_at").desc()])) as newest:
+        ranges = _values(newest, "part")
+        with persisted(_merged(tables.read("revisions", ranges), newest)) as merged, persisted(_moves(merged)) as moves:
+            years = _values(moves, "part")
+            counts = _moved(tables.read("counts", years), moves, stamp)
+            current = merged.select("launch_id", "now.modified_at", "now.entries", "part")
+            tables.commit({"revisions": (current, ranges), "counts": (counts, years)}, label)
+
+
+def _merged(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Launches side by side: the entries ``before``, and the revision that is current ``now``."""
+    both = known.withColumn("is_known", F.lit(True)).unionByName(arrived.withColumn("is_known", F.lit(False)))
+    # Of equal times the known revision stays.
+    revision = F.struct("modified_at", "is_known", "entries")
+    return both.groupBy("launch_id", "part").agg(
+        F.max(F.when(F.col("is_known"), revision))["entries"].alias("before"), F.max(revision).alias("now"))
+
+
+def _moves(merged: DataFrame) -> DataFrame:
+    """What each count gains or loses by the launches that have a new revision."""
     def signed(entries: str, sign: int) -> DataFrame:
         rows = merged.filter(~F.col("now.is_known")).select(F.inline(entries))
         return rows.select(*_CELL, (F.col("hits") * sign).alias("hits"), F.lit(sign).cast("long").alias("total"))
 
     moves = signed("before", -1).unionByName(signed("now.entries", 1)).groupBy(*_CELL).agg(F.sum("hits").alias("hits"), F.sum("total").alias("total"))
-    moves = reliable_checkpoint(moves.filter("hits <> 0 OR total <> 0"))
-    months = _values(moves, "fiscal_month")
-    old = tables.read("counts", months).drop("part").withColumn("changed", F.lit(False))
+    return moves.filter("hits <> 0 OR total <> 0").withColumn("part", F.substring("fiscal_month", 1, 4))
+
+
+def _moved(counts: DataFrame, moves: DataFrame, stamp: str | None) -> DataFrame:
+    """The counts after the moves, without those that fell to zero."""
+    old = counts.withColumn("changed", F.lit(False))
     new = moves.withColumn("last_changed", F.lit(stamp).cast("string")).withColumn("changed", F.lit(True))
-    counts = old.unionByName(new).groupBy(*_CELL).agg(
-        F.sum("hits").alias("hits"), F.sum("total").alias("total"), F.max_by("last_changed", "changed").alias("last_changed"))
-    current = merged.select("launch_id", "now.modified_at", "now.entries", "part")
-    tables.commit({"revisions": (current, ranges), "counts": (counts.filter("total > 0").withColumn("part", F.col("fiscal_month")), months)}, label)
+    return old.unionByName(new).groupBy(*_CELL, "part").agg(
+        F.sum("hits").alias("hits"), F.sum("total").alias("total"), F.max_by("last_changed", "changed").alias("last_changed")).filter("total > 0")
 
 
 def current_counts(tables: VersionedTables) -> DataFrame:

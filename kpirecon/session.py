@@ -6,6 +6,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,3 +118,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows of ``df`` for the length of a ``with`` block. For frames whose
+    sources do not change meanwhile: what a lost executor held is computed again."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
