@@ -13,6 +13,7 @@ from kpirecon.functions.months import check_period
 from kpirecon.operators.captures import materialized_scores
 from kpirecon.operators.compare import verdicts
 from kpirecon.plans import validation as V
+from kpirecon.plans.causes import mismatch_causes as explained
 from kpirecon.plans.kpis import DEFINED_KPIS, KpiDefinition, KpiInputs, captured, on_time_launch, recomputed
 from kpirecon.plans.quarantine import quarantined_facts
 from kpirecon.session import reliable_checkpoint, work_path
@@ -170,6 +171,12 @@ def kpi_validation_backfill(spark: SparkSession, base_dir: str, out_dir: str | N
     return stored.select(*V.COMPARISON_COLUMNS)
 
 
+def mismatch_causes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Why checks of any period fail: the scorecard shows last month's value,
+    the other horizon's or another category's."""
+    return explained(kpi_validation_backfill(spark, base_dir, out_dir))
+
+
 def validate_on_time_launch(spark: SparkSession, base_dir: str, period: str = "202410", metric: str = "OTL-DC",
                             out_dir: str | None = None) -> DataFrame:
     """The scorecard's on-time launch card (category ``LM & SM``) against the

@@ -14,6 +14,7 @@ from kpirecon.operators.revisions import current_revisions
 from kpirecon.plans import launches as L
 from kpirecon.plans import publish as P
 from kpirecon.plans.current_state import current_state, merge_latest
+from kpirecon.plans.miss_drivers import miss_drivers, slice_counts
 from kpirecon.plans.launch_counts import apply_revisions, current_counts, open_counts
 from kpirecon.session import reliable_checkpoint, work_path
 from kpirecon.sources.sinks import completed, mark_completed, read_partitioned, replace_partition, write_partitions
@@ -244,3 +245,9 @@ def otl_restatement_report(spark: SparkSession, base_dir: str, first_day=FIRST_C
     changed between hit and miss."""
     days = P.close_days_between(_calendar(spark, base_dir), first_day, last_day)
     return P.restatements(_launches(spark, base_dir), days)
+
+
+def otl_miss_drivers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, top: int = 20) -> DataFrame:
+    """The brands, countries, source systems and their combinations that pull
+    the worldwide on-time rate down most, per metric and month."""
+    return miss_drivers(reliable_checkpoint(slice_counts(_rows(spark, base_dir, as_of))), top)

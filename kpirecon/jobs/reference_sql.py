@@ -5,7 +5,8 @@ registered as views under their table names, with the jobs' default
 parameters (period 2024-10, run date 2024-11-14). The tests compare every job
 that has a file with its statement. Files starting with ``_`` are shared
 fragments, inserted where a statement names them in braces; ``{job:name}``
-inserts another job's whole statement and ``{kind:col}`` the score-kind
+inserts another job's whole statement, ``{all_captures:name}`` that of a job
+over captures with the older ones included, and ``{kind:col}`` the score-kind
 expression for a column.
 """
 
@@ -45,6 +46,9 @@ def reference_sql(job: str) -> str:
             text = text.replace(key, make())
     for col in re.findall(r"\{kind:([a-z_]+)\}", text):
         text = text.replace("{kind:" + col + "}", "(" + _fragment("score_kinds").replace("{raw}", col) + ")")
+    for other in re.findall(r"\{all_captures:([a-z_]+)\}", text):
+        statement = (SQL_DIR / f"{other}.sql").read_text().replace("{latest_captures}", "latest AS (FROM scorecard_captures)")
+        text = text.replace("{all_captures:" + other + "}", statement)
     for other in re.findall(r"\{job:([a-z_]+)\}", text):
         text = text.replace("{job:" + other + "}", reference_sql(other))
     return text

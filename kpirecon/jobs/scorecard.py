@@ -70,6 +70,11 @@ def capture_ingest_scores(spark: SparkSession, base_dir: str, out_dir: str | Non
     return rows
 
 
+def score_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each displayed score text with the time it stood, from all captures."""
+    return C.score_history(Extracts(spark, base_dir)("scorecard_captures"))
+
+
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """The stored score table with its partition columns as text."""
     return read_partitioned(spark, path, SCORES_SCHEMA).select(*C.SCORE_COLUMNS)

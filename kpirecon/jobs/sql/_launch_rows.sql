@@ -6,9 +6,9 @@ live AS (
 ),
 m AS (
   SELECT 'OTL-DC' AS metric, dc_plan_date AS plan_date, coalesce(upper(trim(dc_status)) = 'ON-TIME', false) AS hit,
-         true AS counted, brand, pool, country_code, country_name, original_record FROM live
+         true AS counted, brand, pool, country_code, country_name, source_system, original_record FROM live
   UNION ALL
   SELECT 'OTL-G15', sales_plan_date, coalesce(upper(trim(launch_status)) = 'ON-TIME', false),
-         coalesce(g15 = 'Yes', false), brand, pool, country_code, country_name, original_record FROM live
+         coalesce(g15 = 'Yes', false), brand, pool, country_code, country_name, source_system, original_record FROM live
 ),
 rows AS (SELECT *, strftime(plan_date, '%Y%m') AS fm FROM m WHERE plan_date < DATE '2024-11-01')

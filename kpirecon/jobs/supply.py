@@ -11,6 +11,7 @@ from kpirecon.functions.months import (
 from kpirecon.operators import lookups
 from kpirecon.operators.trailing import trailing_months
 from kpirecon.plans import supply
+from kpirecon.plans.issue_backlog import issue_backlog
 from kpirecon.sources.tables import Extracts
 
 
@@ -53,6 +54,15 @@ def approx_issue_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return supply.approx_issue_count(Extracts(spark, base_dir)("quality_issues"))
 
 
+def brand_issue_backlog(spark: SparkSession, base_dir: str, periods: list[str] | None = None) -> DataFrame:
+    """Quality issues per brand opened in each period and its year, and those
+    still active at its end (default: all periods that have a KPI spec)."""
+    ex = Extracts(spark, base_dir)
+    if periods is None:
+        periods = [r["period"] for r in ex("kpi_specs", "period").distinct().collect()]  # months
+    return issue_backlog(ex("quality_issues"), periods)
+
+
 def stockout_count(spark: SparkSession, base_dir: str, period: str = "202410",
                    categories: list[str] | None = None) -> DataFrame:
     """Supply-driven transport stock-outs per region and WW."""

@@ -7,7 +7,7 @@ read. A row's widget kind picks its parser, so all kinds take a single scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpirecon.operators.revisions import latest_per_key
@@ -101,6 +101,14 @@ def _payload_scores() -> str:
             flatten(transform({last.format("keys")}, k -> {rows})))[0])[0]"""
 
 
+def _widget_scores() -> str:
+    return f"""CASE widget
+        WHEN 'marker_card' THEN {_marker_scores()}
+        WHEN 'offset_card' THEN {_offset_scores()}
+        WHEN 'tile' THEN {_tile_scores()}
+        WHEN 'payload' THEN {_payload_scores()} END"""
+
+
 def _score_rows(latest: DataFrame, scores: str) -> DataFrame:
     return latest.select("capture_id", "captured_at", "source", "period", F.expr(f"inline({scores})")).select(
         "capture_id", "captured_at", "source", "kpi", "period", "scope", "category", "horizon", "raw"
@@ -163,11 +171,42 @@ def capture_scores(captures: DataFrame) -> DataFrame:
     One row per (source, kpi, period, scope, category, horizon); should two
     widgets yield the same key, the newer capture wins.
     """
-    rows = _score_rows(latest_captures(captures), f"""CASE widget
-        WHEN 'marker_card' THEN {_marker_scores()}
-        WHEN 'offset_card' THEN {_offset_scores()}
-        WHEN 'tile' THEN {_tile_scores()}
-        WHEN 'payload' THEN {_payload_scores()} END""")
+    rows = _score_rows(latest_captures(captures), _widget_scores())
     return latest_per_key(
         rows, SCORE_KEY, [F.col("captured_at").desc(), F.col("capture_id").desc()]
     ).select(*SCORE_COLUMNS)
+
+
+def score_history(captures: DataFrame) -> DataFrame:
+    """How long each displayed score text stood, over every capture.
+
+    The captures of one widget follow each other by captured_at, then
+    capture_id. A text stands from the capture that first shows it until the
+    next capture of that widget that shows another text or lacks the score; a
+    text that comes back starts a new span. NULL texts are equal. ``valid_to``
+    is NULL while the text still stands. Widgets showing the same score keep
+    spans of their own.
+
+    Captures are numbered before they are parsed, so a gap in a score's numbers
+    tells that a capture lacked it.
+    """
+    in_order = Window.partitionBy(*WIDGET_KEY).orderBy("captured_at", "capture_id")
+    numbered = captures.select(
+        "*",
+        F.struct(*WIDGET_KEY).alias("shown_by"),
+        F.row_number().over(in_order).alias("number"),
+        F.lead("captured_at").over(in_order).alias("next_at"),
+    )
+    shown = numbered.select("shown_by", "number", "next_at", "capture_id", "captured_at", "source", "period",
+                            F.expr(f"inline({_widget_scores()})"))
+    score = ["shown_by", *SCORE_KEY]
+    of_score = Window.partitionBy(*score).orderBy("number")
+    goes_on = (F.lag("number").over(of_score) == F.col("number") - 1) & F.lag("raw").over(of_score).eqNullSafe(F.col("raw"))
+    spans = shown.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("span", F.sum("starts").over(of_score))
+    return spans.groupBy(*score, "span").agg(
+        F.min_by("capture_id", "number").alias("first_capture_id"),
+        F.first("raw").alias("raw"),
+        F.min("captured_at").alias("valid_from"),
+        F.max_by("next_at", "number").alias("valid_to"),
+        F.count(F.lit(1)).alias("captures"),
+    ).select(*SCORE_KEY, "first_capture_id", "raw", "valid_from", "valid_to", "captures")
