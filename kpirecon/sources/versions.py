@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _RECORDS = "commit long, note string, name string, part string, slot int"
+_KEPT_RECORDS = 16  # readers need the last one; the others are there for those that began before it
 
 
 class VersionedTables:
-    """Tables of the given schemas under one folder, replaced together."""
+    """Tables of the given schemas under one folder, replaced together.
 
-    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, str]):
-        self.spark, self.path, self.schemas = spark, path, schemas
+    One task writes each part, which suits many small ones. With
+    ``large_parts`` every task writes the rows it holds."""
+
+    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, str], large_parts: bool = False):
+        self.spark, self.path, self.schemas, self.large_parts = spark, path, schemas, large_parts
         self.commit_number, self.note = 0, None
         self.slots: dict[tuple[str, str], int] = {}
         records = self._last_record()
@@ -33,7 +37,7 @@ class VersionedTables:
 
     def _last_record(self) -> list:
         try:
-            records = self.spark.read.schema(_RECORDS).parquet(os.path.join(self.path, "commits"))
+            records = self.spark.read.schema(_RECORDS).option("ignoreMissingFiles", True).parquet(os.path.join(self.path, "records"))
             last = records.agg(F.max("commit")).first()[0]
             return records.filter(F.col("commit") == last).collect() if last else []
         except AnalysisException:  # nothing was ever committed
@@ -62,14 +66,16 @@ class VersionedTables:
         self.commit_number += 1
         self.slots, self.note = slots, note
         records = [(self.commit_number, note, name, part, slot) for (name, part), slot in slots.items()] or [(self.commit_number, note, None, None, None)]
-        self.spark.createDataFrame(records, _RECORDS).coalesce(1).write.mode("append").parquet(os.path.join(self.path, "commits"))
+        place = os.path.join(self.path, "records", f"turn={self.commit_number % _KEPT_RECORDS}")
+        self.spark.createDataFrame(records, _RECORDS).coalesce(1).write.mode("overwrite").parquet(place)
 
     def _write(self, name: str, rows: DataFrame, free: dict[str, int]) -> list[str]:
         """Write rows to the free folders of their parts; returns the parts that have any."""
         slot = F.create_map(*[F.lit(x) for pair in free.items() for x in pair])[F.col("part")]
         columns = T.StructType.fromDDL(self.schemas[name]).names
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        placed = rows.select(*columns, "part", slot.alias("slot")).repartition(n, "part").persist()
+        placed = rows.select(*columns, "part", slot.alias("slot"))
+        placed = (placed if self.large_parts else placed.repartition(n, "part")).persist()
         try:
             placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "slot").parquet(
                 os.path.join(self.path, name))

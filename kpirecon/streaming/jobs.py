@@ -14,7 +14,7 @@ from kpirecon.operators.revisions import latest_per_key
 from kpirecon.plans.supply import qualifying_stockouts
 from kpirecon.session import work_path
 from kpirecon.sources.tables import SCHEMAS
-from kpirecon.streaming.partials import file_stream, read_partials, run_partials
+from kpirecon.streaming.partials import file_stream, run_partials
 
 LAUNCH_STREAM_COLUMNS = ["launch_id", "modified_at", "brand", "dc_plan_date", "sales_plan_date",
                          "dc_status", "launch_status"]
@@ -25,10 +25,6 @@ def _paths(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) ->
     return os.path.join(root, "partials"), os.path.join(root, "checkpoint")
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-
-
 def capture_stream_scores(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                           glob: str | None = "scorecard_captures*.parquet",
                           max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,9 +37,7 @@ def capture_stream_scores(spark: SparkSession, source_dir: str, out_dir: str | N
     schema = SCHEMAS["scorecard_captures"]
     partials, checkpoint = _paths(spark, "capture_stream", source_dir, out_dir)
     stream = file_stream(spark, source_dir, schema, glob, max_files_per_trigger)
-    run_partials(stream, latest_captures, partials, checkpoint)
-    captured = read_partials(spark, partials, _with_batch(schema)).drop("batch")
-    return capture_scores(captured)
+    return capture_scores(run_partials(stream, latest_captures, latest_captures, schema, partials, checkpoint))
 
 
 def launch_revision_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -58,9 +52,8 @@ def launch_revision_stream(spark: SparkSession, source_dir: str, out_dir: str |
     def distinct_revisions(batch: DataFrame) -> DataFrame:
         return batch.select(*LAUNCH_STREAM_COLUMNS).dropDuplicates(["launch_id", "modified_at"])
 
-    run_partials(stream, distinct_revisions, partials, checkpoint)
     part_schema = T.StructType([schema[c] for c in LAUNCH_STREAM_COLUMNS])
-    revisions = read_partials(spark, partials, _with_batch(part_schema)).drop("batch")
+    revisions = run_partials(stream, distinct_revisions, distinct_revisions, part_schema, partials, checkpoint)
     counts = revisions.groupBy("launch_id").agg(F.count_distinct("modified_at").alias("revisions"))
     latest = latest_per_key(revisions, ["launch_id"], [F.col("modified_at").desc()])
     return latest.join(counts, on="launch_id", how="inner").select(*LAUNCH_STREAM_COLUMNS, "revisions")
@@ -84,12 +77,14 @@ def stockout_snapshot_stream(spark: SparkSession, source_dir: str, out_dir: str
         )
         return q.groupBy("snapshot_month", "region", "stockout_id").agg(F.count(F.lit(1)).alias("rows"))
 
-    run_partials(stream, per_stockout, partials, checkpoint)
+    def merged(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("snapshot_month", "region", "stockout_id").agg(F.sum("rows").alias("rows"))
+
     part_schema = T.StructType([
         T.StructField("snapshot_month", T.StringType()), T.StructField("region", T.StringType()),
         T.StructField("stockout_id", T.LongType()), T.StructField("rows", T.LongType()),
     ])
-    parts = read_partials(spark, partials, _with_batch(part_schema))
+    parts = run_partials(stream, per_stockout, merged, part_schema, partials, checkpoint)
     return parts.groupBy("snapshot_month", "region").agg(
         F.sum("rows").alias("rows"), F.count_distinct("stockout_id").alias("stockouts")
     )

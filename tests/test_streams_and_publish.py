@@ -6,12 +6,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kpirecon.operators.captures import capture_scores
 from kpirecon.plans import launches as L
 from kpirecon.plans import publish as P
 from kpirecon.sources.tables import read_table
 from kpirecon.streaming import jobs as S
+from kpirecon.streaming.partials import add_partial, open_partials
 
 
 def _land(df, folder, prefix, parts, seed):
@@ -60,13 +62,51 @@ def test_stockout_stream_counts_once_across_restarts(spark, small_dir, tmp_path)
     snaps = read_table(spark, small_dir, "stockout_snapshots")
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     os.makedirs(landing)
-    _land(snaps, landing, "stockout_snapshots", 3, 5)
+    _land(snaps, landing, "stockout_snapshots", 10, 5)
     S.stockout_snapshot_stream(spark, landing, out, glob="stockout_snapshots-*.parquet", max_files_per_trigger=1)
     rerun = S.stockout_snapshot_stream(spark, landing, out, glob="stockout_snapshots-*.parquet")
     one_shot = S.stockout_snapshot_stream(spark, small_dir, str(tmp_path / "one"))
     assert _rows(rerun) == _rows(one_shot)
 
 
+def test_few_partials_stay_however_many_batches_come(spark, tmp_path):
+    schema = T.StructType.fromDDL("k string, n long")
+    path = str(tmp_path / "partials")
+
+    def add(batch_id, merge=lambda df: df.groupBy("k").agg(F.sum("n").alias("n"))):
+        rows = spark.createDataFrame([("a", 1), (str(batch_id % 2), 1)], schema)
+        add_partial(open_partials(spark, path, schema), rows if batch_id != 5 else rows.limit(0), batch_id, merge, per_level=3)
+
+    def stored():
+        tables = open_partials(spark, path, schema)
+        return len(tables.slots), dict(_rows(tables.read("partials").groupBy("k").agg(F.sum("n"))))
+
+    for batch_id in range(14):
+        add(batch_id)
+        add(batch_id)  # replayed after a stop
+        n = batch_id + 1 - (batch_id >= 5)
+        parts, sums = stored()
+        assert sums["a"] == n == sums["0"] + sums.get("1", 0) and parts <= 6
+    before = stored()
+    with pytest.raises(ValueError, match="checkpoint"):
+        add(3)
+
+    def stopped(df):
+        raise RuntimeError("stopped")
+
+    for batch_id in range(14, 18):  # one of these fills a level
+        try:
+            add(batch_id, stopped)
+        except RuntimeError:
+            assert stored() == before
+            add(batch_id)
+            break
+        before = stored()
+    else:
+        pytest.fail("no level was merged")
+    assert stored()[1]["a"] == batch_id
+
+
 def test_gate_and_period_replacement(spark, small_dir, tmp_path):
     launches = read_table(spark, small_dir, "launches")
     calendar = read_table(spark, small_dir, "close_calendar")
