@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from functools import partial
 
@@ -149,25 +150,31 @@ def kpi_validation_backfill(spark: SparkSession, base_dir: str, out_dir: str | N
     """Reconcile every period that has specs, in ascending order, and collect
     all results in the report table (one partition per kpi and period).
 
-    Periods are processed in chunks of ``chunk_months``: each chunk is one
-    multi-period job whose partitions commit together, and a restart resumes
-    at the first period not recorded as complete. A period's rows depend only
-    on its own specs and facts.
+    Periods are processed in chunks of ``chunk_months``, each one multi-period
+    job. A run that was stopped goes on at the first period not recorded as
+    complete. After a finished run the next one computes every period again, so
+    corrected facts show; it writes beside the finished one. A period's rows
+    depend only on its own specs and facts.
     """
     inputs = _inputs(spark, base_dir)
     path = out_dir or work_path(spark, "kpi_backfill", base_dir)
     periods = sorted(r["period"] for r in inputs.specs.select("period").distinct().collect())
-    done = completed(spark, path)
-    todo = [p for p in periods if p not in done]
+    records = completed(spark, path)
+    run = sum(r.endswith(":end") for r in records)
+    todo = [p for p in periods if f"{run}:{p}" not in records]
+    table = os.path.join(path, f"run={run % 2}")
+    if len(todo) == len(periods):  # rows of the run before the last one
+        spark.createDataFrame([], V.REPORT_SCHEMA).drop("kpi", "period").write.mode("overwrite").parquet(table)
     scores = materialized_scores(inputs.captures.filter(F.col("period").isin(todo)))
     for i in range(0, len(todo), chunk_months):
         chunk = todo[i:i + chunk_months]
         checks = V.enabled_checks(inputs.specs, chunk)
         comparison = V.reconcile(checks, *V.both_sides(inputs, checks, scores))
-        write_partitions(V.report_rows(comparison, spark.createDataFrame(
-            [], "kpi string, period string, category string, drift string")), path, ["kpi", "period"])
-        mark_completed(spark, path, chunk)
-    stored = read_partitioned(spark, path, V.REPORT_SCHEMA).filter(F.col("record_type") == "comparison")
+        rows = V.report_rows(comparison, spark.createDataFrame([], "kpi string, period string, category string, drift string"))
+        write_partitions(rows, table, ["kpi", "period"])
+        mark_completed(spark, path, [f"{run}:{p}" for p in chunk])
+    mark_completed(spark, path, [f"{run}:end"])
+    stored = read_partitioned(spark, table, V.REPORT_SCHEMA).filter(F.col("record_type") == "comparison")
     return stored.select(*V.COMPARISON_COLUMNS)
 
 

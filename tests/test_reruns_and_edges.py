@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from kpirecon.__main__ import typed
 from kpirecon.functions.months import month_from_label
 from kpirecon.functions.scores import parsed_score
-from kpirecon.jobs import launch
+from kpirecon.jobs import checks, launch
 from kpirecon.operators.captures import flatten_payloads
 from kpirecon.operators.compare import compare_with_tolerance
 from kpirecon.plans.current_state import current_state, merge_latest
@@ -134,3 +135,32 @@ def test_long_numbers_and_small_differences_are_compared_exactly(spark):
     assert got["1234567890123.5"] == ("mismatch", None)
     assert got["92.7%"] == ("mismatch", Decimal("29.063636"))
     assert got["9" * 32] == ("mismatch", None)
+
+
+def test_backfill_goes_on_after_a_stop_and_starts_anew_after_the_end(spark, small_dir, tmp_path, monkeypatch):
+    out, write, written = str(tmp_path / "out"), checks.write_partitions, []
+
+    def stops_at_the_second(*args, **kwargs):
+        if len(written) == 1:
+            written.append("stopped")
+            raise RuntimeError("stopped")
+        written.append("chunk")
+        write(*args, **kwargs)
+
+    monkeypatch.setattr(checks, "write_partitions", stops_at_the_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        checks.kpi_validation_backfill(spark, small_dir, out, chunk_months=24)
+    resumed = checks.kpi_validation_backfill(spark, small_dir, out, chunk_months=24)
+    assert written == ["chunk", "stopped", "chunk"]
+    fresh = checks.kpi_validation_backfill(spark, small_dir, str(tmp_path / "fresh"))
+    assert sorted(map(str, resumed.collect())) == sorted(map(str, fresh.collect()))
+
+    changed = str(tmp_path / "changed")
+    shutil.copytree(small_dir, changed)
+    spark.read.parquet(f"{small_dir}/kpi_specs.parquet").filter("kpi <> 'stockouts' AND period > '202306'").write.mode(
+        "overwrite").parquet(f"{changed}/specs")
+    os.rename(f"{changed}/kpi_specs.parquet", f"{changed}/old_specs")
+    os.rename(f"{changed}/specs", f"{changed}/kpi_specs.parquet")
+    again = checks.kpi_validation_backfill(spark, changed, out)
+    want = fresh.filter("kpi <> 'stockouts' AND period > '202306'")
+    assert sorted(map(str, again.collect())) == sorted(map(str, want.collect()))
