@@ -250,4 +250,6 @@ def otl_restatement_report(spark: SparkSession, base_dir: str, first_day=FIRST_C
 def otl_miss_drivers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, top: int = 20) -> DataFrame:
     """The brands, countries, source systems and their combinations that pull
     the worldwide on-time rate down most, per metric and month."""
-    return miss_drivers(reliable_checkpoint(slice_counts(_rows(spark, base_dir, as_of))), top)
+    source_system = L.recode_source_system(F.col("source_system")).alias("source_system")
+    rows = L.metric_rows(L.live_launches(_launches(spark, base_dir)), as_of, source_system)
+    return miss_drivers(reliable_checkpoint(slice_counts(rows)), top)

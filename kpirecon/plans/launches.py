@@ -119,14 +119,15 @@ def launch_metrics() -> Column:
     )
 
 
-def metric_rows(live: DataFrame, as_of) -> DataFrame:
+def metric_rows(live: DataFrame, as_of, *more: Column) -> DataFrame:
     """Two rows per launch, one per metric, for plan months up to the period
     (the month before ``as_of``); NULL plan dates drop.
 
     ``hits`` is 1 for an on-time row and ``total`` is 1, so these rows and
     their aggregate ``launch_cube`` are summed the same way. ``counted`` tells
     whether the row enters that metric's counts (G15 needs the flag ``Yes``);
-    uncounted rows still show pool membership.
+    uncounted rows still show pool membership. ``more`` are further columns
+    to keep.
     """
     cutoff = as_date(as_of).replace(day=1)
     return (
@@ -135,8 +136,8 @@ def metric_rows(live: DataFrame, as_of) -> DataFrame:
             "pool",
             upper_trim(F.col("country_code")).alias("country_code"),
             "country_name",
-            recode_source_system(F.col("source_system")).alias("source_system"),
             "original_record",
+            *more,
             F.inline(launch_metrics()),
         )
         .filter(F.col("plan_month") < F.lit(cutoff))
