@@ -8,14 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpirecon.functions.months import as_date, next_month, period_before, period_start
+from kpirecon.functions.months import as_date, period_before
 from kpirecon.functions.text import normalize_sku as sku_expr
 from kpirecon.operators.revisions import current_revisions
 from kpirecon.plans import launches as L
 from kpirecon.plans import publish as P
 from kpirecon.plans.current_state import current_state, merge_latest
 from kpirecon.plans.miss_drivers import miss_drivers, slice_counts
-from kpirecon.plans.launch_counts import apply_revisions, current_counts, open_counts
+from kpirecon.plans.launch_counts import apply_batches, current_counts, open_counts
 from kpirecon.session import reliable_checkpoint, work_path
 from kpirecon.sources.sinks import completed, mark_completed, read_partitioned, replace_partition, write_partitions
 from kpirecon.sources.tables import SCHEMAS, Extracts
@@ -189,18 +189,14 @@ def launch_cube_refresh(spark: SparkSession, base_dir: str, start=_dt.date(2024,
     counts only the launches it touches. Batches applied by an earlier run are
     not applied again, so a stopped run goes on where it was."""
     start = as_date(start)
-    launches = _launches(spark, base_dir)
     tables = open_counts(spark, out_dir or work_path(spark, "launch_counts", base_dir, str(start)))
-    modified, month = F.col("modified_at"), F.date_format("modified_at", "yyyyMM")
-    first = F.lit(start).cast("timestamp_ntz")
-    if tables.note is None:
-        apply_revisions(tables, launches.filter(modified < first), "", None)
-    later = launches.filter(modified >= first)
-    for label in sorted(r[0] for r in later.select(month).distinct().collect()):
-        if label > tables.note:
-            begin = F.lit(period_start(label)).cast("timestamp_ntz")
-            end = F.lit(period_start(next_month(label))).cast("timestamp_ntz")
-            apply_revisions(tables, later.filter((modified >= begin) & (modified < end)), label, label)
+    modified = F.col("modified_at")
+    month = F.when(modified < F.lit(start).cast("timestamp_ntz"), "").otherwise(F.date_format(modified, "yyyyMM"))
+    waiting = _launches(spark, base_dir).withColumn("batch", month).filter(
+        F.col("batch").isNotNull() if tables.note is None else F.col("batch") > tables.note)
+    labels = {r[0] for r in waiting.select("batch").distinct().collect()} | ({""} if tables.note is None else set())
+    if labels:
+        apply_batches(tables, waiting, {label: label or None for label in sorted(labels)})
     return current_counts(tables)
 
 

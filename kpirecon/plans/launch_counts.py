@@ -2,15 +2,19 @@
 
 Two tables are kept: the current revision of every launch with the counts it
 enters, in ranges of launch ids, and the counts by metric, month, brand and
-country, in years. A batch of revisions reads the ranges its launches lie in,
-takes their old entries off the counts, adds the new ones and replaces only the
-ranges and years concerned, all in one commit. What a batch reads stays in place
-until the next commit, so lost work is computed again from the same rows.
+country, in years. A batch of revisions takes the old entries of its launches off
+the counts and adds the new ones; only the ranges and years concerned are replaced.
+
+Batches that wait together are worked out in one pass, however many they are. Each
+stored row tells since which commit it is in force. The first batch counts with the
+commit that stores the rows, every later one with a small commit of its own, so a
+stop leaves the counts as they were after one of the batches. The next pass drops
+what newer rows replaced and what never came into force.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpirecon.functions.months import yyyymm
@@ -25,9 +29,9 @@ ID_RANGE = 1_000_000
 
 _CELL = ["metric", "fiscal_month", "brand", "country_code"]
 SCHEMAS = {
-    "revisions": "launch_id long, modified_at timestamp_ntz, "
+    "revisions": "launch_id long, modified_at timestamp_ntz, since long, "
                  "entries array<struct<metric:string,fiscal_month:string,brand:string,country_code:string,hits:long>>",
-    "counts": "metric string, fiscal_month string, brand string, country_code string, hits long, total long, last_changed string",
+    "counts": "metric string, fiscal_month string, brand string, country_code string, hits long, total long, last_changed string, since long",
 }
 
 
@@ -49,47 +53,68 @@ def _values(df: DataFrame, column: str) -> list[str]:
     return sorted(r[0] for r in df.select(column).distinct().collect())
 
 
+def _in_force(tables: VersionedTables, name: str, parts: list[str] | None = None) -> DataFrame:
+    return tables.read(name, parts).withColumn("since", F.coalesce("since", F.lit(0))).filter(F.col("since") <= tables.commit_number)
+
+
+def _concerned(tables: VersionedTables, name: str, new: DataFrame) -> list[str]:
+    """Parts that get new rows, or hold rows which a stopped run left before they came into force."""
+    left = tables.read(name).filter(F.col("since") > tables.commit_number)
+    return _values(new.select("part").unionByName(left.select("part")), "part")
+
+
 def apply_revisions(tables: VersionedTables, revisions: DataFrame, label: str, stamp: str | None) -> None:
     """Apply one batch of launch rows. Copies, rows applied before and rows older
     than a launch's current revision change nothing. ``stamp`` marks the counts that
     change; ``label`` records that the batch is done."""
+    apply_batches(tables, revisions.withColumn("batch", F.lit(label)), {label: stamp})
+
+
+def apply_batches(tables: VersionedTables, revisions: DataFrame, stamps: dict[str, str | None]) -> None:
+    """Apply batches one after the other, each as ``apply_revisions`` does. ``stamps``
+    holds their labels in order; the column ``batch`` names the one a row belongs to."""
+    steps = {label: tables.commit_number + 1 + k for k, label in enumerate(stamps)}
+    since = F.create_map(*[F.lit(x) for pair in steps.items() for x in pair])[F.col("batch")].cast("long")
+    stamp = F.create_map(*[x for label, step in steps.items() for x in (F.lit(step), F.lit(stamps[label]).cast("string"))])[F.col("since").cast("int")]
     id_range = F.floor(F.col("launch_id") / ID_RANGE).cast("string")
-    arrived = revisions.select("launch_id", "modified_at", _entries().alias("entries"), id_range.alias("part"))
-    with persisted(latest_per_key(arrived, ["launch_id"], [F.col("modified_at").desc()])) as newest:
-        ranges = _values(newest, "part")
-        with persisted(_merged(tables.read("revisions", ranges), newest)) as merged, persisted(_moves(merged)) as moves:
-            years = _values(moves, "part")
-            counts = _moved(tables.read("counts", years), moves, stamp)
-            current = merged.select("launch_id", "now.modified_at", "now.entries", "part")
-            tables.commit({"revisions": (current, ranges), "counts": (counts, years)}, label)
-
-
-def _merged(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Launches side by side: the entries ``before``, and the revision that is current ``now``."""
-    both = known.withColumn("is_known", F.lit(True)).unionByName(arrived.withColumn("is_known", F.lit(False)))
-    # Of equal times the known revision stays.
-    revision = F.struct("modified_at", "is_known", "entries")
-    return both.groupBy("launch_id", "part").agg(
-        F.max(F.when(F.col("is_known"), revision))["entries"].alias("before"), F.max(revision).alias("now"))
-
-
-def _moves(merged: DataFrame) -> DataFrame:
-    """What each count gains or loses by the launches that have a new revision."""
+    arrived = revisions.select("launch_id", "modified_at", since.alias("since"), _entries().alias("entries"), id_range.alias("part"))
+    with persisted(latest_per_key(arrived, ["launch_id", "since"], [F.col("modified_at").desc()])) as newest:
+        ranges = _concerned(tables, "revisions", newest)
+        known = latest_per_key(_in_force(tables, "revisions", ranges), ["launch_id"], [F.col("since").desc()]).withColumn("since", F.lit(0).cast("long"))
+        with persisted(_history(known, newest)) as history, persisted(_moves(history)) as moves:
+            years = _concerned(tables, "counts", moves)
+            counts = _summed(_in_force(tables, "counts", years)).withColumn("since", F.lit(0).cast("long"))
+            counts = counts.unionByName(moves.withColumn("last_changed", stamp))
+            tables.commit({"revisions": (history, ranges), "counts": (counts, years)}, next(iter(steps)))
+    for label in list(steps)[1:]:
+        tables.commit({}, label)
+
+
+def _history(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Every revision that becomes a launch's current one, with the entries it had ``before``."""
+    in_order = Window.partitionBy("launch_id", "part").orderBy("since")
+    # Of equal times the revision applied first stays.
+    revision = F.struct("modified_at", (-F.col("since")).alias("age"), "entries")
+    running = known.unionByName(arrived).withColumn("now", F.max(revision).over(in_order))
+    running = running.withColumn("before", F.lag("now").over(in_order)["entries"])
+    return running.filter(F.col("now.age") == -F.col("since")).drop("now")
+
+
+def _moves(history: DataFrame) -> DataFrame:
+    """What each count gains or loses in each batch by the launches that have a new revision."""
     def signed(entries: str, sign: int) -> DataFrame:
-        rows = merged.filter(~F.col("now.is_known")).select(F.inline(entries))
-        return rows.select(*_CELL, (F.col("hits") * sign).alias("hits"), F.lit(sign).cast("long").alias("total"))
+        rows = history.filter("since > 0").select("since", F.inline(entries))
+        return rows.select("since", *_CELL, (F.col("hits") * sign).alias("hits"), F.lit(sign).cast("long").alias("total"))
 
-    moves = signed("before", -1).unionByName(signed("now.entries", 1)).groupBy(*_CELL).agg(F.sum("hits").alias("hits"), F.sum("total").alias("total"))
+    moves = signed("before", -1).unionByName(signed("entries", 1)).groupBy("since", *_CELL).agg(F.sum("hits").alias("hits"), F.sum("total").alias("total"))
     return moves.filter("hits <> 0 OR total <> 0").withColumn("part", F.substring("fiscal_month", 1, 4))
 
 
-def _moved(counts: DataFrame, moves: DataFrame, stamp: str | None) -> DataFrame:
-    """The counts after the moves, without those that fell to zero."""
-    old = counts.withColumn("changed", F.lit(False))
-    new = moves.withColumn("last_changed", F.lit(stamp).cast("string")).withColumn("changed", F.lit(True))
-    return old.unionByName(new).groupBy(*_CELL, "part").agg(
-        F.sum("hits").alias("hits"), F.sum("total").alias("total"), F.max_by("last_changed", "changed").alias("last_changed")).filter("total > 0")
+def _summed(counts: DataFrame) -> DataFrame:
+    """The counts with all their moves, without those that fell to zero."""
+    return counts.groupBy(*_CELL, "part").agg(
+        F.sum("hits").alias("hits"), F.sum("total").alias("total"), F.max_by("last_changed", "since").alias("last_changed")).filter("total > 0")
 
 
 def current_counts(tables: VersionedTables) -> DataFrame:
-    return tables.read("counts").drop("part")
+    return _summed(_in_force(tables, "counts")).drop("part")

@@ -9,6 +9,7 @@ One job at a time may write.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _RECORDS = "commit long, note string, name string, part string, slot int"
+_RECORD_FIELDS = [x.split()[0] for x in _RECORDS.split(", ")]
 _KEPT_RECORDS = 16  # readers need the last one; the others are there for those that began before it
 
 
@@ -67,7 +69,9 @@ class VersionedTables:
         self.slots, self.note = slots, note
         records = [(self.commit_number, note, name, part, slot) for (name, part), slot in slots.items()] or [(self.commit_number, note, None, None, None)]
         place = os.path.join(self.path, "records", f"turn={self.commit_number % _KEPT_RECORDS}")
-        self.spark.createDataFrame(records, _RECORDS).coalesce(1).write.mode("overwrite").parquet(place)
+        # As one literal: no Python worker takes part, so a commit that only changes the note is quick.
+        rows = F.from_json(F.lit(json.dumps([dict(zip(_RECORD_FIELDS, r)) for r in records])), f"array<struct<{_RECORDS}>>")
+        self.spark.range(0, 1, 1, 1).select(F.inline(rows)).write.mode("overwrite").parquet(place)
 
     def _write(self, name: str, rows: DataFrame, free: dict[str, int]) -> list[str]:
         """Write rows to the free folders of their parts; returns the parts that have any."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kpirecon.jobs import launch
 from kpirecon.plans import launch_counts
-from kpirecon.plans.launch_counts import apply_revisions, current_counts, open_counts
+from kpirecon.plans.launch_counts import apply_batches, apply_revisions, current_counts, open_counts
 from kpirecon.sources.versions import VersionedTables
 
 LAUNCHES = ("launch_id long, modified_at timestamp_ntz, brand string, country_code string, dc_plan_date date, sales_plan_date date, dc_status string, "
@@ -68,6 +68,44 @@ def test_refresh_equals_one_count_of_the_table(spark, small_dir, tmp_path):
     assert sorted(map(str, again.collect())) == sorted(map(str, got.collect()))
 
 
+def test_waiting_months_are_stored_in_one_pass(spark, small_dir, tmp_path, monkeypatch):
+    written, write = [], VersionedTables._write
+    monkeypatch.setattr(VersionedTables, "_write", lambda self, name, *rest: written.append(name) or write(self, name, *rest))
+    launch.launch_cube_refresh(spark, small_dir, out_dir=str(tmp_path))
+    assert sorted(written) == ["counts", "revisions"]
+
+
+def test_a_stop_between_waiting_batches_leaves_the_counts_after_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(launch_counts, "ID_RANGE", 10)
+    pick, day = random.Random(8).choice, dt.date(2024, 1, 5)
+    rows = [(pick(range(30)), dt.datetime(2024, 1, 1) + dt.timedelta(hours=k), pick(["A", "B"]), "US", pick([day, dt.date(2023, 2, 5)]), None,
+             pick(["On-Time", "Late"]), "x", "no", 1, pick(["false", "false", "TRUE"]), "false") for k in range(80)]
+    batches = {str(k): rows[k * 20:k * 20 + 20] for k in range(4)}
+
+    def waiting(labels):
+        return spark.createDataFrame([(*r, k) for k in labels for r in batches[k]], LAUNCHES + ", batch string")
+
+    commit = VersionedTables.commit
+
+    def stops(self, changes, note):
+        if note == "2":
+            raise RuntimeError("stopped")
+        commit(self, changes, note)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTables, "commit", stops)
+        with pytest.raises(RuntimeError, match="stopped"):
+            apply_batches(open_counts(spark, str(tmp_path)), waiting("0123"), dict.fromkeys("0123", "first run"))
+    tables = open_counts(spark, str(tmp_path))
+    assert tables.note == "1" and _counts(current_counts(tables)) == _plain(rows[:40])
+    # Other launches come next: what the stopped run left must not come into force with them.
+    other = (95, dt.datetime(2024, 3, 1), "A", "US", dt.date(2022, 1, 5), None, "Late", "x", "no", 1, "false", "false")
+    apply_revisions(tables, spark.createDataFrame([other], LAUNCHES), "1b", "1b")
+    assert _counts(current_counts(tables)) == _plain([*rows[:40], other])
+    apply_batches(tables, waiting("23"), {"2": "2", "3": "3"})
+    assert _counts(current_counts(open_counts(spark, str(tmp_path)))) == _plain([*rows, other])
+
+
 def test_a_stop_leaves_all_parts_as_they_were(spark, tmp_path, monkeypatch):
     path, schemas = str(tmp_path), {"a": "x long", "b": "y long"}
 
