@@ -20,6 +20,7 @@ document id counts as training text. Repeated rows are rows of their own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -70,14 +71,10 @@ def _grams(words: Words, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[spread(begin - DEPTH, length)], first
 
 
-def _tally(parts: list[np.ndarray], counted: list[bool]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values of all parts, and how often the counted parts hold each."""
-    join = lambda wanted: np.concatenate([np.zeros(0, np.uint64), *(x for x, c in zip(parts, counted) if c is wanted)])
-    seen, counts = np.unique(join(True), return_counts=True)
-    every = np.union1d(seen, join(False))
-    out = np.zeros(len(every), np.int64)
-    out[np.searchsorted(every, seen)] = counts
-    return every, out
+def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of all parts and the sum of each one's counts."""
+    every, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x for x, _ in parts)]), return_inverse=True)
+    return every, np.bincount(at, np.concatenate([np.zeros(0, np.int64), *(c for _, c in parts)]), len(every)).astype(np.int64)
 
 
 def _each_part(docs: pa.Table):
@@ -90,13 +87,14 @@ def _each_part(docs: pa.Table):
 
 def _ask(docs: pa.Table, n: int) -> pa.Table:
     chunk = docs.column("chunk")[0].as_py()
-    grams, words, counted = [], [], []
+    grams, words = [], []
+    # Each block is reduced to its distinct values at once, so that a task never holds an n-gram for every byte.
     for held, block, split in _each_part(docs):
-        grams.append(_grams(split, block.num_rows)[0])
-        words.append(np.append(split.ids, np.full(block.num_rows, _END)))
-        counted.append(not held)
-    grams, gram_counts = _tally(grams, counted)
-    words, word_counts = _tally(words, counted)
+        for parts, values in ((grams, _grams(split, block.num_rows)[0]), (words, np.append(split.ids, np.full(block.num_rows, _END)))):
+            distinct, counts = np.unique(values, return_counts=True)
+            parts.append((distinct, counts * (not held)))
+    grams, gram_counts = _tally(grams)
+    words, word_counts = _tally(words)
     a, gram_parts = by_shard(mix(grams) % np.uint64(n), n, keep_empty=True)
     b, word_parts = by_shard(mix(words) % np.uint64(n), n, keep_empty=True)
     pack = lambda values, order, part: values[order[part[1] : part[2]]].tobytes()
@@ -153,11 +151,35 @@ def _answer(messages: pa.Table, model: pa.Table) -> pa.Table:
     return table(_ANSWERS, rows)
 
 
+def _places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order of first occurrence, and the place of every value among them."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
+class _Block(NamedTuple):
+    """What scoring needs of a block: its distinct n-grams and words, and the places of all others among them."""
+
+    held: bool
+    doc_id: pa.Array
+    grams: np.ndarray
+    gram_at: np.ndarray
+    first: np.ndarray  # each document's first n-gram
+    words: np.ndarray
+    word_at: np.ndarray
+    bounds: np.ndarray  # each document's words
+
+    @classmethod
+    def of(cls, held: bool, block: pa.RecordBatch, split: Words) -> _Block:
+        own, first = _grams(split, block.num_rows)
+        return cls(held, block.column("doc_id").cast(pa.int64()), *_places(own), first, *_places(split.ids), split.bounds)
+
+
 def _score(docs: pa.Table, answers: pa.Table, n: int, tokens: int, vocabulary: int) -> pa.Table:
     if not docs.num_rows:
         return _SCORED.empty_table()
     answers = answers.sort_by("shard")
-    parts = [(held, block, split, *_grams(split, block.num_rows)) for held, block, split in _each_part(docs)]
+    parts = [_Block.of(*x) for x in _each_part(docs)]
 
     def known(distinct: np.ndarray, name: str, kind: type) -> np.ndarray:
         """What the shards say of each distinct value, in the order it was asked."""
@@ -165,23 +187,24 @@ def _score(docs: pa.Table, answers: pa.Table, n: int, tokens: int, vocabulary: i
         out[by_shard(mix(distinct) % np.uint64(n), n)[0]] = unpack(answers, name, kind)
         return out
 
-    grams = np.unique(np.concatenate([x[3] for x in parts]))
+    grams = np.unique(np.concatenate([x.grams for x in parts]))
     scores = known(grams, "scores", np.float32).astype(np.float64)
-    words = np.unique(np.concatenate([np.array([_END]), *(x[2].ids for x in parts)]))
+    words = np.unique(np.concatenate([np.array([_END]), *(x.words for x in parts)]))
     counts = known(words, "word_counts", np.int64)
     chance = np.log10((counts + 0.5) / (tokens + 0.5 * (vocabulary + 1)))
     end = int(np.searchsorted(words, _END))
     out = []
-    for held, block, split, own, first in parts:
-        at = np.searchsorted(words, split.ids)
-        rows = block.num_rows
+    for x in parts:
+        at = np.searchsorted(words, x.words)[x.word_at]
+        rows, size = len(x.doc_id), np.diff(x.bounds)
+        doc = np.repeat(np.arange(rows), size)
         out.append(pa.record_batch([
-            block.column("doc_id").cast(pa.int64()),
-            pa.array(np.full(rows, held)),
-            pa.array(np.diff(split.bounds) + 1, pa.int64()),
-            pa.array((np.bincount(split.doc, counts[at] > 0, rows) + (counts[end] > 0)).astype(np.int64)),
-            pa.array(np.bincount(split.doc, chance[at], rows) + chance[end]),
-            pa.array(np.add.reduceat(scores[np.searchsorted(grams, own)], first)),
+            x.doc_id,
+            pa.array(np.full(rows, x.held)),
+            pa.array(size + 1, pa.int64()),
+            pa.array((np.bincount(doc, counts[at] > 0, rows) + (counts[end] > 0)).astype(np.int64)),
+            pa.array(np.bincount(doc, chance[at], rows) + chance[end]),
+            pa.array(np.add.reduceat(scores[np.searchsorted(grams, x.grams)][x.gram_at], x.first)),
         ], schema=_SCORED))
     return pa.Table.from_batches(out, _SCORED)
 

@@ -5,15 +5,18 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from kpirecon.llm import fingerprints as prints
+from kpirecon.llm import language_model
 from kpirecon.llm.context_tree import DEPTH, GRAM, Trees, log_gamma
 from kpirecon.llm.language_id import document_languages, identify, train
 from kpirecon.llm.language_model import language_model_scores, score_documents
@@ -28,6 +31,21 @@ def folder(data_root):
 
 # Language model
 
+def test_a_chunk_of_text_takes_little_memory(folder):
+    texts = pq.read_table(f"{folder}/documents.parquet", columns=["text"]).column("text").combine_chunks()
+    docs = pa.concat_tables([pa.table({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": texts})] * 5)
+    docs = docs.append_column("held_out", pa.array([False] * len(docs))).append_column("chunk", pa.array([0] * len(docs), pa.int32())).combine_chunks()
+    asked = language_model._ask(docs, 1)
+    size = [len(asked.column(c)[0].as_py()) // 8 for c in ("grams", "words")]
+    answers = pa.table({"chunk": [0], "shard": [0], "scores": [np.zeros(size[0], np.float32).tobytes()], "word_counts": [np.ones(size[1], np.int64).tobytes()]})
+    for step in (lambda: language_model._ask(docs, 1), lambda: language_model._score(docs, answers, 1, 1, 1)):
+        tracemalloc.start()
+        step()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 20 * docs.nbytes
+
+
 
 def plain_code_length(text, train_counts):
     """Log10 probability of one text by the recursive rule, context by context."""
