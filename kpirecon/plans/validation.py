@@ -10,6 +10,7 @@ and verdicts are derived from the same rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,10 @@ def source_scores(inputs: KpiInputs, checks: DataFrame, reported: DataFrame, nee
     Safety values belong to a category, not a tier: each (period, label) is
     summed once for all three safety KPIs and then given to every reported
     scope holding that category.
+
+    Each flat KPI, and the safety KPIs together, are computed and stored on their
+    own: a task reports the metrics of its whole plan to the driver, so with one
+    plan for all KPIs each task would report those of every KPI.
     """
     parts = []
     for kpi in needed:
@@ -79,9 +84,11 @@ def source_scores(inputs: KpiInputs, checks: DataFrame, reported: DataFrame, nee
     if wanted_safety:
         holders = reported.filter(F.col("kpi").isin(*wanted_safety)).select("kpi", "period", "scope", "category").distinct()
         label_periods = with_period_columns(holders.select("period", F.col("category").alias("label")).distinct())
-        for kpi, values in safety_values(inputs, label_periods, wanted_safety).items():
-            scoped = holders.filter(F.col("kpi") == kpi).join(values, on=["period", "category"], how="inner")
-            parts.append(scoped.select(*KEY, "raw"))
+        scoped = [holders.filter(F.col("kpi") == kpi).join(values, on=["period", "category"], how="inner").select(*KEY, "raw")
+                  for kpi, values in safety_values(inputs, label_periods, wanted_safety).items()]
+        parts.append(reduce(DataFrame.unionByName, scoped))
+    with ThreadPoolExecutor(max_workers=len(FLAT_KPIS) + 1) as pool:
+        parts = list(pool.map(reliable_checkpoint, parts))
     return reduce(DataFrame.unionByName, parts, _no_scores(reported.sparkSession))
 
 
@@ -107,8 +114,8 @@ def both_sides(inputs: KpiInputs, checks: DataFrame, scores: DataFrame,
     for d in defined:
         periods = _periods_of(checks, d.name)
         own, other = (side(inputs, scores, periods).withColumn("kpi", F.lit(d.name)).select(*KEY, "raw") for side in (d.reported, d.source))
-        reported, source = reported.unionByName(own), source.unionByName(other)
-    return reported, reliable_checkpoint(source)
+        reported, source = reported.unionByName(own), source.unionByName(reliable_checkpoint(other))
+    return reported, source
 
 
 def needed_kpis(checks: DataFrame) -> list[str]:

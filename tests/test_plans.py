@@ -4,7 +4,10 @@ and the trailing-month window needs no join."""
 import datetime as dt
 
 from kpirecon.jobs import launch, supply, checks
+from kpirecon.operators.captures import materialized_scores
 from kpirecon.plans import launches as L
+from kpirecon.plans import validation
+from kpirecon.plans.kpis import KpiInputs
 from kpirecon.sources.tables import read_table
 
 
@@ -52,3 +55,22 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
 def test_brand_rates_come_from_a_stored_cube(spark, small_dir):
     for job in (launch.otl_brand_monthly, launch.pool_fanout):
         assert "launches" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_recomputed_kpis_are_stored_apart(spark, small_dir, monkeypatch):
+    stored, store = [], validation.reliable_checkpoint
+
+    def recorded(df):
+        rows = store(df)
+        stored.append(rows)
+        return rows
+
+    monkeypatch.setattr(validation, "reliable_checkpoint", recorded)
+    inputs = KpiInputs.from_folder(spark, small_dir)
+    checks = validation.enabled_checks(inputs.specs, ["202410"])
+    scores = materialized_scores(inputs.captures.filter("period = '202410'"))
+    source = validation.both_sides(inputs, checks, scores)[1]
+    names = [{r.kpi for r in df.select("kpi").distinct().collect()} for df in stored]
+    every = {r.kpi for r in source.select("kpi").distinct().collect()}
+    assert set().union(*names) == every and len(every) > 1
+    assert all(len(x) <= 1 or x <= set(validation.SAFETY_KPIS) for x in names)
