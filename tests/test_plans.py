@@ -3,11 +3,14 @@ and the trailing-month window needs no join."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from kpirecon.jobs import launch, supply, checks
 from kpirecon.operators.captures import materialized_scores
 from kpirecon.plans import launches as L
 from kpirecon.plans import validation
 from kpirecon.plans.kpis import KpiInputs
+from kpirecon.session import reliable_checkpoint
 from kpirecon.sources.tables import read_table
 
 
@@ -74,3 +77,17 @@ def test_recomputed_kpis_are_stored_apart(spark, small_dir, monkeypatch):
     every = {r.kpi for r in source.select("kpi").distinct().collect()}
     assert set().union(*names) == every and len(every) > 1
     assert all(len(x) <= 1 or x <= set(validation.SAFETY_KPIS) for x in names)
+
+
+def test_a_small_frame_is_stored_once_and_in_few_partitions(spark):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    sums = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().mapInArrow(counted, "k long, count long")
+    stored = reliable_checkpoint(sums)
+    assert stored.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert stored.count() == 7 and passed.value == 7
