@@ -157,6 +157,7 @@ def test_backfill_goes_on_after_a_stop_and_starts_anew_after_the_end(spark, smal
 
     changed = str(tmp_path / "changed")
     shutil.copytree(small_dir, changed)
+    os.chmod(changed, 0o755)  # the tables may stand in a read-only folder
     spark.read.parquet(f"{small_dir}/kpi_specs.parquet").filter("kpi <> 'stockouts' AND period > '202306'").write.mode(
         "overwrite").parquet(f"{changed}/specs")
     os.rename(f"{changed}/kpi_specs.parquet", f"{changed}/old_specs")
