op8_near_duplicate_groups: sort shingles to find the distinct ones

Symptom: Grouping near duplicates spent nine tenths of its CPU time in Python.
Evidence: Profiling one chunk of documents showed over half of that time in np.unique, which hashes plain integers; sorting the same values took a thirtieth as long.
Fix: Distinct shingles are found by sorting and comparing neighbours. Fingerprints and the corpus pipeline share this code.
Effect: at 0.6 GB of input CPU 842 -> 518 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 5300 -> 2872 s, shuffle 10.50 -> 10.50 GB, spill 0.00 -> 0.00 GB, read 18.33 -> 18.33 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 0.6 GB of input CPU 588 -> 428 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -124,6 +124,15 @@ def sequence_ids(flat: np.ndarray, size: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(flat + place.astype(np.uint64)), begins) + size.astype(np.uint64))
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. ``np.unique`` puts them into a hash
+    table first, which takes many times as long as sorting them."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text in ascending order, how many there
     are, and a 64-bit id of each set."""
@@ -136,7 +145,7 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray,
     doc = np.concatenate([words.doc[inside], short]).astype(np.uint64)
     shingles = np.concatenate([windows(words.ids, length)[inside], whole])
     rest = np.uint64(64 - SHINGLE_BITS)
-    keys = np.unique((doc << np.uint64(SHINGLE_BITS)) | (shingles >> rest))
+    keys = sorted_distinct((doc << np.uint64(SHINGLE_BITS)) | (shingles >> rest))
     size = np.bincount((keys >> np.uint64(SHINGLE_BITS)).astype(np.int64), minlength=len(texts))
     shingles = keys & np.uint64((1 << SHINGLE_BITS) - 1)
     ids = np.zeros(len(texts), np.uint64)

@@ -6,10 +6,12 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kpirecon.llm.components import components
 from kpirecon.llm.near_duplicates import may_link, near_duplicate_groups, near_duplicates, parity_sketches
+from kpirecon.llm.words import shingle_sets, sorted_distinct
 
 
 def plain(rows, length, percent):
@@ -93,6 +95,18 @@ def test_bit_sketches_keep_all_similar_sets_and_few_others(percent):
     assert not near.all()
 
 
+@pytest.mark.parametrize("values", [[], [7], [3, 3, 3], [2**64 - 1, 0, 5, 0, 2**63, 5]])
+def test_distinct_values_are_in_order(values):
+    assert sorted_distinct(np.array(values, np.uint64)).tolist() == sorted(set(values))
+
+
+def test_shingles_of_a_text_are_distinct_and_in_order():
+    shingles, size, ids = shingle_sets(pa.array(["a b a b a b", None, "", "A B a b", "a b a b a b"]), 2)
+    assert size.tolist() == [2, 0, 0, 2, 2]
+    assert shingles[:2].tolist() == sorted(set(shingles.tolist())) == shingles[2:4].tolist()
+    assert ids[0] == ids[3] == ids[4] and ids[1] == ids[2] == 0
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
