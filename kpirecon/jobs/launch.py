@@ -194,9 +194,8 @@ def launch_cube_refresh(spark: SparkSession, base_dir: str, start=_dt.date(2024,
     month = F.when(modified < F.lit(start).cast("timestamp_ntz"), "").otherwise(F.date_format(modified, "yyyyMM"))
     waiting = _launches(spark, base_dir).withColumn("batch", month).filter(
         F.col("batch").isNotNull() if tables.note is None else F.col("batch") > tables.note)
-    labels = {r[0] for r in waiting.select("batch").distinct().collect()} | ({""} if tables.note is None else set())
-    if labels:
-        apply_batches(tables, waiting, {label: label or None for label in sorted(labels)})
+    first = {""} if tables.note is None else set()
+    apply_batches(tables, waiting, lambda found: {label: label or None for label in sorted(first.union(found))})
     return current_counts(tables)
 
 

@@ -14,6 +14,8 @@ what newer rows replaced and what never came into force.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def _entries() -> Column:
 
 
 def _values(df: DataFrame, column: str) -> list[str]:
-    """Distinct id ranges or years: bounded lists of parts."""
+    """Distinct batches, id ranges or years: bounded lists."""
     return sorted(r[0] for r in df.select(column).distinct().collect())
 
 
@@ -70,15 +72,23 @@ def apply_revisions(tables: VersionedTables, revisions: DataFrame, label: str, s
     apply_batches(tables, revisions.withColumn("batch", F.lit(label)), {label: stamp})
 
 
-def apply_batches(tables: VersionedTables, revisions: DataFrame, stamps: dict[str, str | None]) -> None:
+def apply_batches(tables: VersionedTables, revisions: DataFrame,
+                  stamps: dict[str, str | None] | Callable[[list[str]], dict[str, str | None]]) -> None:
     """Apply batches one after the other, each as ``apply_revisions`` does. ``stamps``
-    holds their labels in order; the column ``batch`` names the one a row belongs to."""
-    steps = {label: tables.commit_number + 1 + k for k, label in enumerate(stamps)}
-    since = F.create_map(*[F.lit(x) for pair in steps.items() for x in pair])[F.col("batch")].cast("long")
-    stamp = F.create_map(*[x for label, step in steps.items() for x in (F.lit(step), F.lit(stamps[label]).cast("string"))])[F.col("since").cast("int")]
-    id_range = F.floor(F.col("launch_id") / ID_RANGE).cast("string")
-    arrived = revisions.select("launch_id", "modified_at", since.alias("since"), _entries().alias("entries"), id_range.alias("part"))
-    with persisted(latest_per_key(arrived, ["launch_id", "since"], [F.col("modified_at").desc()])) as newest:
+    holds their labels in order; the column ``batch`` names the one a row belongs to.
+    Where the labels are not known beforehand, ``stamps`` is a function that is given
+    those found, so that the revisions are read only once."""
+    arrived = revisions.select("launch_id", "modified_at", "batch", _entries().alias("entries"))
+    with persisted(latest_per_key(arrived, ["launch_id", "batch"], [F.col("modified_at").desc()])) as latest:
+        if callable(stamps):
+            stamps = stamps(_values(latest, "batch"))
+        if not stamps:
+            return
+        steps = {label: tables.commit_number + 1 + k for k, label in enumerate(stamps)}
+        since = F.create_map(*[F.lit(x) for pair in steps.items() for x in pair])[F.col("batch")].cast("long")
+        stamp = F.create_map(*[x for label, step in steps.items() for x in (F.lit(step), F.lit(stamps[label]).cast("string"))])[F.col("since").cast("int")]
+        id_range = F.floor(F.col("launch_id") / ID_RANGE).cast("string")
+        newest = latest.select("launch_id", "modified_at", since.alias("since"), "entries", id_range.alias("part"))
         ranges = _concerned(tables, "revisions", newest)
         known = latest_per_key(_in_force(tables, "revisions", ranges), ["launch_id"], [F.col("since").desc()]).withColumn("since", F.lit(0).cast("long"))
         with persisted(_history(known, newest)) as history, persisted(_moves(history)) as moves:

@@ -13,7 +13,7 @@ import json
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,10 +79,7 @@ class VersionedTables:
         columns = T.StructType.fromDDL(self.schemas[name]).names
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         placed = rows.select(*columns, "part", slot.alias("slot"))
-        placed = (placed if self.large_parts else placed.repartition(n, "part")).persist()
-        try:
-            placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "slot").parquet(
-                os.path.join(self.path, name))
-            return [r["part"] for r in placed.select("part").distinct().collect()]
-        finally:
-            placed.unpersist()
+        filled = Observation()
+        (placed if self.large_parts else placed.repartition(n, "part")).observe(filled, F.collect_set("part").alias("parts")).write.mode(
+            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "slot").parquet(os.path.join(self.path, name))
+        return filled.get["parts"]

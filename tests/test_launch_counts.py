@@ -75,6 +75,30 @@ def test_waiting_months_are_stored_in_one_pass(spark, small_dir, tmp_path, monke
     assert sorted(written) == ["counts", "revisions"]
 
 
+def test_launches_are_read_once(spark, small_dir, tmp_path, monkeypatch):
+    rows_read, launches = spark.sparkContext.accumulator(0), launch._launches(spark, small_dir)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(launch, "_launches", lambda *_: launches.mapInArrow(counted, launches.schema))
+    launch.launch_cube_refresh(spark, small_dir, out_dir=str(tmp_path))
+    assert rows_read.value == launches.count()
+
+
+def test_rows_without_a_time_and_runs_without_rows_change_nothing(spark, tmp_path, monkeypatch):
+    day = dt.date(2024, 1, 5)
+    rows = [(1, dt.datetime(2023, 5, 1), "A", None, day, None, "Late", "x", "no", 1, "false", "false"),
+            (1, dt.datetime(2024, 2, 1), "B", "US", day, None, None, "x", None, 1, "false", "false"),
+            (2, None, "A", "US", day, None, "Late", "x", "no", 1, "false", "false")]
+    waiting = [rows[:0], [*rows, rows[1]], rows]
+    monkeypatch.setattr(launch, "_launches", lambda *_: spark.createDataFrame(waiting.pop(0), LAUNCHES))
+    got = [(_counts(launch.launch_cube_refresh(spark, "", out_dir=str(tmp_path))), open_counts(spark, str(tmp_path)).note) for _ in range(3)]
+    assert got == [({}, ""), *[({("OTL-DC", "202401", "B", "US"): (0, 1)}, "202402")] * 2]
+
+
 def test_a_stop_between_waiting_batches_leaves_the_counts_after_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(launch_counts, "ID_RANGE", 10)
     pick, day = random.Random(8).choice, dt.date(2024, 1, 5)
