launch_extract_upsert: shuffle whole rows once per merge

Symptom: Landing the launch export shuffled about eight times the bytes it read.
Evidence: Every full row crossed the network twice, once by launch to pick the newest revision and once by bucket to be written.
Fix: Rows are shuffled by bucket only, and the same tasks pick the newest revision and write it. A count over the key column first finds launches with very many revisions, which are cut to their newest row before the shuffle, and sets the number of partitions by the number of rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 675 -> 618 s, shuffle 4.63 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.28 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 503 -> 218 MB; at 6 GB of input CPU 2566 -> 2215 s, shuffle 27.91 -> 15.04 GB, spill 3.16 -> 0.00 GB, read 7.69 -> 7.79 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 1007 -> 872 MB; with hot keys, at 1 GB of input CPU 557 -> 613 s, shuffle 4.63 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.28 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 218 MB.

@@ -3,13 +3,16 @@
 The table is partitioned into hash buckets of the key. A merge rewrites only
 the buckets the incoming rows touch (copy-on-write per bucket): it reads
 those buckets, keeps the newest row per key across old and new rows,
-checkpoints the result to the shared folder and replaces the buckets. The
-merge is idempotent and order-free, so rerunning it after a stop, or loading
+checkpoints the result to the shared folder and replaces the buckets. Whole
+rows are shuffled once, by bucket; the same tasks pick the newest and write them.
+The merge is idempotent and order-free, so rerunning it after a stop, or loading
 the input in other batches, gives the same table.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,12 @@ from kpirecon.session import bounded_broadcast, reliable_checkpoint
 from kpirecon.sources.sinks import completed, mark_completed, write_partitions
 
 BUCKET = "bucket"
+SLICE = "bucket_slice"
+
+# Rows that one task of a merge should hold; larger buckets are cut into slices.
+TASK_ROWS = 500_000
+# Keys with a large share of the rows are few; of more than these, none has one.
+MOST_BUSY_KEYS = 1_000
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -37,6 +46,24 @@ def read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df
 
 
+def _count_rows(rows: DataFrame, key: str) -> tuple[int, list]:
+    """How many rows there are, and the keys that would fill much of a task."""
+    busy = F.collect_list(F.when(F.col("count") > TASK_ROWS // 10, F.struct("count", key)))
+    found = rows.groupBy(key).count().agg(F.sum("count"), F.slice(F.sort_array(busy, asc=False), 1, MOST_BUSY_KEYS)).first()
+    return found[0] or 0, [k for _, k in found[1]]
+
+
+def _by_bucket(rows: DataFrame, key: str, order: list[Column], buckets: int) -> DataFrame:
+    """``rows`` shuffled by bucket and slice. Of busy keys only the newest row is sent."""
+    n_rows, busy = _count_rows(rows, key)
+    if busy:
+        is_busy = F.when(F.col(key).isNull(), F.lit(None in busy)).otherwise(F.col(key).isin([k for k in busy if k is not None]))
+        rows = rows.filter(~is_busy).unionByName(latest_per_key(rows.filter(is_busy), [key], order))
+    slices = max(1, math.ceil(n_rows / (buckets * TASK_ROWS)))
+    n = slices * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(SLICE, F.pmod(F.hash(key), F.lit(slices))).repartition(n, BUCKET, SLICE)
+
+
 def merge_latest(spark: SparkSession, incoming: DataFrame, path: str, key: str, order: list[Column],
                  buckets: int = 64) -> None:
     """Merge ``incoming`` into the state table at ``path``, keeping per
@@ -52,8 +79,8 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, path: str, key: str,
     if state is not None:
         touched = bounded_broadcast(rows.select(BUCKET).distinct())  # at most `buckets` rows
         rows = state.join(touched, on=BUCKET, how="left_semi").unionByName(rows)
-    merged = reliable_checkpoint(latest_per_key(rows, [key], order))
-    write_partitions(merged, path, [BUCKET])
+    newest = latest_per_key(_by_bucket(rows, key, order, buckets), [BUCKET, SLICE, key], order)
+    write_partitions(reliable_checkpoint(newest.drop(SLICE)), path, [BUCKET], placed=True)
 
 
 def current_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -20,7 +20,8 @@ NO_TEXT_NULL = "\u0000"
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
-                     max_records_per_file: int = 5_000_000, covered: DataFrame | None = None) -> None:
+                     max_records_per_file: int = 5_000_000, covered: DataFrame | None = None,
+                     placed: bool = False) -> None:
     """Replace the partitions ``df`` holds rows for, and clear those of
     ``covered`` (distinct partition values) it has none for; other partitions
     of the table stay as they are (dynamic partition overwrite).
@@ -31,11 +32,12 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
     rebalance would coalesce small tables into a single writing task).
     The tables written here have one partition per KPI and period or per
     uniform hash bucket; a large partition is still cut into files of at
-    most ``max_records_per_file`` rows.
+    most ``max_records_per_file`` rows. With ``placed``, the rows were
+    partitioned so before and are written by the tasks that hold them.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition(n, *partition_cols).write.mode("overwrite")
+        (df if placed else df.repartition(n, *partition_cols)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*partition_cols)

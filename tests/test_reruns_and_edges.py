@@ -14,6 +14,7 @@ from kpirecon.functions.scores import parsed_score
 from kpirecon.jobs import checks, launch
 from kpirecon.operators.captures import flatten_payloads
 from kpirecon.operators.compare import compare_with_tolerance
+from kpirecon.plans import current_state as states
 from kpirecon.plans.current_state import current_state, merge_latest
 from kpirecon.plans.publish import restatements
 from kpirecon.sources.sinks import completed, mark_completed, read_report_csv, write_partitions, write_report_csv
@@ -92,6 +93,27 @@ def test_another_bucket_count_adds_no_rows(spark, tmp_path):
     assert len(stored) == 40 and sum(r.version == 2 for r in stored) == 3
 
 
+def test_a_merge_shuffles_whole_rows_once(spark, tmp_path, monkeypatch):
+    rows = spark.range(40).select(F.col("id").alias("k"), F.lit(1).alias("version"))
+    plans, placed, checkpoint, write = [], [], states.reliable_checkpoint, states.write_partitions
+    monkeypatch.setattr(states, "reliable_checkpoint", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or checkpoint(df))
+    monkeypatch.setattr(states, "write_partitions", lambda *args, **more: placed.append(more.get("placed", False)) or write(*args, **more))
+    merge_latest(spark, rows, str(tmp_path / "state"), "k", [F.col("version").desc()], buckets=4)
+    assert [p.count("Exchange ") for p in plans] == [1] and placed == [True]
+
+
+@pytest.mark.parametrize("task_rows", [20, 500_000])
+def test_merges_keep_the_newest_row_of_rare_busy_and_missing_keys(spark, tmp_path, monkeypatch, task_rows):
+    monkeypatch.setattr(states, "TASK_ROWS", task_rows)
+    path, schema = str(tmp_path / "state"), "k long, version long, note string"
+    rows = [(k, v, None if v % 2 else f"{k} {v}") for k, n in [(1, 60), (None, 30), (2, 2), *((k, 1) for k in range(3, 40))] for v in range(n)]
+    newest = {k: (k, v, note) for k, v, note in rows}
+    for part in (rows[1::2] + rows[:9], rows[::2], rows[:0]):
+        merge_latest(spark, spark.createDataFrame(part, schema), path, "k", [F.col("version").desc()], buckets=4)
+    stored = current_state(spark, path, spark.createDataFrame([], schema).schema).collect()
+    assert sorted(map(tuple, stored), key=str) == sorted(newest.values(), key=str)
+
+
 def test_line_breaks_are_no_part_of_labels_and_scores(spark):
     df = spark.createDataFrame([("Oct-2024",), ("Oct-2024\n",), ("98.5",), ("98.5\r",), ("1234567890123",)], "t string")
     got = df.select(month_from_label(F.col("t")).isNotNull().alias("month"), parsed_score(F.col("t")).alias("s")).collect()
